@@ -1,0 +1,103 @@
+"""Exact, linearly interpolated quantiles for groups of any size.
+
+Spark's ``percentile`` gathers a group's distinct values in one task. That is the quickest way
+while they are few, as with order quantities, however many rows repeat them. Past
+``spark.shelfcast.maxQuantileValues`` distinct values, the two neighbours of each quantile are
+found by a distributed sort instead. Both ways give the same result and ignore nulls.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.operators.skew import join_lookup, with_running_total
+from shelfcast.session import MAX_QUANTILE_VALUES, size_limit
+from shelfcast.sources.scratch import materialize_measuring
+
+QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+
+
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    fractions: Mapping[str, float],
+    weight: Column | None = None,
+) -> DataFrame:
+    """One row per group that has a value, with a column for each named fraction.
+
+    ``weight`` is the whole number of times that a row counts.
+    """
+    counts, measured = materialize_measuring(
+        _value_counts(_weighted_values(rows, keys, value, weight), keys), n_values=F.count("*")
+    )
+    found = _quantiles(counts, keys, list(fractions.values()), measured["n_values"])
+    return _name_quantiles(found, fractions)
+
+
+def with_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    fractions: Mapping[str, float],
+    weight: Column | None = None,
+) -> DataFrame:
+    """Add its group's quantiles to every row. ``rows`` are computed only once."""
+    stored, measured = materialize_measuring(rows, n_values=F.approx_count_distinct(value))
+    values = _weighted_values(stored, keys, value, weight)
+    found = _quantiles(values, keys, list(fractions.values()), measured["n_values"])
+    if keys:
+        return _name_quantiles(join_lookup(stored, found, keys), fractions)
+    return _name_quantiles(stored.withColumn("_quantiles", found.scalar()), fractions)
+
+
+def aggregate_with_median(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], value: Column, name: str
+) -> DataFrame:
+    """Aggregate ``measures`` per group, next to the exact median of ``value`` as ``name``."""
+    totals = rows.groupBy(*keys).agg(*measures)
+    medians = exact_quantiles(rows, keys, value, {name: 0.5})
+    if keys:
+        return totals.join(medians.hint("merge"), list(keys), "left")
+    return totals.withColumn(name, medians.scalar())
+
+
+def _weighted_values(
+    rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | None
+) -> DataFrame:
+    times = F.lit(1) if weight is None else weight
+    values = rows.select(*keys, value.alias("_value"), times.cast("long").alias("_weight"))
+    return values.filter(F.col("_value").isNotNull())
+
+
+def _value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys, "_value").agg(F.sum("_weight").alias("_weight"))
+
+
+def _name_quantiles(rows: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    named = {name: F.col("_quantiles")[position] for position, name in enumerate(fractions)}
+    return rows.withColumns(named).drop("_quantiles")
+
+
+def _quantiles(
+    values: DataFrame, keys: Sequence[str], fractions: list[float], n_values: int
+) -> DataFrame:
+    if n_values <= size_limit(values.sparkSession, MAX_QUANTILE_VALUES):
+        found = F.percentile("_value", fractions, F.col("_weight"))
+        return values.groupBy(*keys).agg(found.alias("_quantiles"))
+    ordered = with_running_total(
+        _value_counts(values, keys), keys, [F.col("_value")], F.col("_weight")
+    )
+    found = F.array(*[_interpolated(fraction) for fraction in fractions])
+    return ordered.groupBy(*keys).agg(found.alias("_quantiles"))
+
+
+def _interpolated(fraction: float) -> Column:
+    """Aggregate over values with running totals: the quantile at ``fraction``."""
+    position = (F.col("group_total") - 1) * fraction
+    below = F.min(F.when(F.col("running_total") > F.floor(position), F.col("_value")))
+    above = F.min(F.when(F.col("running_total") > F.ceil(position), F.col("_value")))
+    return below + (above - below) * F.max(position - F.floor(position))

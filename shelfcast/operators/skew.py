@@ -1,0 +1,133 @@
+"""Joins, running totals and ranks that stay balanced when one key holds much of the data.
+
+Keys must not be null.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from shelfcast.session import MAX_BROADCAST_BYTES, shuffle_partitions, size_limit
+from shelfcast.sources.scratch import materialize, materialize_measuring
+
+_WORD_BYTES = 8
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """Left-join a table with one row per key onto ``rows``.
+
+    The lookup is measured and broadcast if it is within ``spark.shelfcast.maxBroadcastBytes``.
+    Otherwise it is joined by shuffle, with hot keys salted. They are found in ``key_counts``
+    (the keys and a ``count``), which a stream must bring along and a batch may.
+    """
+    stored, measured = materialize_measuring(lookup, n_bytes=F.sum(_row_bytes(lookup)))
+    if (measured["n_bytes"] or 0) <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES):
+        return rows.join(F.broadcast(stored), list(keys), "left")
+    if key_counts is None:
+        key_counts = rows.groupBy(*keys).count()
+    return _salted_join(rows, stored, keys, _hot_keys(key_counts, keys))
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows whose key is among the distinct ``keys``; a semi-join by ``join_lookup``."""
+    marked = join_lookup(rows, keys.withColumn("_matches", F.lit(True)), keys.columns)
+    return marked.filter("_matches").drop("_matches")
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    size = F.lit(2 * _WORD_BYTES * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType):
+            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
+    return size
+
+
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than an average partition, so fewer keys than partitions."""
+    counts, measured = materialize_measuring(key_counts, n_rows=F.sum("count"))
+    partition_rows = (measured["n_rows"] or 1) / shuffle_partitions(counts.sparkSession)
+    salts = counts.select(*keys, F.ceil(F.col("count") / partition_rows).alias("_n_salts"))
+    return materialize(salts.filter(F.col("_n_salts") > 1))
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: DataFrame
+) -> DataFrame:
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot_keys), list(keys), "left")
+        return marked.withColumn("_salt", salt).drop("_n_salts")
+
+    # The partition number also parts rows that are equal, and a retried task gets the same one.
+    spread = salted(rows, F.spark_partition_id() % n_salts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column
+) -> DataFrame:
+    """Add ``running_total`` of ``weight`` along ``order`` within each group, and ``group_total``.
+
+    A window would sort each group in one task. Here the rows are cut into even ranges of the sort
+    order, each range is summed on its own, and only the ranges' subtotals meet. ``order`` must
+    tell a group's rows apart.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumns(
+        {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
+    )
+    # Range bounds come from a sample, so they are fixed before the rows are read twice.
+    ranged = materialize(ranged)
+
+    group = Window.partitionBy("_group")
+    offsets = (
+        ranged.groupBy("_group", "_range")
+        .agg(F.sum(weight).alias("subtotal"))
+        .select(
+            "_group",
+            "_range",
+            (F.sum("subtotal").over(group.orderBy("_range")) - F.col("subtotal")).alias("_offset"),
+            F.sum("subtotal").over(group).alias("group_total"),
+        )
+    )
+    so_far = (
+        Window.partitionBy("_group", "_range")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        ranged.join(offsets.hint("merge"), ["_group", "_range"])
+        .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
+        .drop("_group", "_range", "_offset")
+    )
+
+
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
+) -> DataFrame:
+    """Number all rows of each group from 1 along ``order``, however large the group is."""
+    numbered = with_running_total(rows, keys, order, F.lit(1))
+    return numbered.withColumnRenamed("running_total", name).drop("group_total")
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, name: str
+) -> DataFrame:
+    """Keep and number each group's first ``limit`` rows.
+
+    Spark applies the limit in every task before the shuffle, so no task sees a whole group.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, position).filter(F.col(name) <= limit)

@@ -1,0 +1,40 @@
+"""The few file-system questions that Spark's readers don't answer, for any Hadoop file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def child(folder: str, *names: str) -> str:
+    """Join names onto a folder's path or URI."""
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` was committed, going by the marker that it leaves."""
+    return exists(spark, child(folder, "_SUCCESS"))
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is missing."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """A single file's length in bytes; ``None`` for a folder or a pattern."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

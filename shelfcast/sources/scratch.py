@@ -1,0 +1,51 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder.
+
+What is stored here outlives any executor, and later steps start from it instead of from the
+raw input.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shelfcast.sources.files import child
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get(_CHECKPOINT_DIR, None)
+        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="shelfcast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, ahead of reading them more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
