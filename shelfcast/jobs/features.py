@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from shelfcast.operators.features import build_features, profile_features
+from shelfcast.jobs.tracking import describe
+from shelfcast.operators.features import build_features, feature_checks
 from shelfcast.operators.identity import sku_identity
 from shelfcast.operators.sales import SalesHistory
 from shelfcast.operators.splits import Holdout
@@ -18,9 +20,12 @@ SPLIT_FEATURES = "features_by_split"
 
 
 def store_features(history: SalesHistory, output_dir: str) -> DataFrame:
-    """Write the table ``features``, and report the profile of what was written."""
-    stored = write_table(build_features(history), output_dir, "features")
-    log.info("Built features: %s", profile_features(stored).first().asDict())
+    """Write the table ``features``, and report its profile from the same pass."""
+    profile = Observation()
+    # An observation cannot count distinct values, but every SKU has one row on the last day.
+    checks = feature_checks(n_skus=F.count_if(F.col("sale_date") == history.last_day))
+    stored = write_table(build_features(history).observe(profile, *checks), output_dir, "features")
+    log.info("Built features: %s", describe(profile.get))
     return stored
 
 

@@ -12,12 +12,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfcast.files import child
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.insight import REPORTED_MODEL, feature_importance
 from shelfcast.operators import accuracy, portfolio, revenue, stockouts
+from shelfcast.scaling.scratch import materialize
 from shelfcast.session import run_together
-from shelfcast.sources.files import child
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import write_table
 
 log = logging.getLogger(__name__)

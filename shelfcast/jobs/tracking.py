@@ -7,12 +7,14 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.files import child
+from shelfcast.operators.accuracy import forecast_metrics, sku_totals, summarize_sku_wape
 from shelfcast.operators.runs import merge_records, run_results
-from shelfcast.operators.splits import Holdout
-from shelfcast.sources.files import child
+from shelfcast.session import run_together
 from shelfcast.sources.tables import small_table
 from shelfcast.sources.versioned import VersionedTable
 
@@ -40,6 +42,16 @@ class RunNote:
     artifacts: Sequence[str] = ()
     run_id: str = field(default_factory=new_run_id)
 
+    def as_record(self) -> dict[str, object]:
+        """The note in the shape of ``RUN_SCHEMA``."""
+        return {
+            "run_id": self.run_id,
+            "run_name": self.run_name,
+            "params": [{"name": name, "value": str(value)} for name, value in self.params.items()],
+            "metrics": [{"name": name, "value": value} for name, value in self.metrics.items()],
+            "artifacts": list(self.artifacts),
+        }
+
 
 class RunLog:
     """The run records under an output folder, one per ``run_id``."""
@@ -56,26 +68,30 @@ class RunLog:
         if self._table.version is None:
             self._table.replace(records)
 
+    def merge(self, updates: DataFrame) -> None:
+        """Merge rows with some of a record's columns, one per run, into the records."""
+        self._table.upsert(merge_records(self.read(), updates))
+
     def note(self, *notes: RunNote) -> None:
         """Merge notes about different runs into their records."""
-        rows = [
-            {
-                "run_id": note.run_id,
-                "run_name": note.run_name,
-                "params": [{"name": key, "value": str(value)} for key, value in note.params.items()],
-                "metrics": [{"name": key, "value": value} for key, value in note.metrics.items()],
-                "artifacts": list(note.artifacts),
-            }
-            for note in notes
-        ]
-        self._merge(small_table(self._table.spark, rows, RUN_SCHEMA))
-
-    def note_results(self, forecasts: DataFrame, holdout: Holdout = Holdout()) -> None:
-        """Merge the test results of every run in stored ``forecasts`` into its record."""
-        self._merge(run_results(forecasts, holdout))
-
-    def _merge(self, updates: DataFrame) -> None:
-        self._table.upsert(merge_records(self.read(), updates))
+        self.merge(small_table(self._table.spark, [note.as_record() for note in notes], RUN_SCHEMA))
+
+
+def record_results(forecasts: DataFrame, runs: RunLog) -> None:
+    """Evaluate every run in stored ``forecasts`` and merge the results into its record."""
+    evaluation = run_together(
+        forecasts.sparkSession,
+        {
+            "errors": partial(forecast_metrics, forecasts),
+            "sku_summary": partial(summarize_sku_wape, sku_totals(forecasts)),
+        },
+    )
+    runs.merge(run_results(forecasts, **evaluation))
+
+
+def describe(figures: Mapping[str, object]) -> str:
+    """Named figures as one line for the log."""
+    return ", ".join(f"{name}={value}" for name, value in figures.items())
 
 
 @contextmanager

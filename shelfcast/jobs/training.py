@@ -8,6 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.files import child
 from shelfcast.jobs.tracking import RunLog, RunNote, new_run_id, tolerating_tracking_failure
 from shelfcast.models.boosting import Fit, best_round
 from shelfcast.models.forecaster import Forecaster, with_scores
@@ -19,7 +20,6 @@ from shelfcast.models.training import checked_counts, fit_models, train_forecast
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.splits import TEST, VAL, only
 from shelfcast.operators.yardsticks import constant_baseline
-from shelfcast.sources.files import child
 from shelfcast.sources.tables import write_csv
 
 BUNDLE = "bundle"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.settings import TreeSettings
+from shelfcast.scaling.scratch import shared_folder
 
 BoostedModel = GBTClassificationModel | GBTRegressionModel
 
@@ -38,7 +39,8 @@ class Fit:
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns as the dense vector that the models read."""
-    return array_to_vector(F.array(*names).cast("array<double>")).alias(VECTOR)
+    doubles = ", ".join(f"double(`{name}`)" for name in names)
+    return array_to_vector(F.expr(f"array({doubles})")).alias(VECTOR)
 
 
 def best_round(losses: Sequence[float]) -> int:
@@ -65,6 +67,8 @@ def fit_boosted(
     MLlib's own early stop gives up at the first round without gain, so patience is applied here,
     to the validation loss of each round.
     """
+    # With a checkpoint folder, MLlib cuts the lineage that grows with every tree.
+    shared_folder(train.sparkSession)
     budget = settings.patience
     while True:
         budget = min(budget * _BUDGET_GROWTH, settings.max_rounds)

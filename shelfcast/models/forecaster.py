@@ -11,11 +11,11 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.files import child, is_complete
 from shelfcast.functions.blend import demand, gated
 from shelfcast.models.boosting import VECTOR, BoostedModel, feature_vector, with_score
 from shelfcast.models.stages import MODEL_ROLES
 from shelfcast.session import run_together
-from shelfcast.sources.files import child, is_complete
 from shelfcast.sources.tables import require_columns, small_table
 
 _MANIFEST = "manifest"

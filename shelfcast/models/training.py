@@ -7,15 +7,14 @@ table. Test rows are never read, and nothing is refitted on validation rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfcast.models.boosting import Fit, feature_vector, fit_boosted
 from shelfcast.models.forecaster import Forecaster, with_scores
-from shelfcast.models.settings import COMPACT, Settings
+from shelfcast.models.settings import COMPACT, Settings, TreeSettings
 from shelfcast.models.stages import MODEL_ROLES, NO_SALES, LevelCounts, Stage
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.gate import tune_gate
@@ -26,27 +25,12 @@ from shelfcast.session import run_together
 _MIN_ROWS_PER_TASK = 100_000
 
 
-@contextmanager
-def stage_examples(
-    features: DataFrame, stage: Stage, counts: LevelCounts
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A stage's training and validation examples; the former are cached while in use."""
-
-    def examples(split: str) -> DataFrame:
-        tasks = math.ceil(counts.rows(split, stage.levels) / _MIN_ROWS_PER_TASK)
-        return (
-            only(features, split)
-            .filter(stage.covers())
-            .select(vector, stage.label().alias("label"), stage.weight(counts).alias("weight"))
-            .coalesce(tasks)
-        )
-
-    vector = feature_vector(FEATURES)
-    train = examples(TRAIN).persist()
-    try:
-        yield train, examples(VAL)
-    finally:
-        train.unpersist()
+def stage_examples(features: DataFrame, stage: Stage, split: str, counts: LevelCounts) -> DataFrame:
+    """A stage's rows of one split as feature vector, label and weight."""
+    tasks = math.ceil(counts.rows(split, stage.levels) / _MIN_ROWS_PER_TASK)
+    label, weight = stage.label().alias("label"), stage.weight(counts).alias("weight")
+    rows = only(features, split).filter(stage.covers())
+    return rows.select(feature_vector(FEATURES), label, weight).coalesce(tasks)
 
 
 def checked_counts(features: DataFrame, settings: Settings) -> LevelCounts:
@@ -57,15 +41,17 @@ def checked_counts(features: DataFrame, settings: Settings) -> LevelCounts:
     return counts
 
 
-def fit_models(features: DataFrame, settings: Settings, counts: LevelCounts) -> dict[str, Fit]:
-    """Fit the models that ``settings`` names, side by side."""
+def fit_model(features: DataFrame, name: str, trees: TreeSettings, counts: LevelCounts) -> Fit:
+    """Fit one of the five models on its stage's training rows, stopping on its validation rows."""
+    stage = MODEL_ROLES[name].stage
+    train, val = (stage_examples(features, stage, split, counts) for split in (TRAIN, VAL))
+    return fit_boosted(train, val, trees, stage.is_classifier)
 
-    def fit(name: str) -> Fit:
-        stage = MODEL_ROLES[name].stage
-        with stage_examples(features, stage, counts) as (train, val):
-            return fit_boosted(train, val, settings[name], stage.is_classifier)
 
-    return run_together(features.sparkSession, {name: partial(fit, name) for name in settings})
+def fit_models(features: DataFrame, settings: Settings, counts: LevelCounts) -> dict[str, Fit]:
+    """Fit the models that ``settings`` names, side by side."""
+    fits = {name: partial(fit_model, features, name, settings[name], counts) for name in settings}
+    return run_together(features.sparkSession, fits)
 
 
 def training_params(fits: Mapping[str, Fit], counts: LevelCounts) -> dict[str, str]:

@@ -20,8 +20,9 @@ from shelfcast.functions.numeric import (
     settled,
     share,
 )
-from shelfcast.operators.quantiles import aggregate_with_median
-from shelfcast.operators.skew import with_rank
+from shelfcast.scaling.quantiles import aggregate_with_median
+from shelfcast.scaling.ranking import with_rank
+from shelfcast.scaling.scratch import materialize
 
 MODEL, BASELINE, MODEL_NONZERO = "model", "baseline", "model_nonzero"
 ZERO_RATE_MARGIN = 0.10
@@ -209,12 +210,13 @@ def rank_sku_wape(
 
 def summarize_sku_wape(totals: DataFrame, min_sales: float = MIN_SKU_SALES) -> DataFrame:
     """How WAPE is spread over the SKUs that sold at least ``min_sales``."""
-    sku_wape = _sku_wape(min_sales)
+    rated = materialize(totals.select("run_id", _sku_wape(min_sales).alias("wape")))
+    sku_wape = F.col("wape")
     measures = [
         F.count(sku_wape).alias("n_skus"),
         F.avg(sku_wape).alias("sku_wape_mean"),
         F.count_if(settled(sku_wape) > 1).alias("n_over_100"),
     ]
-    return aggregate_with_median(totals, ["run_id"], measures, sku_wape, "sku_wape_median").select(
+    return aggregate_with_median(rated, ["run_id"], measures, sku_wape, "sku_wape_median").select(
         "run_id", "n_skus", "sku_wape_median", "sku_wape_mean", "n_over_100"
     )

@@ -70,7 +70,7 @@ def clean_lines(raw: DataFrame, day_first: bool = True) -> DataFrame:
 
 
 def rejected_lines(raw: DataFrame, day_first: bool = True) -> DataFrame:
-    """The lines that are no sales, exactly as given, each with the first ``reason`` that applies."""
+    """The lines that are no sales, exactly as given, with the first ``reason`` that applies."""
     labelled = label_lines(raw, day_first)
     return labelled.filter(F.col("reason").isNotNull()).select(*raw.columns, "reason")
 

@@ -171,14 +171,19 @@ def build_features(
     )
 
 
-def profile_features(features: DataFrame) -> DataFrame:
-    """Check a feature table in one row: size, SKUs, zero rate, dates and missing cells."""
-    missing_in_row = F.expr(" + ".join(f"int({name} IS NULL OR isnan({name}))" for name in FEATURES))
-    return features.agg(
+def feature_checks(n_skus: Column) -> list[Column]:
+    """Aggregates over a feature table: size, SKUs, zero rate, dates and missing cells."""
+    missing_in_row = " + ".join(f"int({name} IS NULL OR isnan({name}))" for name in FEATURES)
+    return [
         F.count("*").alias("n_rows"),
-        F.count_distinct("sku").alias("n_skus"),
+        n_skus.alias("n_skus"),
         share(F.col("sales") == 0).alias("zero_rate"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
-        F.coalesce(F.sum(missing_in_row), F.lit(0)).alias("missing_cells"),
-    )
+        F.coalesce(F.sum(F.expr(missing_in_row)), F.lit(0)).alias("missing_cells"),
+    ]
+
+
+def profile_features(features: DataFrame) -> DataFrame:
+    """Check a feature table in one row."""
+    return features.agg(*feature_checks(F.count_distinct("sku")))

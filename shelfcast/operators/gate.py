@@ -17,8 +17,8 @@ from shelfcast.functions.blend import (
 )
 from shelfcast.functions.branching import all_of
 from shelfcast.functions.numeric import TOTAL_EPSILON, edges_reached, is_finite, settled, share
-from shelfcast.operators.skew import join_lookup
 from shelfcast.operators.splits import TEST, VAL, only
+from shelfcast.scaling.joins import join_lookup
 
 # The gate's candidates: 0.100, 0.125, ..., 0.775.
 THRESHOLDS = tuple(fortieths / 40 for fortieths in range(4, 32))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import RATIO_EPSILON, edges_passed, settled
 from shelfcast.operators.panel import demand_panel
-from shelfcast.operators.quantiles import with_quantiles
 from shelfcast.operators.sales import SalesHistory
+from shelfcast.scaling.quantiles import with_quantiles
 
 IDENTITY_COLUMNS = (
     "sku_avg_volume",

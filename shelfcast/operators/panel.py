@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.sales import SalesHistory
-from shelfcast.session import shuffle_partitions
+from shelfcast.session import task_count
 
 PANEL_COLUMNS = ("sku", "sale_date", "sales", "unit_price")
 
@@ -28,8 +28,9 @@ def all_sku_days() -> WindowSpec:
 
 def eligible_sale_days(history: SalesHistory) -> DataFrame:
     """The daily sales of the SKUs that sold on enough days to be forecast, partitioned by SKU."""
-    # An explicit count keeps adaptive execution from merging partitions that are about to grow.
-    by_sku = history.daily.repartition(shuffle_partitions(history.daily.sparkSession), "sku")
+    # Adaptive execution would size the tasks by these rows, not by the panel that they grow into.
+    tasks = task_count(history.daily.sparkSession, history.approx_skus * history.total_days)
+    by_sku = history.daily.repartition(tasks, "sku")
     counted = by_sku.withColumn("_sale_days", F.count("*").over(all_sku_days()))
     return counted.filter(F.col("_sale_days") >= history.min_sale_days).drop("_sale_days")
 

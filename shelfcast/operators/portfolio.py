@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.branching import first_match, label_at
 from shelfcast.functions.numeric import RATIO_EPSILON, TOTAL_EPSILON, edges_passed, settled
-from shelfcast.operators.quantiles import with_quantiles
+from shelfcast.scaling.quantiles import with_quantiles
 
 MIN_AVG_SALES = 0.1
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import RATIO_EPSILON, edges_reached, settled
-from shelfcast.operators.quantiles import aggregate_with_median
-from shelfcast.operators.skew import top_rows
+from shelfcast.scaling.quantiles import aggregate_with_median
+from shelfcast.scaling.ranking import top_rows
 
 MIN_REVENUE = 50
 

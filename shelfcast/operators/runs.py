@@ -14,9 +14,6 @@ from shelfcast.operators.accuracy import (
     MODEL,
     MODEL_NONZERO,
     abs_error,
-    forecast_metrics,
-    sku_totals,
-    summarize_sku_wape,
     zero_rate_measures,
 )
 from shelfcast.operators.splits import Holdout
@@ -40,14 +37,17 @@ def _entries(values: Mapping[str, Column]) -> Column:
     return F.array(*pairs)
 
 
-def run_results(forecasts: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
-    """Each run's ``params`` and rounded ``metrics``, as far as its test forecasts tell them."""
-    errors = forecast_metrics(forecasts).groupBy("run_id").agg(
-        *[
-            F.max(F.when(F.col("label") == label, F.col(column))).alias(name)
-            for name, (label, column) in _ERROR_METRICS.items()
-        ]
-    )
+def run_results(
+    forecasts: DataFrame, errors: DataFrame, sku_summary: DataFrame, holdout: Holdout = Holdout()
+) -> DataFrame:
+    """Each run's ``params`` and rounded ``metrics``, as far as its test forecasts tell them.
+
+    ``errors`` and ``sku_summary`` are their ``forecast_metrics`` and ``summarize_sku_wape``.
+    """
+    picked = [
+        F.max(F.when(F.col("label") == label, F.col(column))).alias(name)
+        for name, (label, column) in _ERROR_METRICS.items()
+    ]
     test_cutoff = F.date_sub(F.min("sale_date"), 1)
     params = {
         "n_skus": F.count_distinct("sku"),
@@ -63,8 +63,10 @@ def run_results(forecasts: DataFrame, holdout: Holdout = Holdout()) -> DataFrame
         for name in (*_ERROR_METRICS, *_OTHER_METRICS)
     }
     return (
-        errors.join(coverage.hint("merge"), "run_id")
-        .join(summarize_sku_wape(sku_totals(forecasts)).hint("merge"), "run_id")
+        errors.groupBy("run_id")
+        .agg(*picked)
+        .join(coverage.hint("merge"), "run_id")
+        .join(sku_summary.hint("merge"), "run_id")
         .select("run_id", "params", _entries(metrics).alias("metrics"))
     )
 

@@ -7,10 +7,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.quantiles import exact_quantiles, with_quantiles
-from shelfcast.operators.skew import join_lookup
-from shelfcast.sources.scratch import materialize_measuring
+from shelfcast.scaling.joins import join_lookup
+from shelfcast.scaling.quantiles import exact_quantiles
+from shelfcast.scaling.scratch import materialize_as_table, materialize_measuring
 
+SALE_COLUMNS = ("sku", "sale_date", "quantity", "unit_price")
 CAP_QUANTILE = 0.99
 MIN_SALE_DAYS = 30
 
@@ -20,7 +21,7 @@ SKETCH_ACCURACY = 10_000
 
 @dataclass(frozen=True, eq=False)
 class SalesHistory:
-    """Stored daily sales and the calendar that they span.
+    """Stored daily sales, the calendar that they span, and about how many SKUs they cover.
 
     The two days are date literals, null without any sale. They cover every SKU, also those that
     sold on fewer than ``min_sale_days`` days and are therefore not forecast.
@@ -29,33 +30,33 @@ class SalesHistory:
     daily: DataFrame
     first_day: Column
     last_day: Column
+    total_days: int
+    approx_skus: int
     min_sale_days: int = MIN_SALE_DAYS
 
     @classmethod
     def from_daily(cls, daily: DataFrame, min_sale_days: int = MIN_SALE_DAYS) -> SalesHistory:
-        """Store rows shaped like those of ``daily_sales``, finding their range on the way."""
-        stored, span = materialize_measuring(
+        """Store rows shaped like those of ``daily_sales``, measuring them on the way."""
+        day = F.unix_date("sale_date")
+        stored, found = materialize_measuring(
             daily.select("sku", "sale_date", "sales", "unit_price"),
-            first=F.min(F.unix_date("sale_date")),
-            last=F.max(F.unix_date("sale_date")),
+            first=F.min(day),
+            last=F.max(day),
+            days=F.coalesce(F.max(day) - F.min(day) + 1, F.lit(0)),
+            skus=F.approx_count_distinct("sku", rsd=0.2),
         )
-        first_day, last_day = (F.date_from_unix_date(F.lit(span[end])) for end in ("first", "last"))
-        return cls(stored, first_day, last_day, min_sale_days)
+        first_day, last_day = (F.date_from_unix_date(F.lit(found[at])) for at in ("first", "last"))
+        return cls(stored, first_day, last_day, found["days"], found["skus"], min_sale_days)
 
     @classmethod
     def from_lines(cls, lines: DataFrame, min_sale_days: int = MIN_SALE_DAYS) -> SalesHistory:
-        """Cap and sum clean invoice lines."""
+        """Cap and sum clean lines. They are read twice, so pass a stored table."""
         return cls.from_daily(daily_sales(lines), min_sale_days)
 
     def of_skus(self, skus: DataFrame) -> SalesHistory:
         """The history of some SKUs, on the calendar of all."""
         return replace(self, daily=self.daily.join(skus, "sku", "left_semi"))
 
-    @property
-    def total_days(self) -> Column:
-        """The number of calendar days, both ends included."""
-        return F.datediff(self.last_day, self.first_day) + 1
-
 
 def capped_quantity() -> Column:
     """``quantity`` limited to ``cap``; a null cap does not limit."""
@@ -82,30 +83,26 @@ def cap_outliers(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
     return capped.withColumn("capped_quantity", capped_quantity())
 
 
-def tally_lines(lines: DataFrame) -> DataFrame:
-    """Count lines and sum their prices per SKU, day and quantity.
-
-    Caps and daily sales follow from this much smaller table alone, in which a best seller takes
-    about as many rows as any other SKU. The union of two tallies is a valid tally.
-    """
-    return lines.groupBy("sku", "sale_date", "quantity").agg(
-        F.count("*").alias("n_lines"), F.sum("unit_price").alias("price_total")
-    )
+def store_sales(lines: DataFrame) -> DataFrame:
+    """Store the few columns of clean lines that daily sales need, so text is parsed only once."""
+    return materialize_as_table(lines.select(*SALE_COLUMNS))
 
 
-def daily_sales_from_tally(tally: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Cap and sum a tally that holds all lines of the SKUs in it."""
-    capped = with_quantiles(tally, ["sku"], F.col("quantity"), {"cap": quantile}, F.col("n_lines"))
-    return capped.groupBy("sku", "sale_date").agg(
-        F.sum(capped_quantity() * F.col("n_lines")).alias("sales"),
-        (F.sum("price_total") / F.sum("n_lines")).alias("unit_price"),
-        F.sum("n_lines").alias("n_lines"),
+def sum_by_day(capped_lines: DataFrame) -> DataFrame:
+    """Capped units, plain mean price and line count per SKU and day, of a batch or a stream."""
+    return capped_lines.groupBy("sku", "sale_date").agg(
+        F.sum(capped_quantity()).alias("sales"),
+        F.avg("unit_price").alias("unit_price"),
+        F.count("*").alias("n_lines"),
     )
 
 
 def daily_sales(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Capped units, plain mean price and line count per SKU and day. Reads the lines once."""
-    return daily_sales_from_tally(tally_lines(lines), quantile)
+    """Cap and sum clean lines. They are read twice, so pass a stored table.
+
+    Both passes aggregate before they shuffle, so a best seller's lines never meet in one task.
+    """
+    return sum_by_day(cap_outliers(lines, quantile))
 
 
 def sku_eligibility(history: SalesHistory) -> DataFrame:
@@ -120,7 +117,7 @@ def sku_eligibility(history: SalesHistory) -> DataFrame:
     return per_sku.withColumns(
         {
             "is_eligible": F.col("active_days") >= history.min_sale_days,
-            "total_days": history.total_days,
+            "total_days": F.lit(history.total_days),
             "sales_pct": 100 * F.col("total_sales") / all_sales,
         }
     )

@@ -9,15 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.signals import StockoutRule
-from shelfcast.operators.features import (
-    after_warm_up,
-    price_features,
-    rolling_means,
-    zero_streaks,
-)
+from shelfcast.operators.features import after_warm_up, price_features, rolling_means, zero_streaks
 from shelfcast.operators.panel import all_sku_days, eligible_sale_days, fill_calendar, sku_days
 from shelfcast.operators.sales import SalesHistory
-from shelfcast.operators.skew import top_rows
 from shelfcast.operators.splits import Holdout
 
 _DEMAND_DAYS = 28
@@ -130,5 +124,11 @@ def stockout_rate_by_weekday(test_days: DataFrame) -> DataFrame:
 def top_stockout_skus(test_days: DataFrame, limit: int = 15) -> DataFrame:
     """The SKUs flagged on the largest share of their days, ties by SKU."""
     skus = test_days.groupBy("sku").agg(*_flag_measures())
-    top = top_rows(skus, [], [F.desc("flag_pct"), F.col("sku")], limit, "flag_rank")
-    return top.select("flag_rank", "sku", "flagged_days", "flag_pct")
+    best_first = F.struct((-F.col("flag_pct")).alias("order"), *skus.columns)
+    top = skus.orderBy(best_first).limit(limit)
+    return (
+        top.agg(F.sort_array(F.collect_list(best_first)).alias("top"))
+        .select(F.posexplode("top").alias("position", "entry"))
+        .select((F.col("position") + 1).alias("flag_rank"), "entry.*")
+        .drop("order")
+    )

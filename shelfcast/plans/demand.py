@@ -8,7 +8,7 @@ from shelfcast.jobs.incremental import SalesStore
 from shelfcast.operators import identity, panel, sales
 from shelfcast.operators.splits import Holdout
 from shelfcast.plans.inputs import read_history, read_sales
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.scaling.scratch import scratch_folder
 from shelfcast.sources.tables import read_invoice_lines, read_table
 
 
@@ -26,7 +26,7 @@ def approx_quantity_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped units, mean price and number of lines for each SKU and day with a sale."""
-    return sales.daily_sales(read_sales(spark, data_dir))
+    return sales.daily_sales(sales.store_sales(read_sales(spark, data_dir)))
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:

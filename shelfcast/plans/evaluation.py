@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.reports import write_evaluation
-from shelfcast.jobs.tracking import RunLog
+from shelfcast.jobs.tracking import RunLog, record_results
 from shelfcast.operators import accuracy, runs
-from shelfcast.plans.inputs import read_forecasts
+from shelfcast.plans.inputs import read_forecasts, stored_forecasts
+from shelfcast.scaling.scratch import scratch_folder
 from shelfcast.sources.predictions import export_runs
-from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.tables import read_table
 
 
 def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each run's evaluation, and return the errors of its model and of its baseline."""
-    forecasts = materialize(read_forecasts(spark, data_dir))
+    forecasts = stored_forecasts(spark, data_dir)
     return write_evaluation(forecasts, scratch_folder(spark, "evaluation"))["forecast_metrics"]
 
 
@@ -36,8 +36,7 @@ def sku_wape_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sku_wape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's median and mean WAPE over its SKUs, and how many are off by over 100%."""
-    totals = materialize(accuracy.sku_totals(read_forecasts(spark, data_dir)))
-    return accuracy.summarize_sku_wape(totals)
+    return accuracy.summarize_sku_wape(accuracy.sku_totals(read_forecasts(spark, data_dir)))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,5 +59,5 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each run's results into a copy of ``tracked_runs``, and return all its metrics."""
     run_log = RunLog(spark, scratch_folder(spark, "tracking"))
     run_log.start_from(read_table(spark, data_dir, "tracked_runs"))
-    run_log.note_results(materialize(read_forecasts(spark, data_dir)))
+    record_results(stored_forecasts(spark, data_dir), run_log)
     return runs.metric_values(run_log.read())

@@ -15,7 +15,7 @@ from shelfcast.operators.outlook import next_day_outlook, with_outlook_features
 from shelfcast.operators.panel import demand_panel
 from shelfcast.operators.splits import Holdout, profile_splits
 from shelfcast.plans.inputs import read_history
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.scaling.scratch import scratch_folder
 from shelfcast.sources.tables import read_invoice_lines, read_table
 
 

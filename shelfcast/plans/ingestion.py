@@ -9,8 +9,8 @@ from shelfcast.operators import cleaning
 from shelfcast.operators.dates import audit_date_layouts
 from shelfcast.operators.loads import audit_exports
 from shelfcast.plans.inputs import read_sales
+from shelfcast.scaling.scratch import scratch_folder
 from shelfcast.sources.exports import export_records, parse_payloads
-from shelfcast.sources.scratch import scratch_folder
 from shelfcast.sources.tables import read_invoice_lines, read_table, write_table
 
 
@@ -28,7 +28,7 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each export's header is usable, and how many lines are malformed, dropped or clean."""
+    """Each export's header status, and how many of its lines are malformed, dropped or clean."""
     return audit_exports(_export_lines(spark, data_dir))
 
 
@@ -55,7 +55,7 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on the invoice lines: how many were removed, and the days, SKUs and countries left."""
+    """How many invoice lines cleaning removes, and the days, SKUs and countries that are left."""
     return cleaning.profile_load(cleaning.label_lines(read_invoice_lines(spark, data_dir)))
 
 

@@ -6,14 +6,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.files import child
 from shelfcast.jobs.features import store_split_features
 from shelfcast.jobs.training import BUNDLE, train_and_save
 from shelfcast.operators.accuracy import usable_forecasts
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.gate import usable_scores
-from shelfcast.operators.sales import SalesHistory
-from shelfcast.sources.files import child
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.operators.sales import SalesHistory, store_sales
+from shelfcast.scaling.scratch import materialize_as_table, scratch_folder
 from shelfcast.sources.tables import read_invoice_lines, read_table
 
 
@@ -24,7 +24,7 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_history(spark: SparkSession, data_dir: str) -> SalesHistory:
     """The daily sales of ``invoice_lines``."""
-    return SalesHistory.from_lines(read_sales(spark, data_dir))
+    return SalesHistory.from_lines(store_sales(read_sales(spark, data_dir)))
 
 
 def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,11 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_forecasts(read_table(spark, data_dir, "forecast_log"))
 
 
+def stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of ``read_forecasts``, stored for jobs that read them several times."""
+    return materialize_as_table(read_forecasts(spark, data_dir))
+
+
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of ``stage_scores``, each once."""
     return usable_scores(read_table(spark, data_dir, "stage_scores"))

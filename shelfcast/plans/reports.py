@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.reports import write_reports
 from shelfcast.operators import accuracy, portfolio, revenue
-from shelfcast.plans.inputs import read_forecasts
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.plans.inputs import read_forecasts, stored_forecasts
+from shelfcast.scaling.scratch import materialize, scratch_folder
 
 
 def _sku_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _sku_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all reports of every run, and return the headline figures."""
-    forecasts = materialize(read_forecasts(spark, data_dir))
+    forecasts = stored_forecasts(spark, data_dir)
     return write_reports(forecasts, scratch_folder(spark, "reports"))["headline_figures"]
 
 

@@ -1,18 +1,15 @@
-"""Joins, running totals and ranks that stay balanced when one key holds much of the data.
-
-Keys must not be null.
-"""
+"""Joining a table with one row per key onto rows in which a key may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from shelfcast.scaling.scratch import materialize, materialize_measuring
 from shelfcast.session import MAX_BROADCAST_BYTES, shuffle_partitions, size_limit
-from shelfcast.sources.scratch import materialize, materialize_measuring
 
 _WORD_BYTES = 8
 
@@ -74,60 +71,3 @@ def _salted_join(
     spread = salted(rows, F.spark_partition_id() % n_salts)
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
-
-
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], weight: Column
-) -> DataFrame:
-    """Add ``running_total`` of ``weight`` along ``order`` within each group, and ``group_total``.
-
-    A window would sort each group in one task. Here the rows are cut into even ranges of the sort
-    order, each range is summed on its own, and only the ranges' subtotals meet. ``order`` must
-    tell a group's rows apart.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumns(
-        {"_group": F.struct(*keys) if keys else F.lit(0), "_range": F.spark_partition_id()}
-    )
-    # Range bounds come from a sample, so they are fixed before the rows are read twice.
-    ranged = materialize(ranged)
-
-    group = Window.partitionBy("_group")
-    offsets = (
-        ranged.groupBy("_group", "_range")
-        .agg(F.sum(weight).alias("subtotal"))
-        .select(
-            "_group",
-            "_range",
-            (F.sum("subtotal").over(group.orderBy("_range")) - F.col("subtotal")).alias("_offset"),
-            F.sum("subtotal").over(group).alias("group_total"),
-        )
-    )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        ranged.join(offsets.hint("merge"), ["_group", "_range"])
-        .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_group", "_range", "_offset")
-    )
-
-
-def with_rank(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str
-) -> DataFrame:
-    """Number all rows of each group from 1 along ``order``, however large the group is."""
-    numbered = with_running_total(rows, keys, order, F.lit(1))
-    return numbered.withColumnRenamed("running_total", name).drop("group_total")
-
-
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, name: str
-) -> DataFrame:
-    """Keep and number each group's first ``limit`` rows.
-
-    Spark applies the limit in every task before the shuffle, so no task sees a whole group.
-    """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, position).filter(F.col(name) <= limit)

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfcast.sources.files import child
+from shelfcast.files import child
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -43,6 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Materialize rows on the scale of the input as Parquet, a third the size of a checkpoint."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()

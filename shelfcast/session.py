@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,11 +18,17 @@ MAX_QUANTILE_VALUES = "spark.shelfcast.maxQuantileValues"
 
 _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 1024 * 1024, MAX_QUANTILE_VALUES: 500_000}
 
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 5_000_000
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -41,6 +48,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to share rows among: all cores if that pays, and more if tasks grow large."""
+    fewest, most = (math.ceil(n_rows / size) for size in (_MAX_TASK_ROWS, _MIN_TASK_ROWS))
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

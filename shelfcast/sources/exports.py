@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.branching import all_of, computed_once, first_match
 from shelfcast.functions.text import csv_fields, csv_value, decimal_number
-from shelfcast.operators.skew import join_lookup
-from shelfcast.sources.scratch import materialize
+from shelfcast.scaling.joins import join_lookup
+from shelfcast.scaling.scratch import materialize
 from shelfcast.sources.tables import require_columns
 
 
@@ -45,6 +45,7 @@ EXPORT_SCHEMA = (
 ENCODING = "ISO-8859-1"
 
 _BLOCK_LINES = 1_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +55,12 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return _parse_lines(_number_file_lines(spark, path))
 
 
+def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that land in ``folder``, as a stream for ``parse_payloads``; 2 GB each at most."""
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
+    return files.select(_file_name(F.col("_metadata.file_path")), F.col("content").alias("payload"))
+
+
 def parse_payloads(files: DataFrame) -> DataFrame:
     """Parse a batch or stream of ``file_name`` and ``payload`` rows.
 
@@ -108,10 +115,9 @@ def _number_file_lines(spark: SparkSession, path: str) -> DataFrame:
 
     in_file = Window.partitionBy("file_path").orderBy("split_start")
     lines_before = F.sum("count").over(in_file) - F.col("count")
-    encoded_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     layouts = first_lines.select(
         *split,
-        F.url_decode(encoded_name).alias("file_name"),
+        _file_name(F.col("file_path")),
         F.first("text").over(in_file).alias("header"),
         (lines_before + 1 - F.col("id")).alias("id_to_line_no"),
     ).transform(_with_layout)
@@ -119,6 +125,12 @@ def _number_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumn("line_no", F.col("id") + F.col("id_to_line_no"))
 
 
+def _file_name(uri: Column) -> Column:
+    # In a path, unlike in a form field, a plus sign stands for itself.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def _position(column: ExportColumn) -> str:
     return f"{column.name}_position"
 

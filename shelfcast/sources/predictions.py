@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.files import child
+from shelfcast.files import child
 
 PREDICTIONS = "predictions"
 RUN_PREDICTIONS = "predictions_by_run"

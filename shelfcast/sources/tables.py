@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.files import child, file_size
+from shelfcast.files import child, file_size
 
 # Spark cuts no split under 4 MiB, so it gives a file in this range to very few cores, although
 # it can hold millions of lines.

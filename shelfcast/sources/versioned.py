@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.files import child, is_complete, names_in
+from shelfcast.files import child, is_complete, names_in
+from shelfcast.sources.tables import small_table
 
 _FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>changes|snapshot)-[0-9a-f]+")
 
@@ -100,8 +101,10 @@ class VersionedTable:
         return [], upserts
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*[write.path for write in writes])
+        schema = f"{self.schema}, _version bigint"
+        if not writes:
+            return small_table(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[write.path for write in writes])
 
     def _latest(self, upserts: Sequence[_Write]) -> DataFrame:
         rows = self._scan(upserts)

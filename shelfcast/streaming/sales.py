@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.files import child
 from shelfcast.operators.cleaning import REQUIRED_COLUMNS, clean_lines, label_lines
 from shelfcast.operators.loads import label_export_lines, loaded_lines, with_outcome
-from shelfcast.operators.sales import MIN_SALE_DAYS, capped_quantity, quantity_caps
-from shelfcast.operators.skew import join_lookup
+from shelfcast.operators.sales import MIN_SALE_DAYS, quantity_caps, sum_by_day
+from shelfcast.scaling.joins import join_lookup
 from shelfcast.sources.exports import parse_payloads
-from shelfcast.sources.files import child
 from shelfcast.streaming.tables import LiveTable, appended, on_each_update, table_like, upserted
 
 
@@ -40,12 +40,7 @@ def live_daily_sales(feed: DataFrame, folder: str, history_lines: DataFrame) ->
         ["sku"],
         key_counts=history_lines.groupBy("sku").count(),
     )
-    days = capped.groupBy("sku", "sale_date").agg(
-        F.sum(capped_quantity()).alias("sales"),
-        F.avg("unit_price").alias("unit_price"),
-        F.count("*").alias("n_lines"),
-    )
-    return upserted(days, folder, ["sku", "sale_date"])
+    return upserted(sum_by_day(capped), folder, ["sku", "sale_date"])
 
 
 def live_feed_quality(feed: DataFrame, folder: str) -> LiveTable:
