@@ -17,7 +17,7 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
-        return pa.table(connection.execute(standalone_sql(name)).arrow())
+        return connection.sql(standalone_sql(name)).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
