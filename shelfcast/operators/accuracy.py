@@ -34,10 +34,37 @@ _BUCKET_NAMES = ("0 (zero)", "1–5", "6–15", "16–30", "31–60", "60+")
 _SMALLEST_MEAN_SALES = 0.01
 
 
+def is_usable_forecast() -> Column:
+    """True where the sales and both forecasts are finite and not negative."""
+    return all_of(is_non_negative(F.col(name)) for name in ("sales", "predicted", "baseline"))
+
+
 def usable_forecasts(log: DataFrame) -> DataFrame:
-    """Each logged row once, if its sales and both forecasts are finite and not negative."""
-    checked = ("sales", "predicted", "baseline")
-    return log.filter(all_of(is_non_negative(F.col(name)) for name in checked)).distinct()
+    """Each usable row of a forecast log once."""
+    return log.filter(is_usable_forecast()).distinct()
+
+
+def audit_forecast_log(log: DataFrame) -> DataFrame:
+    """Count what evaluation leaves out of each run, since a run that skips hard days looks good.
+
+    A run is expected to cover all its SKUs on all days from its first to its last. ``coverage`` is
+    the fraction of these SKU-days that have a usable row.
+    """
+    sku_days = log.groupBy("run_id", "sku", "sale_date").agg(
+        F.count("*").alias("times_logged"), F.bool_or(is_usable_forecast()).alias("is_usable")
+    )
+    logged, usable, n_skus = F.count("*"), F.count_if("is_usable"), F.count_distinct("sku")
+    expected = n_skus * (F.datediff(F.max("sale_date"), F.min("sale_date")) + 1)
+    return sku_days.groupBy("run_id").agg(
+        n_skus.alias("n_skus"),
+        F.min("sale_date").alias("first_date"),
+        F.max("sale_date").alias("last_date"),
+        (F.sum("times_logged") - logged).alias("copied_rows"),
+        usable.alias("usable_rows"),
+        (logged - usable).alias("unusable_rows"),
+        (expected - logged).alias("missing_rows"),
+        (usable / expected).alias("coverage"),
+    )
 
 
 def abs_error(forecast: str = "predicted") -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.branching import first_match
 from shelfcast.operators.cleaning import CLEAN_COLUMNS, label_lines, strip_text
+from shelfcast.scaling.joins import join_lookup
+from shelfcast.scaling.scratch import materialize
+from shelfcast.sources.exports import ENCODING
 
 CLEAN, QUARANTINE = "clean", "quarantine"
 
@@ -68,3 +71,29 @@ def audit_exports(lines: DataFrame, day_first: bool = True) -> DataFrame:
             F.max(clean_day).alias("last_date"),
         )
     )
+
+
+def find_resent_files(files: DataFrame) -> DataFrame:
+    """Exports with data lines whose bytes arrived before, under the name ``first_file_name``.
+
+    A load counts their sales twice. Only digests are shuffled, and each file is paired with the
+    first of its kind alone.
+    """
+    has_data_line = F.decode("payload", ENCODING).rlike(r"\n[^\r\n]")
+    digests = materialize(
+        files.filter(has_data_line).select(
+            "file_name", "arrived_at", F.sha2("payload", 256).alias("digest")
+        )
+    )
+    earliest = F.min(F.struct("arrived_at", "file_name"))
+    originals = (
+        digests.groupBy("digest")
+        .agg(
+            earliest["file_name"].alias("first_file_name"),
+            earliest["arrived_at"].alias("first_arrived_at"),
+            F.count("*").alias("times_sent"),
+        )
+        .filter(F.col("times_sent") > 1)
+    )
+    paired = join_lookup(digests, originals, ["digest"])
+    return paired.filter(F.col("file_name") != F.col("first_file_name")).drop("digest")

@@ -19,6 +19,11 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_evaluation(forecasts, scratch_folder(spark, "evaluation"))["forecast_metrics"]
 
 
+def forecast_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's copied, unusable and missing rows, which its error measures leave out."""
+    return accuracy.audit_forecast_log(read_table(spark, data_dir, "forecast_log"))
+
+
 def zero_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a run forecast over ten points more zero days than occurred."""
     return accuracy.zero_rate_check(read_forecasts(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.ingest import Load, ingest_exports, store_clean_lines
 from shelfcast.operators import cleaning
 from shelfcast.operators.dates import audit_date_layouts
-from shelfcast.operators.loads import audit_exports
+from shelfcast.operators.loads import audit_exports, find_resent_files
 from shelfcast.plans.inputs import read_sales
 from shelfcast.scaling.scratch import scratch_folder
 from shelfcast.sources.exports import export_records, parse_payloads
@@ -42,6 +42,11 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir).quarantine
 
 
+def resent_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that repeat an earlier one under a new name, and so count twice."""
+    return find_resent_files(read_table(spark, data_dir, "invoice_files"))
+
+
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice lines that are sales, with stripped text and a parsed time."""
     stored = store_clean_lines(read_invoice_lines(spark, data_dir), scratch_folder(spark, "clean"))

@@ -1,22 +1,23 @@
-"""Streams of exports and invoice lines.
-
-A line may be over a year late and its copy later still, so no job sets a watermark and none drops
-a row for being late. State therefore grows with the feed; it is spread evenly by ``line_id``, and
-belongs in the RocksDB state store that ``get_session`` selects.
-"""
+"""Streams of exports and invoice lines. Rows may come in any order, however late."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.files import child
-from shelfcast.operators.cleaning import REQUIRED_COLUMNS, clean_lines, label_lines
+from shelfcast.operators.cleaning import clean_lines, label_lines
 from shelfcast.operators.loads import label_export_lines, loaded_lines, with_outcome
-from shelfcast.operators.sales import MIN_SALE_DAYS, quantity_caps, sum_by_day
+from shelfcast.operators.sales import MIN_SALE_DAYS, SALE_COLUMNS, quantity_caps, sum_by_day
 from shelfcast.scaling.joins import join_lookup
 from shelfcast.sources.exports import parse_payloads
-from shelfcast.streaming.tables import LiveTable, appended, on_each_update, table_like, upserted
+from shelfcast.sources.versioned import VersionedTable
+from shelfcast.streaming.copies import without_copies
+from shelfcast.streaming.tables import LiveTable, appended, on_each_update, upserted
+
+_RECENCY_SCHEMA = "sku string, sale_days array<date>, last_sale date, last_price double"
 
 
 def live_clean_lines(files: DataFrame, folder: str) -> LiveTable:
@@ -25,17 +26,13 @@ def live_clean_lines(files: DataFrame, folder: str) -> LiveTable:
     return appended(outcomes, folder, ["outcome"]).viewed_as(loaded_lines)
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    return feed.select("line_id", "sent_at", *REQUIRED_COLUMNS).dropDuplicates(["line_id"])
-
-
 def live_daily_sales(feed: DataFrame, folder: str, history_lines: DataFrame) -> LiveTable:
     """Sum the feed per SKU and day, capped by what the clean ``history_lines`` say is normal.
 
     The feed never moves a cap, and a SKU without history is not capped.
     """
     capped = join_lookup(
-        clean_lines(_first_deliveries(feed)),
+        without_copies(clean_lines(feed).select("line_id", *SALE_COLUMNS), ["line_id"]),
         quantity_caps(history_lines),
         ["sku"],
         key_counts=history_lines.groupBy("sku").count(),
@@ -52,8 +49,9 @@ def live_feed_quality(feed: DataFrame, folder: str) -> LiveTable:
     )
     is_clean = F.col("reason").isNull()
     delay_days = F.when(is_clean, F.datediff(sent.cast("date"), "sale_date"))
+    labelled = label_lines(feed).select("line_id", "sent_at", "sale_date", "reason")
     hours = (
-        label_lines(_first_deliveries(feed))
+        without_copies(labelled, ["line_id"])
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("raw_lines"),
@@ -74,29 +72,49 @@ def live_sku_recency(
     State is kept per SKU and day, so a best seller is spread over many tasks. The zero streak is
     worked out on reading; stored, it would change every row each day.
     """
-    day_keys = ["sku", "sale_date"]
-    day_prices = clean_lines(raw_lines).groupBy(*day_keys).agg(F.avg("unit_price").alias("price"))
-
-    def recency(sale_days: DataFrame) -> DataFrame:
-        return sale_days.groupBy("sku").agg(
-            F.count("*").alias("active_days"),
-            (F.count("*") >= min_sale_days).alias("is_eligible"),
-            F.min("sale_date").alias("first_sale"),
-            F.max("sale_date").alias("last_sale"),
-            F.max_by("price", "sale_date").alias("last_price"),
-        )
-
-    days = table_like(day_prices, child(folder, "sale_days"), day_keys)
-    skus = table_like(recency(days.read()), child(folder, "table"), ["sku"])
+    skus = VersionedTable(raw_lines.sparkSession, child(folder, "table"), _RECENCY_SCHEMA, ["sku"])
+    days = (
+        clean_lines(raw_lines)
+        .groupBy("sku", F.col("sale_date").alias("last_sale"))
+        .agg(F.avg("unit_price").alias("last_price"))
+        .withColumn("sale_days", F.array("last_sale"))
+    )
 
     def restate(changed_days: DataFrame) -> None:
-        days.upsert(changed_days)
-        touched = days.upserted_after(days.version - 1).select("sku").distinct()
-        skus.upsert(recency(days.read().join(touched, "sku", "left_semi")))
-
-    return LiveTable(on_each_update(day_prices, folder, restate), skus.read).viewed_as(_with_streak)
+        changed_days.persist()
+        try:
+            skus.upsert(_merge_days(skus.read(), changed_days))
+        finally:
+            changed_days.unpersist()
+
+    live = LiveTable(on_each_update(days, folder, restate), skus.read)
+    return live.viewed_as(partial(_recency, min_sale_days=min_sale_days))
+
+
+def _merge_days(skus: DataFrame, changed_days: DataFrame) -> DataFrame:
+    """Fold changed days into their SKUs' rows. Folding the same days in twice changes nothing."""
+    stored = skus.join(changed_days.select("sku").distinct(), "sku", "left_semi")
+    return (
+        stored.withColumn("is_fresh", F.lit(False))
+        .unionByName(changed_days.withColumn("is_fresh", F.lit(True)))
+        .groupBy("sku")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("sale_days"))).alias("sale_days"),
+            F.max("last_sale").alias("last_sale"),
+            F.max_by("last_price", F.struct("last_sale", "is_fresh")).alias("last_price"),
+        )
+    )
 
 
-def _with_streak(skus: DataFrame) -> DataFrame:
+def _recency(skus: DataFrame, min_sale_days: int) -> DataFrame:
+    active_days = F.array_size("sale_days").cast("long")
     latest_sale = skus.agg(F.max("last_sale")).scalar()
-    return skus.withColumn("zero_streak", F.datediff(latest_sale, "last_sale"))
+    return skus.select(
+        "sku",
+        active_days.alias("active_days"),
+        (active_days >= min_sale_days).alias("is_eligible"),
+        F.array_min("sale_days").alias("first_sale"),
+        "last_sale",
+        "last_price",
+        F.datediff(latest_sale, "last_sale").alias("zero_streak"),
+    )
