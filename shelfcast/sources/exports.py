@@ -11,6 +11,7 @@ and line can be accounted for:
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,20 +46,31 @@ EXPORT_SCHEMA = (
 ENCODING = "ISO-8859-1"
 
 _BLOCK_LINES = 1_000
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, a folder of them, or a ``.parquet`` table of file names and payloads."""
+def read_exports(
+    spark: SparkSession, path: str, whole_file_bytes: int = 32 * 1024 * 1024
+) -> DataFrame:
+    """Read a CSV file, a folder of them, or a ``.parquet`` table of file names and payloads.
+
+    Files of up to ``whole_file_bytes`` are parsed where they are read, in one pass. Larger and
+    compressed ones go through Spark's line reader. Spark does not list files without bytes.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return parse_payloads(spark.read.parquet(path))
-    return _parse_lines(_number_file_lines(spark, path))
+    files = spark.read.format("binaryFile").load(path)
+    fits_a_row = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
+    lines = _parse_blocks(_blocks(_as_payloads(files.filter(fits_a_row))))
+    others = [file.path for file in files.filter(~fits_a_row).select("path").collect()]
+    return lines.unionByName(_parse_lines(_number_file_lines(spark, others))) if others else lines
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The files that land in ``folder``, as a stream for ``parse_payloads``; 2 GB each at most."""
     files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return files.select(_file_name(F.col("_metadata.file_path")), F.col("content").alias("payload"))
+    return _as_payloads(files)
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
@@ -68,6 +80,22 @@ def parse_payloads(files: DataFrame) -> DataFrame:
     does not hold up the load.
     """
     require_columns(files, ["file_name", "payload"], "the export files")
+    return _parse_blocks(_blocks(files).repartition("file_name", "first_line_no"))
+
+
+def export_records(lines: DataFrame) -> DataFrame:
+    """The well-formed data lines as typed records, with their text neither stripped nor parsed."""
+    columns = [column.name for column in EXPORT_SCHEMA]
+    return lines.filter("is_record").select("file_name", "line_no", *columns)
+
+
+def _as_payloads(binary_files: DataFrame) -> DataFrame:
+    file_name = _file_name(F.col("_metadata.file_path"))
+    return binary_files.select(file_name, F.col("content").alias("payload"))
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """Cut payloads into blocks of lines, each with its file's header and its first line number."""
     text = F.replace(F.decode("payload", ENCODING), F.lit("\r\n"), F.lit("\n"))
     lines = F.col("lines")
     header = F.when(lines != F.array(F.lit("")), lines[0])
@@ -80,29 +108,23 @@ def parse_payloads(files: DataFrame) -> DataFrame:
         )
 
     block_starts = F.sequence(F.lit(1), F.size(lines), F.lit(_BLOCK_LINES))
-    return (
-        files.select("file_name", F.split(text, "\n").alias("lines"))
-        .select("file_name", F.inline(F.transform(block_starts, block)))
-        .repartition("file_name", "first_line_no")
-        .transform(_with_layout)
-        .select("*", F.posexplode("block").alias("offset", "text"))
-        .withColumn("line_no", (F.col("first_line_no") + F.col("offset")).cast("long"))
-        .transform(_parse_lines)
-    )
+    split_files = files.select("file_name", F.split(text, "\n").alias("lines"))
+    return split_files.select("file_name", F.inline(F.transform(block_starts, block)))
 
 
-def export_records(lines: DataFrame) -> DataFrame:
-    """The well-formed data lines as typed records, with their text neither stripped nor parsed."""
-    columns = [column.name for column in EXPORT_SCHEMA]
-    return lines.filter("is_record").select("file_name", "line_no", *columns)
+def _parse_blocks(blocks: DataFrame) -> DataFrame:
+    lines = _with_layout(blocks).select("*", F.posexplode("block").alias("offset", "text"))
+    line_no = (F.col("first_line_no") + F.col("offset")).cast("long")
+    return _parse_lines(lines.withColumn("line_no", line_no))
 
 
-def _number_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of any size split by split. Spark does not list files without bytes."""
+def _number_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files of any size split by split, and number their lines across the splits."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
     # Stored, because the ids hold only for one division of the files into tasks.
     lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+        spark.read.text(literal_paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("id"),

@@ -163,7 +163,7 @@ def _files(lines: list[tuple]) -> list[tuple]:
     ]
     arrived = datetime(2021, 1, 1)
     payloads = [text.encode("iso-8859-1", "replace") for text in [*texts, texts[2]]]
-    return [(f"export {number}+.csv", arrived, payload) for number, payload in enumerate(payloads)]
+    return [(f"shop [{number}]+.csv", arrived, payload) for number, payload in enumerate(payloads)]
 
 
 def _sometimes_odd(value: float, chance: random.Random) -> float | None:

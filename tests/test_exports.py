@@ -71,12 +71,15 @@ def test_a_load_accounts_for_every_line_and_can_be_rerun(spark, drop_folder, tmp
     ]
 
 
-def test_split_files_read_like_whole_payloads(spark, awkward_dir, drop_folder, either_plan):
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
+def test_files_read_like_their_payloads_whether_split_or_whole(
+    spark, awkward_dir, drop_folder, either_plan, whole_file_bytes
+):
     archive = table_path(awkward_dir, "invoice_files")
     for export in pq.read_table(archive).to_pylist():
         (drop_folder / export["file_name"]).write_bytes(export["payload"])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        from_folder = read_exports(spark, str(drop_folder))
+        from_folder = read_exports(spark, str(drop_folder), whole_file_bytes)
     assert_same_rows(from_folder, read_exports(spark, archive).filter("status != 'empty'"))
 
 
