@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.files import child
 from shelfcast.models.forecaster import Forecaster
@@ -33,7 +33,7 @@ def write_evaluation(forecasts: DataFrame, output_dir: str) -> dict[str, DataFra
         "bucket_metrics": partial(accuracy.bucket_metrics, forecasts),
         "sku_wape_summary": partial(accuracy.summarize_sku_wape, accuracy.sku_totals(forecasts)),
     }
-    written = _write_all(forecasts, tables, child(output_dir, EVALUATION))
+    written = _write_all(forecasts.sparkSession, tables, child(output_dir, EVALUATION))
     for run in written["zero_rate_check"].filter("alert").toLocalIterator():
         log.warning(
             "Run %s forecasts zero on %.1f%% of SKU-days, but only %.1f%% had no sales",
@@ -76,13 +76,13 @@ def write_reports(
         tables["feature_importance"] = partial(
             feature_importance, forecasts.sparkSession, model, forecaster.features
         )
-    return _write_all(forecasts, tables, child(output_dir, REPORTS))
+    return _write_all(forecasts.sparkSession, tables, child(output_dir, REPORTS))
 
 
 def _write_all(
-    forecasts: DataFrame, tables: Mapping[str, Callable[[], DataFrame]], folder: str
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
         return write_table(tables[name](), folder, name)
 
-    return run_together(forecasts.sparkSession, {name: partial(write, name) for name in tables})
+    return run_together(spark, {name: partial(write, name) for name in tables})

@@ -120,6 +120,7 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def _number_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files of any size split by split, and number their lines across the splits."""
+    # The reader takes each path as a pattern.
     literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
     text = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
     # Stored, because the ids hold only for one division of the files into tasks.

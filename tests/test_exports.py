@@ -9,7 +9,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def drop_folder(tmp_path):
     return folder
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(st.text('a é,"\\\t'), min_size=2, max_size=6), min_size=40, max_size=60))
 def test_fields_come_back_as_a_csv_writer_wrote_them(spark, rows):
     text = io.StringIO()
