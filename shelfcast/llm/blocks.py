@@ -93,6 +93,12 @@ def row_binaries(matrix: np.ndarray) -> pa.Array:
     return binaries(matrix.ravel(), offsets).cast(pa.binary())
 
 
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list value."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
 def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.Array:
     """A struct array with these fields."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -35,7 +35,8 @@ from shelfcast.llm.blocks import (
     struct_of,
 )
 
-_BLOCK_BYTES = 4 << 20
+ENCODED_BLOCK_BYTES = 4 << 20
+
 _DECODED_ROWS = 256
 _MAX_REMEMBERED = 500_000
 _MAX_REMEMBERED_BYTES = 64
@@ -236,7 +237,7 @@ def encode(text: Column | str, codec: BpeCodec) -> Column:
         ids, offsets = shared.value.encode(texts)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
 
-    return map_texts(text, encode_block, "array<int>", _BLOCK_BYTES)
+    return map_texts(text, encode_block, "array<int>", ENCODED_BLOCK_BYTES)
 
 
 def decode(ids: Column | str, codec: BpeCodec) -> Column:
@@ -274,7 +275,7 @@ def round_trip(text: Column | str, codec: BpeCodec) -> Column:
         )
 
     returns = "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>"
-    return map_texts(text, audit_block, returns, _BLOCK_BYTES)
+    return map_texts(text, audit_block, returns, ENCODED_BLOCK_BYTES)
 
 
 def _is_among(content: np.ndarray, values: bytes) -> np.ndarray:

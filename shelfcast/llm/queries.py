@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, language, toxicity
+from shelfcast.llm import bpe, language, near_duplicates, neighbours, packing, toxicity
 from shelfcast.sources.tables import read_table
 
+END_OF_DOCUMENT_ID = 2
+
 
 def load_codec(tokenizer_dir: str | None = None) -> bpe.BpeCodec:
     """The byte-level vocabulary of 50,257 ids in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
@@ -60,5 +62,23 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes, in sequences of 1,024 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(packing.cut_into_pieces(docs, load_codec(), END_OF_DOCUMENT_ID))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by five-word shingles, and whether it is kept."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)

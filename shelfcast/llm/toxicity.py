@@ -19,7 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import blocks, buffers, map_batches, map_texts, struct_of, whole_text
+from shelfcast.llm.blocks import (
+    blocks,
+    buffers,
+    map_batches,
+    map_texts,
+    row_lists,
+    struct_of,
+    whole_text,
+)
 from shelfcast.llm.hashing import span_hashes
 from shelfcast.llm.logistic import LinearModel, SparseMatrix, fit_logistic
 from shelfcast.llm.words import words_of
@@ -229,15 +237,8 @@ def _count_presence(n_categories: int, batch: pa.RecordBatch) -> Iterator[pa.Rec
         counts.append([np.bincount(matrix.column, each[matrix.row]) for each in weights[rows].T])
     number, distinct = pd.factorize(np.concatenate(hashes))
     n, *n_positive = (np.bincount(number, np.concatenate(each)) for each in zip(*counts))
-    by_feature = np.column_stack(n_positive).astype(np.float64).ravel()
-    offsets = np.arange(len(distinct) + 1, dtype=np.int32) * n_categories
-    yield pa.record_batch(
-        {
-            "feature": distinct,
-            "n": n.astype(np.int64),
-            "n_positive": pa.ListArray.from_arrays(offsets, by_feature),
-        }
-    )
+    by_category = row_lists(np.column_stack(n_positive).astype(np.float64))
+    yield pa.record_batch({"feature": distinct, "n": n.astype(np.int64), "n_positive": by_category})
 
 
 def _training_matrix(
