@@ -12,7 +12,7 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -23,7 +23,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
@@ -31,10 +31,23 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """A single file's length in bytes; ``None`` for a folder or a pattern."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
-def _locate(spark: SparkSession, path: str):
+def folder_uri(spark: SparkSession, path: str) -> str:
+    """How Spark spells the deepest folder that holds all files of a file, folder or pattern.
+
+    It ends in a slash, and is the start of each of those files' ``_metadata.file_path``.
+    """
+    file_system, location = locate(spark, path)
+    folder = file_system.makeQualified(location)
+    while not folder.isRoot() and not file_system.isDirectory(folder):
+        folder = folder.getParent()
+    return child(locate(spark, folder.toString())[1].toUri().toString(), "")
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shelfcast.files import child
+from shelfcast.files import child, locate
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -43,11 +43,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class ScratchTable:
+    """Rows written as Parquet to a new folder of their own, and read back as ``rows``."""
+
+    def __init__(self, rows: DataFrame, purpose: str = "table") -> None:
+        self._path = scratch_folder(rows.sparkSession, purpose)
+        rows.write.parquet(self._path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that this table made. Nothing may read ``rows`` afterwards."""
+        file_system, location = locate(self.rows.sparkSession, self._path)
+        file_system.delete(location, True)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Materialize rows on the scale of the input as Parquet, a third the size of a checkpoint."""
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows).rows
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
