@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import bpe, language, near_duplicates, neighbours, packing, toxicity
+from shelfcast.llm import (
+    bpe,
+    fingerprints,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    secret_scan,
+    toxicity,
+)
+from shelfcast.llm.spans import summarize
 from shelfcast.sources.tables import read_table
 
 END_OF_DOCUMENT_ID = 2
@@ -80,5 +91,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that a few character edits turn into one another."""
+    return fingerprints.edit_distance_groups(read_table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: matches by pattern, all spans, and the highest chance of any."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = secret_scan.find_secrets("text", secret_scan.bootstrap_scanner(docs))
+    return docs.select("doc_id", spans.alias("found")).select(
+        "doc_id",
+        *summarize(F.col("found"), secret_scan.RULE_KINDS),
+        F.array_max("found.probability").alias("max_probability"),
+    )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: matches by pattern, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    spans = pii.find_personal_data("text", pii.bootstrap_tagger(docs))
+    found = docs.select("doc_id", spans.alias("found"))
+    return found.select("doc_id", *summarize(F.col("found"), pii.KINDS))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
