@@ -151,10 +151,12 @@ def keep_identified(
 
 
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word, or each n-gram of it between two blanks: the word's number, and a hash."""
+    """The word's number and a hash for each word, letter, or n-gram of a word between blanks."""
     letters, offsets = buffers(words, np.uint32)
     if size == _WHOLE_WORD:
         return np.arange(len(words)), span_hashes(letters, offsets[:-1], offsets[1:]).view(np.int64)
+    if size == 1:
+        return spread(np.diff(offsets))[0], window_hashes(letters, size).view(np.int64)
     spaced = np.insert(letters, offsets, ord(" "))
     owner, place = spread(np.maximum(np.diff(offsets) + 3 - size, 0))
     return owner, window_hashes(spaced, size)[offsets[owner] + owner + place].view(np.int64)

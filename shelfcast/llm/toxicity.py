@@ -115,19 +115,25 @@ def train_chain(
     """
     examples = _distinct_examples(labelled, categories, max_examples)
     features = _telling_features(examples, len(categories), max_features)
-    matrix, labels, folds = _training_matrix(examples, features, len(categories), n_folds)
+    training_set = _training_matrix(examples, features, len(categories), n_folds)
+    return ToxicityChain(tuple(categories), features, *fit_links(*training_set))
 
-    links, thresholds = [], []
+
+def fit_links(
+    matrix: SparseMatrix, labels: np.ndarray, folds: np.ndarray
+) -> tuple[tuple[LinearModel, ...], tuple[float, ...]]:
+    """A model and a threshold for each column of ``labels``, given each row's fold."""
+    n_features, links, thresholds = matrix.shape[1], [], []
     for targets in labels.T:
-        fit = partial(_fit_link, matrix, len(features))
+        fit = partial(_fit_link, matrix, n_features)
         out_of_fold = np.zeros(len(targets))
-        for fold in range(n_folds):
+        for fold in np.unique(folds):
             held = folds == fold
             out_of_fold[held] = fit(np.where(held, np.nan, targets)).probabilities(matrix)[held]
         links.append(fit(targets))
         thresholds.append(best_threshold(out_of_fold, targets))
         matrix = matrix.with_column(out_of_fold)
-    return ToxicityChain(tuple(categories), features, tuple(links), tuple(thresholds))
+    return tuple(links), tuple(thresholds)
 
 
 def toxicity(text: Column | str, chain: ToxicityChain) -> Column:
