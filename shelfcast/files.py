@@ -1,7 +1,11 @@
-"""The few file-system questions that Spark's readers don't answer, for any Hadoop file system."""
+"""The few file-system questions that Spark's readers don't answer."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -29,22 +33,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """A single file's length in bytes; ``None`` for a folder or a pattern."""
+def uri_of(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, spelled as in Spark's ``_metadata.file_path``."""
     file_system, location = locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
+    return locate(spark, file_system.makeQualified(location).toString())[1].toUri().toString()
 
-def folder_uri(spark: SparkSession, path: str) -> str:
-    """How Spark spells the deepest folder that holds all files of a file, folder or pattern.
 
-    It ends in a slash, and is the start of each of those files' ``_metadata.file_path``.
-    """
-    file_system, location = locate(spark, path)
-    folder = file_system.makeQualified(location)
-    while not folder.isRoot() and not file_system.isDirectory(folder):
-        folder = folder.getParent()
-    return child(locate(spark, folder.toString())[1].toUri().toString(), "")
+def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Like ``locate``, for Python code on an executor, which has Arrow's file systems instead."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
 
 
 def locate(spark: SparkSession, path: str):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ _DEFAULT_LIMITS = {MAX_BROADCAST_BYTES: 64 * 1024 * 1024, MAX_QUANTILE_VALUES: 5
 
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 40_000, 5_000_000
 
+_LIBRARY_ROOT = str(Path(__file__).resolve().parents[1])
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,6 +42,14 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def expose_library(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import the library from where this process did."""
+    environment = spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if _LIBRARY_ROOT not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_ROOT])
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """Read one of the limits past which an operator switches to its fully partitioned plan."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))

@@ -11,16 +11,16 @@ and line can be accounted for:
 
 from __future__ import annotations
 
-import re
+import warnings
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.files import child, uri_of
 from shelfcast.functions.branching import all_of, computed_once, first_match
 from shelfcast.functions.text import csv_fields, csv_value, decimal_number
-from shelfcast.scaling.joins import join_lookup
-from shelfcast.scaling.scratch import materialize
+from shelfcast.sources.line_blocks import SPLIT_BYTES, list_files, read_blocks
 from shelfcast.sources.tables import require_columns
 
 
@@ -46,31 +46,51 @@ EXPORT_SCHEMA = (
 ENCODING = "ISO-8859-1"
 
 _BLOCK_LINES = 1_000
-_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zst)\z"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# By default, a stream passes over a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
 
 
-def read_exports(
-    spark: SparkSession, path: str, whole_file_bytes: int = 32 * 1024 * 1024
-) -> DataFrame:
+def read_exports(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read a CSV file, a folder of them, or a ``.parquet`` table of file names and payloads.
 
-    Files of up to ``whole_file_bytes`` are parsed where they are read, in one pass. Larger and
-    compressed ones go through Spark's line reader. Spark does not list files without bytes.
+    Files may be compressed and lie in subfolders; each is named by its path within the folder.
     """
     if path.rstrip("/").endswith(".parquet"):
         return parse_payloads(spark.read.parquet(path))
-    files = spark.read.format("binaryFile").load(path)
-    fits_a_row = (F.col("length") <= whole_file_bytes) & ~F.col("path").rlike(_COMPRESSED)
-    lines = _parse_blocks(_blocks(_as_payloads(files.filter(fits_a_row))))
-    others = [file.path for file in files.filter(~fits_a_row).select("path").collect()]
-    return lines.unionByName(_parse_lines(_number_file_lines(spark, others))) if others else lines
+    return parse_files(list_files(spark, path), split_bytes)
 
 
 def watch_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that land in ``folder``, as a stream for ``parse_payloads``; 2 GB each at most."""
-    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder)
-    return _as_payloads(files)
+    """The files that land in or below ``folder``, as a stream whose batches suit ``parse_files``.
+
+    Spark takes a name that starts with ``_`` or ``.`` for an upload in progress, and announces the
+    file only once it is renamed. A warning tells if such files are waiting.
+    """
+    waiting = list_files(spark, folder).filter(F.col("file_name").rlike("(^|/)[_.]"))
+    n_waiting, example = waiting.agg(F.count("*"), F.min("file_name")).first()
+    if n_waiting:
+        message = f"{n_waiting} files, such as {example}, will not be streamed until renamed"
+        warnings.warn(message, stacklevel=2)
+
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    uri = F.col("_metadata.file_path")
+    within = F.substr(uri, F.lit(len(child(uri_of(spark, folder), "")) + 1))
+    # In a path, unlike in a form field, a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B")))
+    arrivals = reader.load(folder, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return arrivals.select(file_name, uri, "length").toDF("file_name", "uri", "size")
+
+
+def parse_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Parse listed files where their bytes are read; the text is neither stored nor shuffled."""
+    blocks = read_blocks(files, split_bytes).select(
+        "file_name",
+        _header(_lines("first_line")).alias("header"),
+        "first_line_no",
+        _lines("payload").alias("block"),
+    )
+    return _parse_blocks(blocks)
 
 
 def parse_payloads(files: DataFrame) -> DataFrame:
@@ -89,26 +109,27 @@ def export_records(lines: DataFrame) -> DataFrame:
     return lines.filter("is_record").select("file_name", "line_no", *columns)
 
 
-def _as_payloads(binary_files: DataFrame) -> DataFrame:
-    file_name = _file_name(F.col("_metadata.file_path"))
-    return binary_files.select(file_name, F.col("content").alias("payload"))
+def _lines(payload: str) -> Column:
+    return F.split(F.replace(F.decode(payload, ENCODING), F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def _header(lines: Column) -> Column:
+    return F.when(lines != F.array(F.lit("")), lines[0])
 
 
 def _blocks(files: DataFrame) -> DataFrame:
     """Cut payloads into blocks of lines, each with its file's header and its first line number."""
-    text = F.replace(F.decode("payload", ENCODING), F.lit("\r\n"), F.lit("\n"))
     lines = F.col("lines")
-    header = F.when(lines != F.array(F.lit("")), lines[0])
 
     def block(first_line_no: Column) -> Column:
         return F.struct(
-            header.alias("header"),
+            _header(lines).alias("header"),
             first_line_no.alias("first_line_no"),
             F.slice(lines, first_line_no, _BLOCK_LINES).alias("block"),
         )
 
     block_starts = F.sequence(F.lit(1), F.size(lines), F.lit(_BLOCK_LINES))
-    split_files = files.select("file_name", F.split(text, "\n").alias("lines"))
+    split_files = files.select("file_name", _lines("payload").alias("lines"))
     return split_files.select("file_name", F.inline(F.transform(block_starts, block)))
 
 
@@ -118,42 +139,6 @@ def _parse_blocks(blocks: DataFrame) -> DataFrame:
     return _parse_lines(lines.withColumn("line_no", line_no))
 
 
-def _number_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files of any size split by split, and number their lines across the splits."""
-    # The reader takes each path as a pattern.
-    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
-    text = F.regexp_replace(F.decode(F.col("value").cast("binary"), ENCODING), r"\r\z", "")
-    # Stored, because the ids hold only for one division of the files into tasks.
-    lines = materialize(
-        spark.read.text(literal_paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("id"),
-            text.alias("text"),
-        )
-    )
-    split = ["file_path", "split_start"]
-    splits = lines.groupBy(*split).agg(F.min("id").alias("id"), F.count("*").alias("count"))
-    first_lines = join_lookup(lines, splits, [*split, "id"]).filter(F.col("count").isNotNull())
-
-    in_file = Window.partitionBy("file_path").orderBy("split_start")
-    lines_before = F.sum("count").over(in_file) - F.col("count")
-    layouts = first_lines.select(
-        *split,
-        _file_name(F.col("file_path")),
-        F.first("text").over(in_file).alias("header"),
-        (lines_before + 1 - F.col("id")).alias("id_to_line_no"),
-    ).transform(_with_layout)
-    numbered = join_lookup(lines, layouts, split, key_counts=splits)
-    return numbered.withColumn("line_no", F.col("id") + F.col("id_to_line_no"))
-
-
-def _file_name(uri: Column) -> Column:
-    # In a path, unlike in a form field, a plus sign stands for itself.
-    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
-
-
 def _position(column: ExportColumn) -> str:
     return f"{column.name}_position"
 

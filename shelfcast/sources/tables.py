@@ -9,11 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.files import child, file_size
-
-# Spark cuts no split under 4 MiB, so it gives a file in this range to very few cores, although
-# it can hold millions of lines.
-_BADLY_SPLIT_BYTES = range(1024 * 1024, 16 * 1024 * 1024)
+from shelfcast.files import child
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], what: str) -> None:
@@ -35,12 +31,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw invoice lines. A lone small file is spread over the cores before parsing."""
-    lines = read_table(spark, data_dir, "invoice_lines")
-    size = file_size(spark, table_path(data_dir, "invoice_lines")) or 0
-    if size in _BADLY_SPLIT_BYTES and "invoice_date" in lines.columns:
-        return lines.repartition(spark.sparkContext.defaultParallelism, "invoice_date")
-    return lines
+    """Read the raw invoice lines."""
+    return read_table(spark, data_dir, "invoice_lines")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import gzip
 import io
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.text import csv_fields, csv_value
 from shelfcast.jobs.ingest import ingest_exports
-from shelfcast.sources.exports import export_records, parse_payloads, read_exports
+from shelfcast.sources.exports import export_records, parse_payloads, read_exports, watch_exports
 from shelfcast.sources.tables import table_path
-from tests.building import HEADER, frame, session_settings, tuples
+from shelfcast.streaming.sales import live_clean_lines
+from tests.building import HEADER, frame, plan_of, session_settings, tuples
 from tests.comparing import assert_same_rows
 
 EXPORT = f'''{HEADER}
@@ -71,16 +73,59 @@ def test_a_load_accounts_for_every_line_and_can_be_rerun(spark, drop_folder, tmp
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 10_000])
-def test_files_read_like_their_payloads_whether_split_or_whole(
-    spark, awkward_dir, drop_folder, either_plan, whole_file_bytes
+@pytest.fixture
+def payloads(awkward_dir, drop_folder) -> dict[str, bytes]:
+    """Odd exports by name, which also lie in the drop folder."""
+    archive = pq.read_table(table_path(awkward_dir, "invoice_files")).to_pydict()
+    export = EXPORT.encode("iso-8859-1")
+    files = dict(zip(archive["file_name"], archive["payload"])) | {
+        "marked.csv": codecs.BOM_UTF8 + export,
+        "lone_cr.csv": export + b"9,A,MUG,1,1/1/20,2,,Spain\r",
+        "march/same 100%.csv": export,
+        "april/deep+er/same 100%.csv": export.replace(b"\n", b"\r\n"),
+        "nothing.csv": b"",
+        "packed.csv.gz": codecs.BOM_UTF8 + export + b"\r",
+        "sound.csv.gz": export,
+        "_under.csv": export,
+    }
+    for name, payload in files.items():
+        (drop_folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (drop_folder / name).write_bytes(gzip.compress(payload) if ".gz" in name else payload)
+    (drop_folder / "_SUCCESS").touch()
+    return files
+
+
+def parsed(spark, payloads: dict[str, bytes]):
+    return parse_payloads(frame(spark, list(payloads.items()), "file_name string, payload binary"))
+
+
+@pytest.mark.parametrize("split_bytes", [len(HEADER), len(HEADER) + 1, 9_000, 1 << 26])
+def test_files_read_like_their_payloads_however_they_are_split(
+    spark, payloads, drop_folder, split_bytes
 ):
-    archive = table_path(awkward_dir, "invoice_files")
-    for export in pq.read_table(archive).to_pylist():
-        (drop_folder / export["file_name"]).write_bytes(export["payload"])
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        from_folder = read_exports(spark, str(drop_folder), whole_file_bytes)
-    assert_same_rows(from_folder, read_exports(spark, archive).filter("status != 'empty'"))
+    assert_same_rows(read_exports(spark, str(drop_folder), split_bytes), parsed(spark, payloads))
+
+
+def test_streamed_files_read_like_their_payloads(spark, payloads, drop_folder, tmp_path):
+    with pytest.warns(UserWarning, match="1 files, such as _under.csv"):
+        arrivals = watch_exports(spark, str(drop_folder))
+    (drop_folder / "_under.csv").rename(drop_folder / "under.csv")
+    payloads["under.csv"] = payloads.pop("_under.csv")
+
+    live = live_clean_lines(arrivals, str(tmp_path / "live"))
+    live.catch_up()
+    assert_same_rows(live.read(), ingest_exports(parsed(spark, payloads), str(tmp_path)).lines)
+
+
+def test_the_text_of_files_is_neither_stored_nor_shuffled(spark, payloads, drop_folder):
+    plan = plan_of(read_exports(spark, str(drop_folder)))
+    assert plan.index("MapInArrow") < min(plan.index("Exchange"), plan.index("ExistingRDD"))
+
+
+def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, drop_folder):
+    assert read_exports(spark, str(drop_folder)).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_exports(spark, str(drop_folder / "missing"))
 
 
 def test_a_single_compressed_file_can_be_read(spark, drop_folder):
