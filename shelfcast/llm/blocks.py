@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,17 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 2 << 20
-
-_LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+from shelfcast.session import expose_library
 
-
-def expose_library(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import the library from where this process did."""
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _LIBRARY_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _LIBRARY_ROOT])
+BLOCK_BYTES = 2 << 20
 
 
 def whole_text(text: Column | str) -> Column:

@@ -26,14 +26,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfcast.llm.blocks import (
-    binaries,
-    buffers,
-    expose_library,
-    map_texts,
-    offsets_of,
-    struct_of,
-)
+from shelfcast.llm.blocks import binaries, buffers, map_texts, offsets_of, struct_of
+from shelfcast.session import expose_library
 
 ENCODED_BLOCK_BYTES = 4 << 20
 

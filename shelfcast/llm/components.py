@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import expose_library
 from shelfcast.scaling.joins import join_lookup
 from shelfcast.scaling.scratch import materialize, materialize_measuring
+from shelfcast.session import expose_library
 
 MAX_TASK_LINKS = 500_000
 

@@ -19,15 +19,14 @@ from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.files import folder_uri
-from shelfcast.llm.blocks import expose_library, map_batches, whole_text
+from shelfcast.files import child, locate_in_task, uri_of
+from shelfcast.llm.blocks import map_batches, whole_text
 from shelfcast.scaling.scratch import materialize
-from shelfcast.session import shuffle_partitions
+from shelfcast.session import expose_library, shuffle_partitions
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
@@ -50,10 +49,11 @@ def write_archives(
     as empty, and repeated rows are written again. Returns ``archive``, ``n_records``, ``n_bytes``.
     """
     expose_library(pages.sparkSession)
+    folder = uri_of(pages.sparkSession, folder)
     date = captured_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, (files, root) = TaskContext.get(), pyarrow.fs.FileSystem.from_uri(folder)
+        task, (files, root) = TaskContext.get(), locate_in_task(folder)
         rows = (row for batch in batches for row in zip(*batch.columns))
         members = (_gzipped_record(*(value.as_py() for value in row), date) for row in rows)
         for number, first in enumerate(members):
@@ -67,7 +67,7 @@ def write_archives(
             files.move(unfinished, posixpath.join(root, name))
             yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
-    files, root = pyarrow.fs.FileSystem.from_uri(folder)
+    files, root = locate_in_task(folder)
     files.create_dir(root)
     values = pages.select(*(whole_text(name).alias(name) for name in ("page_id", "url", "html")))
     return materialize(values.mapInArrow(write_partition, "archive string, n_records long, n_bytes long"))
@@ -88,7 +88,7 @@ def hash_records(
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
         uri = F.col("_metadata.file_path")
-        within = F.substr(uri, F.lit(len(folder_uri(spark, folder)) + 1))
+        within = F.substr(uri, F.lit(len(child(uri_of(spark, folder), "")) + 1))
         return files.select(F.lit(name), within, uri, "length").toDF("name", "within", "uri", "size")
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -105,7 +105,7 @@ def hash_records(
 
 def open_archive(uri: str) -> pa.NativeFile:
     """A file's stored bytes, for reading at any offset."""
-    files, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe="%/:@"))
+    files, path = locate_in_task(uri)
     return files.open_input_file(path)
 
 
