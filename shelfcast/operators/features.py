@@ -2,13 +2,14 @@
 
 The groups of features are named window expressions over a demand panel, where one row is one day:
 ``panel.withColumns(lags() | price_features())``. Groups that are added together are computed in
-one pass, and none of them shuffles, because the panel is already partitioned by SKU.
+one pass, and none of them shuffles, because the panel is already partitioned by SKU. Each takes
+``days``, a window over a SKU's rows in date order, which defaults to ``sku_days``.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import share
 from shelfcast.functions.signals import StockoutRule, calendar_fields, momentum, price_levels
 from shelfcast.operators.identity import IDENTITY_COLUMNS, sku_identity
-from shelfcast.operators.panel import all_sku_days, demand_panel, sku_days
+from shelfcast.operators.panel import demand_panel, sku_days
 from shelfcast.operators.sales import SalesHistory
-from shelfcast.operators.smoothing import with_decayed_sums
+from shelfcast.operators.smoothing import ORDER_COLUMNS, smoothed_order, with_decayed_sums
+
+FeatureGroup = Callable[..., dict[str, Column]]
 
 LAGS = (1, 7, 14, 28)
 ROLLING_DAYS = (3, 7, 28)
@@ -68,48 +71,53 @@ FEATURES = tuple(_FEATURE_TYPES)
 FEATURE_TABLE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in _TABLE_TYPES.items())
 
 
-def _earlier_days() -> WindowSpec:
-    return sku_days().rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(days: WindowSpec) -> WindowSpec:
+    return days.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def lags(offsets: Sequence[int] = LAGS) -> dict[str, Column]:
+def lags(offsets: Sequence[int] = LAGS, days: WindowSpec | None = None) -> dict[str, Column]:
     """``lag_k``: the sales k days earlier, null before the panel starts."""
-    days = sku_days()
+    days = days or sku_days()
     return {f"lag_{offset}": F.lag("sales", offset).over(days) for offset in offsets}
 
 
-def rolling_means(sizes: Sequence[int] = ROLLING_DAYS) -> dict[str, Column]:
+def rolling_means(
+    sizes: Sequence[int] = ROLLING_DAYS, days: WindowSpec | None = None
+) -> dict[str, Column]:
     """``rolling_mean_n``: mean sales of the previous n days, as far as they exist."""
-    days, mean = sku_days(), F.avg("sales")
+    days, mean = days or sku_days(), F.avg("sales")
     return {f"rolling_mean_{size}": mean.over(days.rowsBetween(-size, -1)) for size in sizes}
 
 
-def zero_streaks() -> dict[str, Column]:
+def zero_streaks(days: WindowSpec | None = None) -> dict[str, Column]:
     """``zero_streak``: the days without sales that end yesterday.
 
     ``days_since_sale`` has the same value, so it too is 0 on the day after a sale.
     """
-    earlier = _earlier_days()
+    earlier = _earlier(days or sku_days())
     last_sale = F.max(F.when(F.col("sales") > 0, F.col("sale_date"))).over(earlier)
     days_so_far = F.count("*").over(earlier).cast("int")
     streak = F.coalesce(F.datediff("sale_date", last_sale) - 1, days_so_far)
     return {"zero_streak": streak, "days_since_sale": streak}
 
 
-def price_features() -> dict[str, Column]:
+def price_features(days: WindowSpec | None = None) -> dict[str, Column]:
     """``log_price``, ``price_vs_avg`` and ``price_std_7``, which includes today's price."""
-    this_week = sku_days().rowsBetween(1 - PRICE_STD_DAYS, Window.currentRow)
-    return price_levels(F.avg("unit_price").over(all_sku_days())) | {
+    days = days or sku_days()
+    all_days = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    this_week = days.rowsBetween(1 - PRICE_STD_DAYS, Window.currentRow)
+    return price_levels(F.avg("unit_price").over(all_days)) | {
         "price_std_7": F.coalesce(F.stddev_samp("unit_price").over(this_week), F.lit(0.0))
     }
 
 
-def calendar_features() -> dict[str, Column]:
+def calendar_features(days: WindowSpec | None = None) -> dict[str, Column]:
     """The calendar fields and ``same_dow_mean``: mean sales on this weekday over four weeks.
 
     In the panel's first week, which has no such day, it is the mean of the days so far.
     """
-    days, earlier = sku_days(), _earlier_days()
+    days = days or sku_days()
+    earlier = _earlier(days)
     same_weekday = [F.lag("sales", offset, 0.0).over(days) for offset in SAME_WEEKDAY_LAGS]
     weeks = F.least(F.floor(F.count("*").over(earlier) / 7), F.lit(len(same_weekday)))
     mean = F.when(weeks > 0, reduce(operator.add, same_weekday) / weeks)
@@ -121,13 +129,21 @@ def ema_decay(span: int = EMA_SPAN) -> float:
     return 1 - 2 / (span + 1)
 
 
-def with_exponential_mean(panel: DataFrame, span: int = EMA_SPAN) -> DataFrame:
-    """Add ``ema_<span>``: the exponentially weighted mean of all earlier days' sales."""
+def with_exponential_mean(
+    panel: DataFrame, span: int = EMA_SPAN, alongside: Sequence[FeatureGroup] = ()
+) -> DataFrame:
+    """Add ``ema_<span>``: the exponentially weighted mean of all earlier days' sales.
+
+    The groups of features ``alongside`` are added too, under the same single sort of the panel.
+    """
     terms = {"_weighted_sales": F.col("sales"), "_weights": F.lit(1.0)}
     sums = with_decayed_sums(
         panel, F.unix_date("sale_date"), ema_decay(span), terms, include_current=False
     )
-    return sums.withColumn(f"ema_{span}", F.try_divide(*terms)).drop(*terms)
+    columns = {f"ema_{span}": F.try_divide(*terms)}
+    for group in alongside:
+        columns |= group(days=smoothed_order())
+    return sums.withColumns(columns).drop(*terms, *ORDER_COLUMNS)
 
 
 def with_identity(rows: DataFrame, identity: DataFrame) -> DataFrame:
@@ -142,10 +158,9 @@ def after_warm_up(history: SalesHistory) -> Column:
 
 def series_features(history: SalesHistory) -> DataFrame:
     """The panel after its warm-up, with every feature that a SKU's own series determines."""
-    windows = lags() | rolling_means() | zero_streaks() | price_features() | calendar_features()
+    groups = (lags, rolling_means, zero_streaks, price_features, calendar_features)
     return (
-        with_exponential_mean(demand_panel(history))
-        .withColumns(windows)
+        with_exponential_mean(demand_panel(history), alongside=groups)
         .withColumn("recent_momentum", momentum())
         .filter(after_warm_up(history))
     )

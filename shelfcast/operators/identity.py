@@ -40,7 +40,8 @@ def _volume_measures(counts: Column) -> list[Column]:
     ]
 
 
-def _with_volume_tier(skus: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def with_volume_tier(skus: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Set ``sku_vol_tier`` by where ``sku_avg_volume`` lies among the SKUs of the same ``keys``."""
     volume = F.col("sku_avg_volume")
     tier = edges_passed(settled(volume), [settled(F.col(edge)) for edge in _TIER_EDGES])
     with_edges = with_quantiles(skus, keys, volume, _TIER_EDGES)
@@ -55,7 +56,7 @@ def _describe(history: SalesHistory, cutoff: Column | None) -> DataFrame:
         .filter(F.col("active_days") >= history.min_sale_days)
         .withColumn("sku_zero_propensity", 1 - F.col("active_days") / history.total_days)
     )
-    return _with_volume_tier(skus)
+    return with_volume_tier(skus)
 
 
 def sku_identity(history: SalesHistory, cutoff: Column | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def rolling_identity(history: SalesHistory, window_days: int = 90) -> DataFrame:
         .groupBy("sku", "as_of")
         .agg(*_volume_measures(F.col("sales") > 0))
     )
-    return _with_volume_tier(windows, ["as_of"]).select(
+    return with_volume_tier(windows, ["as_of"]).select(
         "sku",
         "as_of",
         "sale_days",

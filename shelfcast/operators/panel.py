@@ -30,7 +30,8 @@ def eligible_sale_days(history: SalesHistory) -> DataFrame:
     """The daily sales of the SKUs that sold on enough days to be forecast, partitioned by SKU."""
     # Adaptive execution would size the tasks by these rows, not by the panel that they grow into.
     tasks = task_count(history.daily.sparkSession, history.approx_skus * history.total_days)
-    by_sku = history.daily.repartition(tasks, "sku")
+    # A lone partition would not count as partitioned by SKU, and a join would shuffle it again.
+    by_sku = history.daily.repartition(max(tasks, 2), "sku")
     counted = by_sku.withColumn("_sale_days", F.count("*").over(all_sku_days()))
     return counted.filter(F.col("_sale_days") >= history.min_sale_days).drop("_sale_days")
 

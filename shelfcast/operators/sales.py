@@ -1,23 +1,40 @@
-"""From clean invoice lines to daily sales per SKU, with bulk orders capped."""
+"""From clean invoice lines to daily sales per SKU, with bulk orders capped.
+
+The lines are read once and folded into *tallies*: one row per SKU, day and quantity, with the
+number of lines and the sum of their prices. Caps and daily sums both follow from those.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import warnings
+from dataclasses import dataclass
+from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.scaling.joins import join_lookup
 from shelfcast.scaling.quantiles import exact_quantiles
-from shelfcast.scaling.scratch import materialize_as_table, materialize_measuring
+from shelfcast.scaling.scratch import materialize, materialize_measuring
 
 SALE_COLUMNS = ("sku", "sale_date", "quantity", "unit_price")
+TALLY_SCHEMA = "sku string, sale_date date, quantity double, n_lines bigint, price_sum double"
+DAY_KEYS = ["sku", "sale_date"]
+DAILY_SCHEMA = "sku string, sale_date date, sales double, unit_price double, n_lines bigint"
 CAP_QUANTILE = 0.99
 MIN_SALE_DAYS = 30
 
 # The quantile sketch's rank error is one over this.
 SKETCH_ACCURACY = 10_000
 
+_EPOCH = date(1970, 1, 1)
+_MAX_IDLE_DAYS = 365
+
+
+class StrayDateWarning(UserWarning):
+    """Most of the calendar has no sales at all, as when one line is dated decades off."""
+
 
 @dataclass(frozen=True, eq=False)
 class SalesHistory:
@@ -35,27 +52,48 @@ class SalesHistory:
     min_sale_days: int = MIN_SALE_DAYS
 
     @classmethod
-    def from_daily(cls, daily: DataFrame, min_sale_days: int = MIN_SALE_DAYS) -> SalesHistory:
-        """Store rows shaped like those of ``daily_sales``, measuring them on the way."""
+    def from_daily(
+        cls,
+        daily: DataFrame,
+        min_sale_days: int = MIN_SALE_DAYS,
+        since: date | None = None,
+        through: date | None = None,
+    ) -> SalesHistory:
+        """Store rows shaped like those of ``daily_sales``, measuring them on the way.
+
+        The calendar runs from the first sale to the last, unless ``since`` and ``through`` say
+        otherwise. Every SKU gets a row for each of its days, so a ``StrayDateWarning`` tells when
+        the sales alone stretch it over mostly idle days. No day is dropped for that.
+        """
         day = F.unix_date("sale_date")
+        first = F.min(day) if since is None else F.lit((since - _EPOCH).days)
+        last = F.max(day) if through is None else F.lit((through - _EPOCH).days)
         stored, found = materialize_measuring(
             daily.select("sku", "sale_date", "sales", "unit_price"),
-            first=F.min(day),
-            last=F.max(day),
-            days=F.coalesce(F.max(day) - F.min(day) + 1, F.lit(0)),
+            first=first,
+            last=last,
+            days=F.coalesce(last - first + 1, F.lit(0)),
+            sale_days=F.approx_count_distinct(day, rsd=0.2),
             skus=F.approx_count_distinct("sku", rsd=0.2),
         )
+        idle_days = found["days"] - found["sale_days"]
+        if since is None and idle_days > max(3 * found["sale_days"], _MAX_IDLE_DAYS):
+            start, end = (np.datetime64(found[at], "D") for at in ("first", "last"))
+            warnings.warn(
+                f"The sales span {found['days']} days, from {start} to {end}, but only about "
+                f"{found['sale_days']} of them have any. Check for a misdated line.",
+                StrayDateWarning,
+                stacklevel=2,
+            )
         first_day, last_day = (F.date_from_unix_date(F.lit(found[at])) for at in ("first", "last"))
         return cls(stored, first_day, last_day, found["days"], found["skus"], min_sale_days)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, min_sale_days: int = MIN_SALE_DAYS) -> SalesHistory:
-        """Cap and sum clean lines. They are read twice, so pass a stored table."""
-        return cls.from_daily(daily_sales(lines), min_sale_days)
-
-    def of_skus(self, skus: DataFrame) -> SalesHistory:
-        """The history of some SKUs, on the calendar of all."""
-        return replace(self, daily=self.daily.join(skus, "sku", "left_semi"))
+    def from_lines(
+        cls, lines: DataFrame, min_sale_days: int = MIN_SALE_DAYS, quantile: float = CAP_QUANTILE
+    ) -> SalesHistory:
+        """Cap and sum clean lines."""
+        return cls.from_daily(daily_sales(lines, quantile), min_sale_days)
 
 
 def capped_quantity() -> Column:
@@ -63,9 +101,11 @@ def capped_quantity() -> Column:
     return F.least("quantity", "cap")
 
 
-def quantity_caps(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Each SKU's ``cap``: the exact quantile of its lines' quantities."""
-    return exact_quantiles(lines, ["sku"], F.col("quantity"), {"cap": quantile})
+def quantity_caps(
+    lines: DataFrame, quantile: float = CAP_QUANTILE, n_lines: Column | None = None
+) -> DataFrame:
+    """Each SKU's ``cap``: the exact quantile of its quantities. A row stands for ``n_lines``."""
+    return exact_quantiles(lines, ["sku"], F.col("quantity"), {"cap": quantile}, n_lines)
 
 
 def estimate_quantity_caps(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
@@ -83,26 +123,31 @@ def cap_outliers(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
     return capped.withColumn("capped_quantity", capped_quantity())
 
 
-def store_sales(lines: DataFrame) -> DataFrame:
-    """Store the few columns of clean lines that daily sales need, so text is parsed only once."""
-    return materialize_as_table(lines.select(*SALE_COLUMNS))
+def tally_lines(lines: DataFrame) -> DataFrame:
+    """Fold clean lines into tallies. Tasks do that before they shuffle, so no SKU swamps one."""
+    return lines.groupBy("sku", "sale_date", "quantity").agg(
+        F.count("*").alias("n_lines"), F.sum("unit_price").alias("price_sum")
+    )
 
 
-def sum_by_day(capped_lines: DataFrame) -> DataFrame:
-    """Capped units, plain mean price and line count per SKU and day, of a batch or a stream."""
-    return capped_lines.groupBy("sku", "sale_date").agg(
-        F.sum(capped_quantity()).alias("sales"),
-        F.avg("unit_price").alias("unit_price"),
-        F.count("*").alias("n_lines"),
+def sum_by_day(tallies: DataFrame, caps: DataFrame) -> DataFrame:
+    """Capped units, plain mean price and line count per SKU and day."""
+    capped = join_lookup(tallies, caps, ["sku"])
+    return capped.groupBy("sku", "sale_date").agg(
+        F.sum(capped_quantity() * F.col("n_lines")).alias("sales"),
+        (F.sum("price_sum") / F.sum("n_lines")).alias("unit_price"),
+        F.sum("n_lines").alias("n_lines"),
     )
 
 
-def daily_sales(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
-    """Cap and sum clean lines. They are read twice, so pass a stored table.
+def cap_and_sum(tallies: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
+    """The daily sales of stored tallies, each SKU capped by its own quantities."""
+    return sum_by_day(tallies, quantity_caps(tallies, quantile, F.col("n_lines")))
 
-    Both passes aggregate before they shuffle, so a best seller's lines never meet in one task.
-    """
-    return sum_by_day(cap_outliers(lines, quantile))
+
+def daily_sales(lines: DataFrame, quantile: float = CAP_QUANTILE) -> DataFrame:
+    """Cap and sum clean lines, in one pass over them."""
+    return cap_and_sum(materialize(tally_lines(lines)), quantile)
 
 
 def sku_eligibility(history: SalesHistory) -> DataFrame:

@@ -5,13 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # How far a weight decays over one block: far below what a double can add to 1, and far from
 # overflowing when it is inverted.
 _BLOCK_DECAY = 1e-100
 
+ORDER_COLUMNS = ("_block", "_offset")
+
+
+def smoothed_order() -> WindowSpec:
+    """A SKU's rows by step, in the terms by which ``with_decayed_sums`` has sorted them already."""
+    return Window.partitionBy("sku").orderBy(*ORDER_COLUMNS)
+
 
 def with_decayed_sums(
     rows: DataFrame,
@@ -24,7 +31,8 @@ def with_decayed_sums(
 
     ``step`` must number each SKU's rows consecutively. The result is a running sum of
     ``term / decay^step``, scaled back. Because that power would overflow on a long series, it
-    restarts in blocks, and each block takes over the total of the block before.
+    restarts in blocks, and each block takes over the total of the block before. The
+    ``ORDER_COLUMNS`` stay, so that later windows over ``smoothed_order`` need no sort of their own.
     """
     if not 0 < decay < 1:
         raise ValueError(f"decay must lie strictly between 0 and 1, not {decay}")
@@ -37,7 +45,7 @@ def with_decayed_sums(
     # Both windows need the order (sku, block, offset), so the rows are sorted only once.
     before = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy("sku", "_block").orderBy("_offset").rowsBetween(*before)
-    in_series = Window.partitionBy("sku").orderBy("_block", "_offset").rowsBetween(*before)
+    in_series = smoothed_order().rowsBetween(*before)
     zero, weight = F.lit(0.0), F.col("_weight")
 
     def block_sum(term: Column) -> Column:
@@ -53,5 +61,5 @@ def with_decayed_sums(
         rows.withColumns(blocks)
         .withColumns({name: block_sum(term) for name, term in terms.items()})
         .withColumns({name: rescaled(name, term) for name, term in terms.items()})
-        .drop(*blocks)
+        .drop("_weight")
     )

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,17 @@ _FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<kind>changes|snapshot)-[0-9a-f]
 _MAX_PENDING_UPSERTS = 50
 
 
+class Buckets(NamedTuple):
+    """A division of rows into ``count`` folders by the hash of a column."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        """A row's bucket."""
+        return F.pmod(F.xxhash64(self.column), F.lit(self.count))
+
+
 class _Write(NamedTuple):
     version: int
     is_snapshot: bool
@@ -35,12 +46,21 @@ class VersionedTable:
     Every write goes to a new folder and counts only once Spark has committed it. A stopped write
     therefore leaves the table as it was, and an upsert costs only as much as the rows it changes.
     Nothing is deleted: folders older than the last snapshot are left to a retention policy.
+
+    Without ``keys``, rows are only ever added, and reading is a plain union. With ``buckets``, a
+    reader that knows which rows it needs can open just their folders; see ``within``.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    keys: Sequence[str]
+    keys: Sequence[str] = ()
+    buckets: Buckets | None = None
+    open_buckets: Collection[int] | None = None
+
+    def within(self, bucket_numbers: Collection[int]) -> VersionedTable:
+        """A view, for reading only, of some buckets."""
+        return replace(self, open_buckets=bucket_numbers)
 
     @property
     def version(self) -> int | None:
@@ -52,20 +72,19 @@ class VersionedTable:
         self._write(rows, "snapshot", version)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, which have one row per key. Repeating it is harmless."""
+        """Insert or replace ``rows``, one per key. With keys, repeating it is harmless."""
         self._write(rows, "changes", version)
-        _, upserts = self._visible(None)
-        if len(upserts) >= _MAX_PENDING_UPSERTS:
+        if self.keys and len(self._visible(None)[1]) >= _MAX_PENDING_UPSERTS:
             self.replace(self.read(), self.version)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it was at ``version``."""
         snapshots, upserts = self._visible(version)
-        base = self._scan(snapshots).drop("_version")
-        if not upserts:
-            return base
+        if not (upserts and self.keys):
+            return self._scan(snapshots + upserts).drop("_version")
         if not snapshots:
             return self._latest(upserts)
+        base = self._scan(snapshots).drop("_version")
         untouched = base.join(self._scan(upserts), list(self.keys), "left_anti")
         return self._latest(upserts).unionByName(untouched)
 
@@ -81,7 +100,10 @@ class VersionedTable:
         fields = StructType.fromDDL(self.schema)
         columns = [F.col(field.name).cast(field.dataType) for field in fields]
         folder = child(self.path, f"{version:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.select(*columns, F.lit(version).cast("long").alias("_version")).write.parquet(folder)
+        rows = rows.select(*columns, F.lit(version).cast("long").alias("_version"))
+        if self.buckets:
+            rows = rows.withColumn("bucket", self.buckets.number()).hint("rebalance", "bucket")
+        rows.write.parquet(folder, partitionBy="bucket" if self.buckets else None)
 
     def _newest_first(self) -> Iterator[_Write]:
         for name in reversed(names_in(self.spark, self.path)):
@@ -102,13 +124,27 @@ class VersionedTable:
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         schema = f"{self.schema}, _version bigint"
-        if not writes:
+        paths = [write.path for write in writes]
+        if self.open_buckets is not None:
+            wanted = {f"bucket={number}" for number in self.open_buckets}
+            present = ((path, names_in(self.spark, path)) for path in paths)
+            paths = [child(path, name) for path, names in present for name in wanted & set(names)]
+        if not paths:
             return small_table(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[write.path for write in writes])
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _latest(self, upserts: Sequence[_Write]) -> DataFrame:
         rows = self._scan(upserts)
-        if len(upserts) > 1:
+        if self.keys and len(upserts) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
         return rows.drop("_version", "_age")
+
+
+def pinned_settings(spark: SparkSession, path: str, proposed: Mapping[str, str]) -> dict[str, str]:
+    """The settings stored at ``path``. The first call stores the ``proposed`` ones for good."""
+    table = VersionedTable(spark, path, "settings map<string, string>")
+    if table.version is not None:
+        return table.read().first().settings
+    table.replace(small_table(spark, [{"settings": dict(proposed)}], table.schema))
+    return dict(proposed)

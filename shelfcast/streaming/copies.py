@@ -1,23 +1,35 @@
 """Removing copies from a stream.
 
 A row may be over a year late and its copy later still, so there is no watermark and no row is
-dropped for being late. State therefore grows with the stream, and belongs in the RocksDB state
-store that ``get_session`` selects.
+dropped for being late. The one set of keys therefore grows with the stream, and belongs in the
+RocksDB state store that ``get_session`` selects.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on only the first row of each key.
+    """Pass on only the first row of each key."""
+    return thin_copies(rows, keys).dropDuplicates(list(keys))
 
-    Unlike a batch, a stream does not merge copies before it shuffles them, so a row that is resent
-    in a loop would swamp one task. A salted first pass leaves one copy per input partition.
+
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the copies within each Arrow batch, without state and without a shuffle.
+
+    Unlike a batch job, a stream does not merge copies before it shuffles them, so a row that is
+    resent in a loop would otherwise swamp one task.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+    def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys).append_column("_row", np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_rows, rows.schema)

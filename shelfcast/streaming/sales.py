@@ -10,34 +10,65 @@ from pyspark.sql import functions as F
 from shelfcast.files import child
 from shelfcast.operators.cleaning import clean_lines, label_lines
 from shelfcast.operators.loads import label_export_lines, loaded_lines, with_outcome
-from shelfcast.operators.sales import MIN_SALE_DAYS, SALE_COLUMNS, quantity_caps, sum_by_day
-from shelfcast.scaling.joins import join_lookup
-from shelfcast.sources.exports import parse_payloads
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.operators.sales import (
+    DAILY_SCHEMA,
+    DAY_KEYS,
+    MIN_SALE_DAYS,
+    SALE_COLUMNS,
+    quantity_caps,
+    sum_by_day,
+    tally_lines,
+)
+from shelfcast.scaling.scratch import materialize, materialize_measuring
+from shelfcast.sources.exports import parse_files, parse_payloads
+from shelfcast.sources.versioned import Buckets, VersionedTable
 from shelfcast.streaming.copies import without_copies
-from shelfcast.streaming.tables import LiveTable, appended, on_each_update, upserted
+from shelfcast.streaming.tables import LiveTable, on_each_batch, table_like, upserted
 
+_DAY_BUCKETS = Buckets("sale_date", 8)
 _RECENCY_SCHEMA = "sku string, sale_days array<date>, last_sale date, last_price double"
 
 
-def live_clean_lines(files: DataFrame, folder: str) -> LiveTable:
-    """Clean exports as their ``file_name`` and ``payload`` arrive; the rest goes to quarantine."""
-    outcomes = with_outcome(label_export_lines(parse_payloads(files)))
-    return appended(outcomes, folder, ["outcome"]).viewed_as(loaded_lines)
+def live_clean_lines(files: DataFrame, folder: str, day_first: bool = True) -> LiveTable:
+    """Clean exports as they arrive, with the readers of the batch load; the rest is quarantined.
+
+    ``files`` come from ``watch_exports``, or are a stream of ``file_name`` and ``payload``.
+    """
+    parse = parse_payloads if "payload" in files.columns else parse_files
+
+    def outcomes(arrived: DataFrame) -> DataFrame:
+        return with_outcome(label_export_lines(parse(arrived), day_first))
+
+    table = table_like(outcomes(files.sparkSession.createDataFrame([], files.schema)), folder)
+
+    def load(arrived: DataFrame, batch_no: int) -> None:
+        if table.version != batch_no:
+            table.upsert(outcomes(arrived), batch_no)
+
+    return LiveTable(on_each_batch(files, folder, load), table.read).viewed_as(loaded_lines)
 
 
 def live_daily_sales(feed: DataFrame, folder: str, history_lines: DataFrame) -> LiveTable:
     """Sum the feed per SKU and day, capped by what the clean ``history_lines`` say is normal.
 
-    The feed never moves a cap, and a SKU without history is not capped.
+    The feed never moves a cap, and a SKU without history is not capped. A batch is tallied before
+    it meets the caps, so a SKU that is hot in it is spread whether or not it ever was before. Its
+    sums are added to the table as of the batch before, which makes a replay harmless.
     """
-    capped = join_lookup(
-        without_copies(clean_lines(feed).select("line_id", *SALE_COLUMNS), ["line_id"]),
-        quantity_caps(history_lines),
-        ["sku"],
-        key_counts=history_lines.groupBy("sku").count(),
+    caps = materialize(quantity_caps(history_lines))
+    days = VersionedTable(
+        feed.sparkSession, child(folder, "table"), DAILY_SCHEMA, DAY_KEYS, _DAY_BUCKETS
     )
-    return upserted(sum_by_day(capped), folder, ["sku", "sale_date"])
+
+    def add(lines: DataFrame, batch_no: int) -> None:
+        tallies, measured = materialize_measuring(
+            tally_lines(lines), buckets=F.collect_set(_DAY_BUCKETS.number())
+        )
+        earlier = days.within(list(measured["buckets"])).read(batch_no - 1)
+        days.upsert(_added_up(materialize(sum_by_day(tallies, caps)), earlier), batch_no)
+
+    new_lines = without_copies(clean_lines(feed).select("line_id", *SALE_COLUMNS), ["line_id"])
+    return LiveTable(on_each_batch(new_lines, folder, add), days.read)
 
 
 def live_feed_quality(feed: DataFrame, folder: str) -> LiveTable:
@@ -80,17 +111,27 @@ def live_sku_recency(
         .withColumn("sale_days", F.array("last_sale"))
     )
 
-    def restate(changed_days: DataFrame) -> None:
+    def restate(changed_days: DataFrame, _: int) -> None:
         changed_days.persist()
         try:
             skus.upsert(_merge_days(skus.read(), changed_days))
         finally:
             changed_days.unpersist()
 
-    live = LiveTable(on_each_update(days, folder, restate), skus.read)
+    live = LiveTable(on_each_batch(days, folder, restate), skus.read)
     return live.viewed_as(partial(_recency, min_sale_days=min_sale_days))
 
 
+def _added_up(new_days: DataFrame, stored_days: DataFrame) -> DataFrame:
+    """The new totals of the days that have new lines."""
+    parts = new_days.unionByName(stored_days.join(new_days, DAY_KEYS, "left_semi"))
+    return parts.groupBy(*DAY_KEYS).agg(
+        F.sum("sales").alias("sales"),
+        (F.sum(F.col("unit_price") * F.col("n_lines")) / F.sum("n_lines")).alias("unit_price"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+
+
 def _merge_days(skus: DataFrame, changed_days: DataFrame) -> DataFrame:
     """Fold changed days into their SKUs' rows. Folding the same days in twice changes nothing."""
     stored = skus.join(changed_days.select("sku").distinct(), "sku", "left_semi")

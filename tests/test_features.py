@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -10,12 +11,24 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs.features import SPLIT_FEATURES, store_split_features
 from shelfcast.operators import features
+from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.identity import sku_identity
 from shelfcast.operators.outlook import advance, next_day_outlook, with_outlook_features
 from shelfcast.operators.panel import demand_panel
+from shelfcast.operators.sales import SalesHistory, StrayDateWarning, daily_sales
 from shelfcast.operators.stockouts import stockout_episodes, stockout_flags
 from shelfcast.operators.yardsticks import croston_forecast
-from tests.building import day, history_of, plan_of, series, tuples
+from tests.building import (
+    LINE_SCHEMA,
+    day,
+    frame,
+    history_of,
+    line,
+    plan_of,
+    recorded_plans,
+    series,
+    tuples,
+)
 from tests.comparing import assert_same_rows
 
 FROM_EARLIER_SALES = [
@@ -97,6 +110,34 @@ def test_the_dense_panel_is_never_shuffled(spark):
     assert plan.index("Generate") < plan.index("Exchange")
 
 
+def test_the_dense_panel_is_sorted_once(spark):
+    plan = plan_of(features.build_features(history_of(spark, {"A": [1] * 40})))
+    assert plan[: plan.index("Generate")].count("Sort [") == 1
+
+
+def test_a_stray_date_raises_a_warning_that_names_the_range_and_is_kept(spark):
+    lines = frame(spark, [line(), line(invoice_date="1/1/99")], LINE_SCHEMA)
+    with pytest.warns(StrayDateWarning, match="from 2020-01-06 to 2099-01-01"):
+        history = SalesHistory.from_lines(clean_lines(lines))
+    assert tuples(history.daily, "sale_date") == [(day(0),), (date(2099, 1, 1),)]
+
+
+def test_daily_sales_read_the_lines_once_and_store_none_of_them(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    raw = frame(spark, [line(unit_price=1.0)] * 99 + [line(quantity=101.0)], LINE_SCHEMA).coalesce(1)
+    with recorded_plans() as stored:
+        daily = daily_sales(clean_lines(raw.mapInArrow(counted, LINE_SCHEMA)))
+    assert tuples(daily) == [("A", day(0), pytest.approx(101), 1.01, 100)]
+    assert n_read.value == 100
+    assert "HashAggregate" in stored[0].splitlines()[2]
+
+
 def test_equal_volumes_share_the_lowest_tier(spark):
     identity = sku_identity(history_of(spark, {"A": [0.1, 0.2], "B": [0.15], "C": [0, 0, 0, 0.15]}))
     described = tuples(identity, "sku_vol_tier", "sku_zero_propensity")

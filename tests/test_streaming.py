@@ -10,11 +10,23 @@ import pytest
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.operators.cleaning import clean_lines
 from shelfcast.operators.splits import TEST, only
+from shelfcast.scaling import joins
 from shelfcast.sources.exports import watch_exports
 from shelfcast.streaming import sales
 from shelfcast.streaming.backfill import backfill
-from shelfcast.streaming.forecasts import live_forecasts
-from tests.building import FEED_SCHEMA, HEADER, LINE_SCHEMA, day, frame, line, tuples
+from shelfcast.streaming.copies import thin_copies, without_copies
+from shelfcast.streaming.forecasts import live_forecast_monitor, live_forecasts
+from shelfcast.streaming.tables import appended
+from tests.building import (
+    FEED_SCHEMA,
+    FORECAST_SCHEMA,
+    HEADER,
+    LINE_SCHEMA,
+    day,
+    frame,
+    line,
+    tuples,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -79,6 +91,54 @@ def test_daily_sales_count_a_very_late_copy_and_a_replayed_batch_once(spark, sit
     assert tuples(feed.run()) == [("A", day(0), 11, 3, 2), ("new", day(0), 500, 2, 1)]
 
 
+def test_feed_quality_counts_a_copy_after_a_restart_once(site):
+    feed, sent = site(FEED_SCHEMA, sales.live_feed_quality), datetime(2020, 1, 9, 8)
+    feed.deliver((1, sent, *line()))
+    feed.run()
+    feed.deliver((1, sent, *line()), (2, sent, *line(quantity=0.0)))
+    assert tuples(feed.run()) == [(sent, 2, 1, 0.5, 1, 3)]
+
+
+def test_the_monitor_counts_a_copy_after_a_restart_once(site):
+    log = site(FORECAST_SCHEMA, live_forecast_monitor)
+    log.deliver(first := ("run", "A", day(0), 4.0, 1.0, 1.0, 1.0))
+    log.run()
+    log.deliver(first, ("run", "B", day(0), 0.0, 1.0, 1.0, 1.0))
+    assert tuples(log.run(), "n_rows", "mae", "actual_zero_rate") == [(2, 2.0, 0.5)]
+
+
+def test_a_row_resent_in_a_loop_is_thinned_before_the_one_set_of_keys(site):
+    def job(rows, folder):
+        return appended(without_copies(rows, ["key"]), folder)
+
+    looping = site("key int", job)
+    looping.deliver(*[(1,)] * 50_000, (2,))
+    live = looping.live()
+    query = live.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+
+    assert tuples(live.read()) == [(1,), (2,)]
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [2]
+    assert thin_copies(looping.spark.read.parquet(str(looping.folder / "in")), ["key"]).count() < 100
+
+
+def test_a_sku_that_is_hot_only_in_the_feed_is_spread(spark, site, beyond_limits, monkeypatch):
+    found_hot, salted_join = [], joins._salted_join
+
+    def recording_join(rows, lookup, keys, hot_keys):
+        if "sale_date" in rows.columns:
+            found_hot.extend(tuples(hot_keys, "sku"))
+        return salted_join(rows, lookup, keys, hot_keys)
+
+    monkeypatch.setattr(joins, "_salted_join", recording_join)
+    history = clean_lines(frame(spark, [line()], LINE_SCHEMA))
+    feed = site(FEED_SCHEMA, partial(sales.live_daily_sales, history_lines=history))
+    hot_lines = [line(sku="hot", quantity=float(units)) for units in range(1, 101)]
+    feed.deliver(*[(n, datetime(2020, 1, 6), *row) for n, row in enumerate([line(), *hot_lines])])
+    assert tuples(feed.run(), "sku", "sales") == [("A", 1), ("hot", 5_050)]
+    assert found_hot == [("hot",)]
+
+
 def test_recency_goes_by_invoice_date_and_streaks_grow_with_other_skus_sales(site):
     lines = site(LINE_SCHEMA, sales.live_sku_recency)
     lines.deliver(line(invoice_date=str(day(5))), line(sku="idle"))
