@@ -6,17 +6,20 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.forecast import RunOptions, run_forecast
+from shelfcast.functions.signals import StockoutRule
+from shelfcast.jobs.features import sales_history
+from shelfcast.jobs.forecast import run_forecast
 from shelfcast.jobs.horizons import publish_next_day
-from shelfcast.jobs.ingest import Load, ingest_exports
+from shelfcast.jobs.ingest import ingest_exports
 from shelfcast.models.forecaster import Forecaster
 from shelfcast.models.settings import PRESETS
 from shelfcast.models.stages import EmptyStageError
-from shelfcast.operators.sales import MIN_SALE_DAYS, SalesHistory
+from shelfcast.options import RunOptions
 from shelfcast.plans.catalog import QUERIES
 from shelfcast.session import get_session
 from shelfcast.sources.exports import read_exports
@@ -43,32 +46,35 @@ def _show(table: DataFrame) -> None:
     table.orderBy(*table.columns).withColumns(rounded).show(truncate=False)
 
 
+def _chosen(defaults: RunOptions, options: argparse.Namespace) -> RunOptions:
+    """``defaults``, but for the flags that were given."""
+    given = {each.name: getattr(options, each.name, None) for each in fields(defaults)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
+
+
 def _run(options: argparse.Namespace) -> None:
     """Load exports, train a forecaster and report on its last 30 days."""
-    chosen = RunOptions(
-        run_name=options.name,
-        day_first=not options.month_first,
-        min_sale_days=options.min_sale_days,
-        identity_from_training=options.identity_from_training,
-        settings=PRESETS[options.preset],
-    )
+    rule = StockoutRule(max_streak=options.oos_max_streak)
+    chosen = _chosen(RunOptions(stockout_rule=rule, settings=PRESETS[options.preset]), options)
     run = run_forecast(get_session(), options.exports, options.output, chosen)
     for name, table in run.evaluation.items():
         print(name)
         _show(table.drop("run_id"))
 
 
-def _ingest(options: argparse.Namespace) -> Load:
+def _ingest(options: argparse.Namespace) -> None:
     """Load exports into a clean table and a quarantine."""
     exports = read_exports(get_session(), options.exports)
-    return ingest_exports(exports, options.output, day_first=not options.month_first)
+    ingest_exports(exports, options.output, _chosen(RunOptions(), options).day_first)
 
 
 def _tomorrow(options: argparse.Namespace) -> None:
-    """Load exports and publish the next day's forecasts with a saved forecaster."""
+    """Publish the next day's forecasts with a saved forecaster, by default under its options."""
     forecaster = Forecaster.load(get_session(), options.bundle)
-    history = SalesHistory.from_lines(_ingest(options).lines, options.min_sale_days)
-    _show(publish_next_day(history, forecaster, options.output))
+    chosen = _chosen(forecaster.options, options)
+    exports = read_exports(get_session(), options.exports)
+    load = ingest_exports(exports, options.output, chosen.day_first)
+    _show(publish_next_day(sales_history(load.lines, chosen), forecaster, options.output))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -89,11 +95,17 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("exports", help="a CSV file, or a folder or .parquet table of them")
     loading.add_argument("output", help="the folder to write into")
-    loading.add_argument("--month-first", action="store_true", help="read 3/2/2021 as 2 March")
+    for flag, reading in (("--day-first", "3 February"), ("--month-first", "2 March")):
+        loading.add_argument(
+            flag,
+            dest="day_first",
+            action="store_const",
+            const=flag == "--day-first",
+            help=f"read 3/2/2021 as {reading}",
+        )
     forecasting = argparse.ArgumentParser(add_help=False, parents=[loading])
-    forecasting.add_argument(
-        "--min-sale-days", type=int, default=MIN_SALE_DAYS, help="sale days that a SKU needs"
-    )
+    forecasting.add_argument("--min-sale-days", type=int, help="sale days that a SKU needs")
+    forecasting.add_argument("--cap-quantile", type=float, help="where bulk orders are capped")
 
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -104,8 +116,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     run = add("run", _run, forecasting)
-    run.add_argument("--name", default=RunOptions.run_name, help="a label for the run record")
-    run.add_argument("--preset", choices=PRESETS, default="compact", help="the tree budgets")
+    run.add_argument("--name", dest="run_name", help="a label for the run record")
+    run.add_argument("--preset", choices=PRESETS, default="standard", help="the tree budgets")
+    run.add_argument("--low-threshold", type=float, help="the most units of a low-volume day")
+    run.add_argument(
+        "--oos-max-streak",
+        type=int,
+        default=StockoutRule.max_streak,
+        help="the longest gap in sales that may be a stockout",
+    )
     run.add_argument(
         "--identity-from-training",
         action="store_true",

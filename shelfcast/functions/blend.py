@@ -9,8 +9,8 @@ from shelfcast.functions.numeric import clip
 
 SCORE_COLUMNS = ("prob_nz", "prob_hi", "hi_a", "hi_b", "lo")
 
-# A day with up to this many units is a low-volume day.
-LOW_VOLUME_UNITS = 5
+# Unless a run chooses another ``low_threshold``, a day with up to this many units is low-volume.
+LOW_VOLUME_UNITS = 5.0
 
 
 def high_volume_units() -> Column:
@@ -18,15 +18,15 @@ def high_volume_units() -> Column:
     return F.greatest(F.expm1((F.col("hi_a") + F.col("hi_b")) / 2), F.lit(0.0))
 
 
-def low_volume_units() -> Column:
+def low_volume_units(low_threshold: float = LOW_VOLUME_UNITS) -> Column:
     """The low-volume estimate, held within the low-volume range."""
-    return clip(F.col("lo"), 0, LOW_VOLUME_UNITS)
+    return clip(F.col("lo"), 0, low_threshold)
 
 
-def demand() -> Column:
+def demand(low_threshold: float = LOW_VOLUME_UNITS) -> Column:
     """The units expected if there is a sale: both estimates, weighted by their chances."""
     prob_hi = F.col("prob_hi")
-    return prob_hi * high_volume_units() + (1 - prob_hi) * low_volume_units()
+    return prob_hi * high_volume_units() + (1 - prob_hi) * low_volume_units(low_threshold)
 
 
 def gated(units: Column, threshold: Column | float) -> Column:

@@ -7,39 +7,73 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numeric import settled
 from shelfcast.jobs.tracking import describe
 from shelfcast.operators.features import build_features, feature_checks
 from shelfcast.operators.identity import sku_identity
 from shelfcast.operators.sales import SalesHistory
-from shelfcast.operators.splits import Holdout
-from shelfcast.sources.tables import write_table
+from shelfcast.options import RunOptions
+from shelfcast.scaling.scratch import materialize
+from shelfcast.sources.tables import small_table, write_table
 
 log = logging.getLogger(__name__)
 
 SPLIT_FEATURES = "features_by_split"
+FEATURE_PROFILE, SPLIT_PROFILES = "feature_profile", "split_profiles"
+
+_PROFILE_SCHEMA = (
+    "n_rows bigint, n_skus bigint, zero_rate double, first_date date, last_date date, "
+    "missing_cells bigint"
+)
 
 
 def store_features(history: SalesHistory, output_dir: str) -> DataFrame:
-    """Write the table ``features``, and report its profile from the same pass."""
+    """Write the table ``features``, and beside it the ``feature_profile`` from the same pass."""
     profile = Observation()
     # An observation cannot count distinct values, but every SKU has one row on the last day.
     checks = feature_checks(n_skus=F.count_if(F.col("sale_date") == history.last_day))
     stored = write_table(build_features(history).observe(profile, *checks), output_dir, "features")
     log.info("Built features: %s", describe(profile.get))
+    profile_row = small_table(stored.sparkSession, [profile.get], _PROFILE_SCHEMA)
+    write_table(profile_row, output_dir, FEATURE_PROFILE)
     return stored
 
 
+def sales_history(lines: DataFrame, options: RunOptions) -> SalesHistory:
+    """Cap and sum clean lines as a run's options say."""
+    return SalesHistory.from_lines(lines, options.min_sale_days, options.cap_quantile)
+
+
+def run_features(history: SalesHistory, options: RunOptions) -> DataFrame:
+    """The feature table under a run's options."""
+    cutoff = options.holdout.val_cutoff(history.last_day)
+    identity = sku_identity(history, cutoff if options.identity_from_training else None)
+    return build_features(history, identity, options.stockout_rule)
+
+
 def store_split_features(
-    history: SalesHistory,
-    output_dir: str,
-    holdout: Holdout = Holdout(),
-    identity_from_training: bool = False,
+    history: SalesHistory, output_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
-    """Write the features with one folder per split, so that each split can be read alone.
-
-    ``identity_from_training`` keeps validation and test days out of the SKUs' volume statistics.
-    """
-    cutoff = holdout.val_cutoff(history.last_day) if identity_from_training else None
-    features = build_features(history, sku_identity(history, cutoff))
-    split = holdout.with_split(features, history.last_day)
+    """Write the features with one folder per split, so that each split can be read alone."""
+    split = options.holdout.with_split(run_features(history, options), history.last_day)
     return write_table(split, output_dir, SPLIT_FEATURES, ["split"])
+
+
+def store_profiles(
+    features: DataFrame, output_dir: str, options: RunOptions
+) -> dict[str, DataFrame]:
+    """Check split features in one pass, and write ``feature_profile`` and ``split_profiles``."""
+    profiles = materialize(
+        features.rollup("split").agg(
+            *feature_checks(F.count_distinct("sku")),
+            F.sum("sales").alias("total_sales"),
+            F.count_if(F.col("potential_oos") == 1).alias("flagged_days"),
+            F.count_if(settled(F.col("sales")) > options.low_threshold).alias("high_rows"),
+            F.avg("sku_avg_volume").alias("mean_sku_volume"),
+        )
+    )
+    tables = {
+        FEATURE_PROFILE: profiles.filter("split IS NULL").drop("split"),
+        SPLIT_PROFILES: profiles.filter("split IS NOT NULL"),
+    }
+    return {name: write_table(rows, output_dir, name) for name, rows in tables.items()}

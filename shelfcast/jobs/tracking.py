@@ -63,6 +63,14 @@ class RunLog:
         """All records."""
         return self._table.read()
 
+    def params_and_metrics(self, run_id: str) -> tuple[dict[str, str], dict[str, float | None]]:
+        """What one run's record holds; of a name that was logged twice, the last entry."""
+        records = self.read()
+        record = records.filter(records.run_id == run_id).first()
+        if record is None:
+            raise KeyError(f"No run {run_id} is recorded")
+        return dict(record.params or ()), dict(record.metrics or ())
+
     def start_from(self, records: DataFrame) -> None:
         """Take over records that were kept elsewhere, unless this log already has some."""
         if self._table.version is None:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from ast import literal_eval
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.files import child
 from shelfcast.jobs.tracking import RunLog, RunNote, new_run_id, tolerating_tracking_failure
@@ -14,22 +16,31 @@ from shelfcast.models.boosting import Fit, best_round
 from shelfcast.models.forecaster import Forecaster, with_scores
 from shelfcast.models.insight import REPORTED_MODEL, feature_importance
 from shelfcast.models.search import SearchSpace, search_settings
-from shelfcast.models.settings import COMPACT, Settings
 from shelfcast.models.stages import MODEL_ROLES, Stage
-from shelfcast.models.training import checked_counts, fit_models, train_forecaster, training_params
+from shelfcast.models.training import (
+    checked_counts,
+    fit_models,
+    train_forecaster,
+    training_params,
+    validation_losses,
+)
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.splits import TEST, VAL, only
 from shelfcast.operators.yardsticks import constant_baseline
-from shelfcast.sources.tables import write_csv
+from shelfcast.options import RunOptions
+from shelfcast.sources.tables import small_table, write_csv
 
 BUNDLE = "bundle"
 
 
 def train_and_save(
-    features: DataFrame, output_dir: str, settings: Settings = COMPACT, run_id: str | None = None
+    features: DataFrame,
+    output_dir: str,
+    options: RunOptions = RunOptions(),
+    run_id: str | None = None,
 ) -> Forecaster:
     """Train a forecaster, save it as ``bundle``, and record it under ``run_id`` or as a new run."""
-    forecaster = train_forecaster(features, settings)
+    forecaster = train_forecaster(features, options)
     _save_and_record(features.sparkSession, forecaster, output_dir, run_id or new_run_id())
     return forecaster
 
@@ -41,35 +52,34 @@ def forecast_test_days(features: DataFrame, forecaster: Forecaster) -> DataFrame
 
 
 def fit_and_record(
-    features: DataFrame, output_dir: str, names: Sequence[str], settings: Settings = COMPACT
+    features: DataFrame, output_dir: str, names: Sequence[str], options: RunOptions = RunOptions()
 ) -> Mapping[str, Fit]:
     """Fit some of the five models on their own, and record the settings as a run."""
-    chosen = {name: settings[name] for name in names}
+    chosen = replace(options, settings={name: options.settings[name] for name in names})
     counts = checked_counts(features, chosen)
-    fits = fit_models(features, chosen, counts)
-    losses = {f"{name}_val_loss": min(fit.val_losses) for name, fit in fits.items()}
+    fits = fit_models(features, chosen.settings, counts)
     with tolerating_tracking_failure():
-        note = RunNote("stage_fit", training_params(fits, counts), losses)
+        note = RunNote("stage_fit", training_params(fits, counts, chosen), validation_losses(fits))
         RunLog(features.sparkSession, output_dir).note(note)
     return fits
 
 
 def try_out_stage(
-    features: DataFrame, output_dir: str, stage: Stage, settings: Settings = COMPACT
+    features: DataFrame, output_dir: str, stage: Stage, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Fit one stage, and return its validation and test rows with their ``label`` and scores."""
     names = [name for name, role in MODEL_ROLES.items() if role.stage == stage]
-    fits = fit_and_record(features, output_dir, names, settings)
-    held_out = only(features, VAL, TEST).filter(stage.covers())
+    fits = fit_and_record(features, output_dir, names, options)
+    held_out = only(features, VAL, TEST).filter(stage.covers(options.low_threshold))
     scored = with_scores(held_out, {name: fit.model for name, fit in fits.items()}, FEATURES)
-    return scored.withColumn("label", stage.label())
+    return scored.withColumn("label", stage.label(options.low_threshold))
 
 
 def explain_high_volume_model(
-    features: DataFrame, output_dir: str, settings: Settings = COMPACT
+    features: DataFrame, output_dir: str, options: RunOptions = RunOptions()
 ) -> DataFrame:
     """Fit and save the first high-volume model, with its feature importances as CSV beside it."""
-    model = fit_and_record(features, output_dir, [REPORTED_MODEL], settings)[REPORTED_MODEL].model
+    model = fit_and_record(features, output_dir, [REPORTED_MODEL], options)[REPORTED_MODEL].model
     model.write().overwrite().save(child(output_dir, REPORTED_MODEL))
     importance = feature_importance(features.sparkSession, model, FEATURES)
     write_csv(importance, output_dir, "feature_importance")
@@ -79,14 +89,14 @@ def explain_high_volume_model(
 def tune_and_save(
     features: DataFrame,
     output_dir: str,
-    base: Settings = COMPACT,
+    options: RunOptions = RunOptions(),
     space: SearchSpace = SearchSpace(),
 ) -> DataFrame:
     """Search settings, record each trial as a run, and save the best models as ``bundle``.
 
     Returns this search's trials as the run records have them.
     """
-    result = search_settings(features, base, space)
+    result = search_settings(features, options, space)
     search_id = new_run_id()
     notes = [
         RunNote(
@@ -108,6 +118,25 @@ def tune_and_save(
     return _trials(runs.read(), search_id)
 
 
+def describe_fits(features: DataFrame, output_dir: str, run_id: str) -> DataFrame:
+    """How each model's fit ended according to the run record, and its saved model's test loss."""
+    spark = features.sparkSession
+    params, metrics = RunLog(spark, output_dir).params_and_metrics(run_id)
+    forecaster = Forecaster.load(spark, child(output_dir, BUNDLE))
+    low_threshold = forecaster.options.low_threshold
+    losses = [role.mean_loss(low_threshold).alias(name) for name, role in MODEL_ROLES.items()]
+    test_losses = forecaster.predict(only(features, TEST)).agg(*losses).first()
+
+    recorded = "max_rounds int, learning_rate double, train_rows bigint, val_rows bigint, "
+    recorded += "kept_round int, last_round int"
+    rows = [
+        {"model": name, "val_loss": metrics[f"{name}_val_loss"], "test_loss": test_losses[name]}
+        | {key: literal_eval(params[f"{name}_{key}"]) for key in StructType.fromDDL(recorded).names}
+        for name in MODEL_ROLES
+    ]
+    return small_table(spark, rows, f"model string, {recorded}, val_loss double, test_loss double")
+
+
 def _trials(records: DataFrame, search_id: str) -> DataFrame:
     types = {
         "model": "string",

@@ -18,9 +18,9 @@ BoostedModel = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "features"
 
-# MLlib cannot add trees to a fitted model, so a large budget is approached in fits that grow by
-# this factor. All but the last add at most half of its cost.
-_BUDGET_GROWTH = 3
+# MLlib cannot add trees to a fitted model. A large budget is therefore preceded by one trial fit of
+# this share of it, in which patience often runs out; if it does not, that share is lost.
+_TRIAL_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -69,15 +69,14 @@ def fit_boosted(
     """
     # With a checkpoint folder, MLlib cuts the lineage that grows with every tree.
     shared_folder(train.sparkSession)
-    budget = settings.patience
-    while True:
-        budget = min(budget * _BUDGET_GROWTH, settings.max_rounds)
+    trial = int(settings.max_rounds * _TRIAL_SHARE)
+    budgets = [trial] if trial >= 2 * settings.patience else []
+    for budget in [*budgets, settings.max_rounds]:
         model = _estimator(settings, budget, is_classifier).fit(train)
         losses = _loss_by_round(model, val)
-        stop = stopping_round(losses, settings.patience)
-        if stop is not None or budget == settings.max_rounds:
-            counted = losses[:stop]
-            return Fit(first_trees(model, best_round(counted)), settings, counted)
+        if stop := stopping_round(losses, settings.patience):
+            break
+    return Fit(first_trees(model, best_round(losses[:stop])), settings, losses[:stop])
 
 
 def with_score(vectors: DataFrame, model: BoostedModel, name: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfcast.files import child, is_complete
 from shelfcast.functions.blend import demand, gated
 from shelfcast.models.boosting import VECTOR, BoostedModel, feature_vector, with_score
 from shelfcast.models.stages import MODEL_ROLES
+from shelfcast.options import RunOptions
 from shelfcast.session import run_together
 from shelfcast.sources.tables import require_columns, small_table
 
@@ -46,10 +47,15 @@ class Forecaster:
     params: Mapping[str, str]
     metrics: Mapping[str, float | None]
 
+    @property
+    def options(self) -> RunOptions:
+        """The options of the training. Rows to forecast must be prepared under the same."""
+        return RunOptions.from_params(self.params)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the five scores, their blend ``demand``, ``threshold`` and gated ``predicted``."""
         blended = with_scores(rows, self.models, self.features).withColumns(
-            {"demand": demand(), "threshold": F.lit(self.threshold)}
+            {"demand": demand(self.options.low_threshold), "threshold": F.lit(self.threshold)}
         )
         return blended.withColumn("predicted", gated(F.col("demand"), self.threshold))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from ast import literal_eval
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, fields, replace
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,11 @@ class TreeSettings:
         """The settings under the names by which a run record lists them."""
         return {f"{model}_{name}": value for name, value in asdict(self).items()}
 
+    @classmethod
+    def from_params(cls, model: str, params: Mapping[str, str]) -> TreeSettings:
+        """The reverse of ``as_params``, from the text that a record holds."""
+        return cls(*(literal_eval(params[f"{model}_{field.name}"]) for field in fields(cls)))
+
 
 Settings = Mapping[str, TreeSettings]
 
@@ -38,14 +44,14 @@ THOROUGH: Settings = {
     "stage3b": TreeSettings(1000, 0.02),
 }
 
-# The default: the same trees in a few large steps. Every tree level costs MLlib a pass over the
+# The default: the same trees in fewer, larger steps. Every tree level costs MLlib a pass over the
 # data, but its first tree fits the label in full, so later trees only have to refine.
-COMPACT: Settings = {
-    "stage1": replace(THOROUGH["stage1"], max_rounds=10, learning_rate=0.25),
-    "stage2": replace(THOROUGH["stage2"], max_rounds=10, learning_rate=0.3),
-    "stage3a_a": replace(THOROUGH["stage3a_a"], max_rounds=8, learning_rate=0.15),
-    "stage3a_b": replace(THOROUGH["stage3a_b"], max_rounds=8, learning_rate=0.15),
-    "stage3b": replace(THOROUGH["stage3b"], max_rounds=10, learning_rate=0.4),
+STANDARD: Settings = {
+    "stage1": replace(THOROUGH["stage1"], max_rounds=64, learning_rate=0.15),
+    "stage2": replace(THOROUGH["stage2"], max_rounds=64, learning_rate=0.15),
+    "stage3a_a": replace(THOROUGH["stage3a_a"], max_rounds=64, learning_rate=0.05),
+    "stage3a_b": replace(THOROUGH["stage3a_b"], max_rounds=64, learning_rate=0.05),
+    "stage3b": replace(THOROUGH["stage3b"], max_rounds=64, learning_rate=0.15),
 }
 
-PRESETS = {"compact": COMPACT, "thorough": THOROUGH}
+PRESETS = {"standard": STANDARD, "thorough": THOROUGH}

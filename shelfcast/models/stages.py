@@ -25,24 +25,25 @@ class EmptyStageError(ValueError):
     """A stage has no rows to train or to validate on."""
 
 
-def sales_level() -> Column:
+def sales_level(low_threshold: float) -> Column:
     """A day's level: ``NO_SALES``, ``LOW_VOLUME`` or ``HIGH_VOLUME``."""
     sales = F.col("sales")
-    levels = [(sales <= 0, NO_SALES), (settled(sales) <= LOW_VOLUME_UNITS, LOW_VOLUME)]
+    levels = [(sales <= 0, NO_SALES), (settled(sales) <= low_threshold, LOW_VOLUME)]
     return first_match(levels, otherwise=HIGH_VOLUME)
 
 
 @dataclass(frozen=True)
 class LevelCounts:
-    """The number of training and validation rows at each level."""
+    """The number of training and validation rows at each level, and where low volume ends."""
 
     by_split_and_level: Mapping[tuple[str, int], int]
+    low_threshold: float
 
     @classmethod
-    def of(cls, days: DataFrame) -> LevelCounts:
+    def of(cls, days: DataFrame, low_threshold: float) -> LevelCounts:
         """Count rows that have ``split`` and ``sales``; six numbers at most come back."""
-        counts = only(days, TRAIN, VAL).groupBy("split", sales_level()).count().collect()
-        return cls({(split, level): count for split, level, count in counts})
+        counts = only(days, TRAIN, VAL).groupBy("split", sales_level(low_threshold)).count()
+        return cls({(split, level): n for split, level, n in counts.collect()}, low_threshold)
 
     def rows(self, split: str, levels: Sequence[int] = ALL_LEVELS) -> int:
         """The split's rows at the given levels."""
@@ -66,14 +67,14 @@ class Stage:
         """Whether the stage estimates a chance rather than units."""
         return bool(self.positive_levels)
 
-    def covers(self) -> Column:
+    def covers(self, low_threshold: float) -> Column:
         """True on the stage's rows."""
-        return sales_level().isin(*self.levels)
+        return sales_level(low_threshold).isin(*self.levels)
 
-    def label(self) -> Column:
+    def label(self, low_threshold: float) -> Column:
         """What the stage learns to predict."""
         if self.is_classifier:
-            return sales_level().isin(*self.positive_levels).cast("double")
+            return sales_level(low_threshold).isin(*self.positive_levels).cast("double")
         return F.log1p("sales") if self.log_scale else F.col("sales")
 
     def weight(self, counts: LevelCounts) -> Column:
@@ -91,7 +92,8 @@ class Stage:
             return F.log1p("sku_avg_volume") if self.log_scale else F.lit(1.0)
         positives = counts.rows(TRAIN, self.positive_levels)
         negatives = counts.rows(TRAIN, self.levels) - positives
-        own_count = F.when(self.label() == 1, float(positives)).otherwise(float(negatives))
+        is_positive = self.label(counts.low_threshold) == 1
+        own_count = F.when(is_positive, float(positives)).otherwise(float(negatives))
         return F.try_divide(F.lit(float(max(positives, negatives))), own_count)
 
 
@@ -109,6 +111,12 @@ class ModelRole:
     stage: Stage
     score: str
 
+    def mean_loss(self, low_threshold: float) -> Column:
+        """Aggregate over scored days: the unweighted log loss or absolute loss on the stage's."""
+        miss = F.abs(self.stage.label(low_threshold) - F.col(self.score))
+        loss = -F.log1p(-miss) if self.stage.is_classifier else miss
+        return F.avg(F.when(self.stage.covers(low_threshold), loss))
+
 
 MODEL_ROLES = {
     "stage1": ModelRole(ANY_SALE, "prob_nz"),
@@ -119,17 +127,17 @@ MODEL_ROLES = {
 }
 
 
-def stage_training_sets(days: DataFrame) -> DataFrame:
+def stage_training_sets(days: DataFrame, low_threshold: float = LOW_VOLUME_UNITS) -> DataFrame:
     """One row per stage and training or validation day that it covers, with label and weight.
 
     ``days`` need ``split``, ``sales`` and ``sku_avg_volume``, and are read twice.
     """
-    counts = LevelCounts.of(days)
+    counts = LevelCounts.of(days, low_threshold)
     examples = [
         F.struct(
-            stage.covers().alias("is_covered"),
+            stage.covers(low_threshold).alias("is_covered"),
             F.lit(stage.name).alias("stage"),
-            stage.label().alias("label"),
+            stage.label(low_threshold).alias("label"),
             stage.weight(counts).alias("weight"),
         )
         for stage in STAGES

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 
 from shelfcast.models.boosting import Fit, feature_vector, fit_boosted
 from shelfcast.models.forecaster import Forecaster, with_scores
-from shelfcast.models.settings import COMPACT, Settings, TreeSettings
+from shelfcast.models.settings import Settings, TreeSettings
 from shelfcast.models.stages import MODEL_ROLES, NO_SALES, LevelCounts, Stage
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.gate import tune_gate
 from shelfcast.operators.splits import TRAIN, VAL, only
+from shelfcast.options import RunOptions
 from shelfcast.session import run_together
 
 # Every task ships its histograms at every tree level, which only pays from about this many rows.
@@ -28,15 +29,16 @@ _MIN_ROWS_PER_TASK = 100_000
 def stage_examples(features: DataFrame, stage: Stage, split: str, counts: LevelCounts) -> DataFrame:
     """A stage's rows of one split as feature vector, label and weight."""
     tasks = math.ceil(counts.rows(split, stage.levels) / _MIN_ROWS_PER_TASK)
-    label, weight = stage.label().alias("label"), stage.weight(counts).alias("weight")
-    rows = only(features, split).filter(stage.covers())
-    return rows.select(feature_vector(FEATURES), label, weight).coalesce(tasks)
+    label, weight = stage.label(counts.low_threshold), stage.weight(counts)
+    rows = only(features, split).filter(stage.covers(counts.low_threshold))
+    examples = rows.select(feature_vector(FEATURES), label.alias("label"), weight.alias("weight"))
+    return examples.coalesce(tasks)
 
 
-def checked_counts(features: DataFrame, settings: Settings) -> LevelCounts:
-    """Count the rows, and fail before any training if a model in ``settings`` would have none."""
-    counts = LevelCounts.of(features)
-    for name in settings:
+def checked_counts(features: DataFrame, options: RunOptions) -> LevelCounts:
+    """Count the rows, and fail before any training if one of the chosen models would have none."""
+    counts = LevelCounts.of(features, options.low_threshold)
+    for name in options.settings:
         MODEL_ROLES[name].stage.require_rows(counts)
     return counts
 
@@ -54,30 +56,41 @@ def fit_models(features: DataFrame, settings: Settings, counts: LevelCounts) ->
     return run_together(features.sparkSession, fits)
 
 
-def training_params(fits: Mapping[str, Fit], counts: LevelCounts) -> dict[str, str]:
-    """What a run record keeps of a training: settings, kept rounds, row counts and zero rates."""
-    params: dict[str, object] = {"n_features": len(FEATURES)}
+def training_params(
+    fits: Mapping[str, Fit], counts: LevelCounts, options: RunOptions
+) -> dict[str, str]:
+    """What a run record keeps of a training: options, rounds, row counts and zero rates."""
+    params: dict[str, object] = {"n_features": len(FEATURES), **options.as_params()}
     for split in (TRAIN, VAL):
         params[f"{split}_rows"] = counts.rows(split)
         params[f"{split}_zero_rate"] = round(counts.rows(split, [NO_SALES]) / counts.rows(split), 4)
     for name, fit in fits.items():
-        params |= fit.settings.as_params(name) | {f"{name}_kept_round": fit.kept_round}
+        params |= fit.settings.as_params(name)
+        params |= {f"{name}_kept_round": fit.kept_round, f"{name}_last_round": len(fit.val_losses)}
+        for split in (TRAIN, VAL):
+            params[f"{name}_{split}_rows"] = counts.rows(split, MODEL_ROLES[name].stage.levels)
     return {name: str(value) for name, value in params.items()}
 
 
+def validation_losses(fits: Mapping[str, Fit]) -> dict[str, float]:
+    """Each model's loss at its kept round, as a run record names it."""
+    return {f"{name}_val_loss": min(fit.val_losses) for name, fit in fits.items()}
+
+
 def assemble_forecaster(
-    features: DataFrame, fits: Mapping[str, Fit], counts: LevelCounts
+    features: DataFrame, fits: Mapping[str, Fit], counts: LevelCounts, options: RunOptions
 ) -> Forecaster:
     """Tune the gate on the five models' blended validation forecast, and bundle them with it."""
     models = {name: fit.model for name, fit in fits.items()}
     val_scores = with_scores(only(features, VAL), models, FEATURES)
-    metrics = tune_gate(val_scores).drop("n_rows").first().asDict()
+    metrics = tune_gate(val_scores, options.low_threshold).drop("n_rows").first().asDict()
     threshold = metrics.pop("threshold")
-    params = training_params(fits, counts) | {"zero_gate_threshold": str(threshold)}
-    return Forecaster(models, threshold, FEATURES, params, metrics)
+    params = training_params(fits, counts, options) | {"zero_gate_threshold": str(threshold)}
+    return Forecaster(models, threshold, FEATURES, params, metrics | validation_losses(fits))
 
 
-def train_forecaster(features: DataFrame, settings: Settings = COMPACT) -> Forecaster:
-    """Fit all five models and tune the gate."""
-    counts = checked_counts(features, settings)
-    return assemble_forecaster(features, fit_models(features, settings, counts), counts)
+def train_forecaster(features: DataFrame, options: RunOptions = RunOptions()) -> Forecaster:
+    """Fit all five models and tune the gate. ``features`` must be built under the same options."""
+    counts = checked_counts(features, options)
+    fits = fit_models(features, options.settings, counts)
+    return assemble_forecaster(features, fits, counts, options)

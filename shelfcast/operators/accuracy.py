@@ -29,7 +29,7 @@ ZERO_RATE_MARGIN = 0.10
 MIN_SKU_SALES = 10
 
 # Buckets of units sold: the upper edges, which belong to their bucket, and the buckets' names.
-_BUCKET_EDGES = (0, 5, 15, 30, 60)
+BUCKET_EDGES = (0, 5, 15, 30, 60)
 _BUCKET_NAMES = ("0 (zero)", "1–5", "6–15", "16–30", "31–60", "60+")
 _SMALLEST_MEAN_SALES = 0.01
 
@@ -142,7 +142,7 @@ def zero_rate_check(forecasts: DataFrame, margin: float = ZERO_RATE_MARGIN) -> D
 
 def bucket_metrics(forecasts: DataFrame) -> DataFrame:
     """Break the error down by how many units actually sold."""
-    bucket_no = edges_passed(F.col("sales"), _BUCKET_EDGES).alias("bucket_no")
+    bucket_no = edges_passed(F.col("sales"), BUCKET_EDGES).alias("bucket_no")
     buckets = forecasts.groupBy("run_id", bucket_no).agg(
         F.count("*").alias("n_rows"),
         F.avg("sales").alias("mean_sales"),

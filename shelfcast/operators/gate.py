@@ -44,10 +44,10 @@ def with_demand(scores: DataFrame) -> DataFrame:
     )
 
 
-def _band_totals(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _band_totals(scores: DataFrame, keys: Sequence[str], low_threshold: float) -> DataFrame:
     """Sum up the rows that reach the same thresholds, since every candidate treats them alike."""
     sales = F.col("sales")
-    is_high, is_low = sales > LOW_VOLUME_UNITS, (sales > 0) & (sales <= LOW_VOLUME_UNITS)
+    is_high, is_low = sales > low_threshold, (sales > 0) & (sales <= low_threshold)
     reached = edges_reached(F.col("prob_nz"), THRESHOLDS).alias("reached")
     return scores.groupBy(*keys, reached).agg(
         F.count("*").alias("days"),
@@ -56,20 +56,22 @@ def _band_totals(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(is_high).alias("high_days"),
         F.count_if(is_low).alias("low_days"),
         F.sum(sales).alias("units"),
-        F.sum(F.abs(sales - demand())).alias("error_if_open"),
+        F.sum(F.abs(sales - demand(low_threshold))).alias("error_if_open"),
         F.sum(F.abs(sales)).alias("error_if_shut"),
         F.sum(F.when(is_high, F.abs(sales - high_volume_units()))).alias("high_error"),
-        F.sum(F.when(is_low, F.abs(sales - low_volume_units()))).alias("low_error"),
+        F.sum(F.when(is_low, F.abs(sales - low_volume_units(low_threshold)))).alias("low_error"),
     )
 
 
-def _threshold_trials(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _threshold_trials(
+    scores: DataFrame, keys: Sequence[str], low_threshold: float = LOW_VOLUME_UNITS
+) -> DataFrame:
     is_open = F.col("step") < F.col("reached")
     days = F.sum("days")
     error = F.sum(F.when(is_open, F.col("error_if_open")).otherwise(F.col("error_if_shut")))
     right_calls = F.when(is_open, F.col("sale_days")).otherwise(F.col("days") - F.col("sale_days"))
     return (
-        _band_totals(scores, keys)
+        _band_totals(scores, keys, low_threshold)
         .select("*", F.posexplode(F.lit(list(THRESHOLDS))).alias("step", "threshold"))
         .groupBy(*keys, "step", "threshold")
         .agg(
@@ -116,28 +118,34 @@ def stage_metrics(val_scores: DataFrame) -> DataFrame:
     return _stage_quality(sweep_thresholds(val_scores).filter("is_best"), ["run_id"])
 
 
-def tune_gate(val_scores: DataFrame) -> DataFrame:
+def tune_gate(val_scores: DataFrame, low_threshold: float = LOW_VOLUME_UNITS) -> DataFrame:
     """The one row of ``stage_metrics`` for the scores of a single forecaster."""
-    return _stage_quality(_threshold_trials(val_scores, []).orderBy(*_best_first()).limit(1), [])
+    trials = _threshold_trials(val_scores, [], low_threshold)
+    return _stage_quality(trials.orderBy(*_best_first()).limit(1), [])
 
 
-def gate_test_scores(scores: DataFrame) -> DataFrame:
-    """Forecast each run's test rows with the threshold tuned on its own validation rows."""
+def gate_scores(scores: DataFrame) -> DataFrame:
+    """Forecast every row with the ``threshold`` tuned on the validation rows of its own run."""
     tuned = stage_metrics(validation_scores(scores)).select("run_id", "threshold")
-    sales = F.col("sales")
     return (
-        join_lookup(only(scores, TEST), tuned, ["run_id"])
+        join_lookup(scores, tuned, ["run_id"])
         .fillna({"threshold": UNTUNED_THRESHOLD})
         .withColumn("predicted", gated(demand(), F.col("threshold")))
-        .withColumn("abs_error", F.when(is_finite(sales), F.abs(sales - F.col("predicted"))))
     )
 
 
+def gate_test_scores(scores: DataFrame) -> DataFrame:
+    """The test rows of ``gate_scores``, with their absolute error where the sales are known."""
+    sales = F.col("sales")
+    error = F.when(is_finite(sales), F.abs(sales - F.col("predicted")))
+    return only(gate_scores(scores), TEST).withColumn("abs_error", error)
+
+
 def calibration(val_scores: DataFrame) -> DataFrame:
     """Set both classifiers' probabilities, in tenths, against how often the event occurred."""
     sales = F.col("sales")
 
-    def call(stage: str, probability: str, units_to_exceed: int) -> Column:
+    def call(stage: str, probability: str, units_to_exceed: float) -> Column:
         return F.struct(
             F.lit(stage).alias("stage"),
             F.col(probability).alias("probability"),

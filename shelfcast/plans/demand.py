@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.incremental import SalesStore
-from shelfcast.operators import identity, panel, sales
+from shelfcast.operators import identity, panel, replenishment, sales
 from shelfcast.operators.splits import Holdout
 from shelfcast.plans.inputs import read_history, read_sales
 from shelfcast.scaling.scratch import scratch_folder
@@ -26,7 +26,7 @@ def approx_quantity_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped units, mean price and number of lines for each SKU and day with a sale."""
-    return sales.daily_sales(sales.store_sales(read_sales(spark, data_dir)))
+    return sales.daily_sales(read_sales(spark, data_dir))
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,8 @@ def identity_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_sku_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's identity over the 90 days up to every month end."""
     return identity.rolling_identity(read_history(spark, data_dir))
+
+
+def replenishment_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SKU's reorder level for a week's lead time, and how often recent demand exceeded it."""
+    return replenishment.reorder_levels(read_history(spark, data_dir))

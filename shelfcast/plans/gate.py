@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import gate
+from shelfcast.operators import gate, intervals
 from shelfcast.plans.inputs import read_scores
+from shelfcast.scaling.scratch import materialize
 
 
 def _validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +42,8 @@ def stage_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the two classifiers' probabilities match the rates observed in validation."""
     return gate.calibration(_validation_scores(spark, data_dir))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% range around each test forecast, from its run's validation errors, and if it held."""
+    return intervals.forecast_intervals(materialize(read_scores(spark, data_dir)))

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, timedelta
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.models.settings import COMPACT
+from shelfcast.models.settings import STANDARD
 from shelfcast.operators.sales import SalesHistory
+from shelfcast.options import RunOptions
 
 LINE_SCHEMA = (
     "invoice_no string, sku string, description string, quantity double, invoice_date string, "
@@ -29,7 +31,8 @@ FORECAST_SCHEMA = (
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 
 # For tests of what happens around training, where accuracy is not the point.
-TINY_TREES = {name: replace(trees, max_rounds=2, max_depth=2) for name, trees in COMPACT.items()}
+TINY_TREES = {name: replace(trees, max_rounds=2, max_depth=2) for name, trees in STANDARD.items()}
+TINY_RUN = RunOptions(settings=TINY_TREES)
 
 
 def day(number: int) -> date:
@@ -87,9 +90,22 @@ def series(rows: DataFrame, sku: str, column: str) -> list:
 
 
 def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """Gather the plan of every table just before it is written or checkpointed."""
+    plans, write, checkpoint = [], ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(lambda rows: write(recorded(rows))))
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+        yield plans
 
 
 def files_under(folder: Path) -> dict[Path, int]:

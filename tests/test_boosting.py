@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import boosting
 from shelfcast.models.boosting import (
     best_round,
     feature_vector,
@@ -15,6 +16,7 @@ from shelfcast.models.boosting import (
     with_score,
 )
 from shelfcast.models.settings import TreeSettings
+from shelfcast.options import RunOptions
 
 OVERFITTING = TreeSettings(500, learning_rate=0.9, max_depth=4, min_leaf_rows=1, patience=2)
 
@@ -54,10 +56,26 @@ def test_a_fit_stops_early_and_is_kept_as_of_its_best_round(spark, tmp_path, is_
     assert loss == pytest.approx(min(fit.val_losses))
 
 
-def test_a_budget_reached_in_growing_fits_gives_the_curve_of_one_fit(spark):
+def test_a_large_budget_costs_one_trial_fit_and_gives_the_curve_of_one_fit(spark, monkeypatch):
+    budgets, estimator = [], boosting._estimator
+
+    def recording_estimator(settings, budget, is_classifier):
+        budgets.append(budget)
+        return estimator(settings, budget, is_classifier)
+
+    monkeypatch.setattr(boosting, "_estimator", recording_estimator)
     train = noisy_examples(spark, 1, is_classifier=True)
-    improving = TreeSettings(7, learning_rate=0.05, max_depth=2, patience=1)
-    grown = fit_boosted(train, train, improving, is_classifier=True)
+    improving = TreeSettings(8, learning_rate=0.05, max_depth=2, patience=1)
+    tried_first = fit_boosted(train, train, improving, is_classifier=True)
     at_once = fit_boosted(train, train, replace(improving, patience=50), is_classifier=True)
-    assert len(grown.val_losses) == 7
-    assert grown.val_losses == pytest.approx(at_once.val_losses)
+    assert budgets == [2, 8, 8]
+    assert len(tried_first.val_losses) == 8
+    assert tried_first.val_losses == pytest.approx(at_once.val_losses)
+
+
+def test_patience_can_end_a_fit_under_the_default_settings(spark):
+    assert all(trees.max_rounds > trees.patience == 50 for trees in RunOptions().settings.values())
+    trees = RunOptions().settings["stage3b"]
+    train, val = (noisy_examples(spark, seed, is_classifier=False) for seed in (1, 2))
+    fit = fit_boosted(train, val, trees, is_classifier=False)
+    assert len(fit.val_losses) == fit.kept_round + 50 < trees.max_rounds

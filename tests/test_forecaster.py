@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.jobs import training as training_jobs
 from shelfcast.jobs.backtest import backtest_rolling_origin
 from shelfcast.jobs.features import store_split_features
 from shelfcast.jobs.horizons import publish_next_day
@@ -16,8 +20,10 @@ from shelfcast.models.search import SearchSpace
 from shelfcast.models.stages import MODEL_ROLES, EmptyStageError
 from shelfcast.models.training import train_forecaster
 from shelfcast.operators.splits import TEST, VAL, only
+from shelfcast.options import RunOptions
+from shelfcast.plans import training
 from shelfcast.plans.inputs import read_history, read_sales
-from tests.building import TINY_TREES, day, history_of, tuples
+from tests.building import TINY_RUN, TINY_TREES, day, history_of, tuples
 from tests.comparing import assert_same_rows
 
 
@@ -33,7 +39,7 @@ def features(spark, awkward_dir, folder):
 
 @pytest.fixture(scope="module")
 def forecaster(features, folder) -> Forecaster:
-    return train_and_save(features, str(folder), TINY_TREES)
+    return train_and_save(features, str(folder), TINY_RUN)
 
 
 def test_the_gate_is_the_best_of_a_brute_force_sweep(features, forecaster):
@@ -67,7 +73,7 @@ def test_training_is_recorded(spark, forecaster, folder):
 
 def test_test_days_do_not_enter_the_fit_or_the_gate(features, forecaster):
     altered = F.when(F.col("split") == TEST, 1000.0).otherwise(F.col("sales"))
-    retrained = train_forecaster(features.withColumn("sales", altered), TINY_TREES)
+    retrained = train_forecaster(features.withColumn("sales", altered), TINY_RUN)
     assert_same_rows(retrained.predict(features), forecaster.predict(features))
 
 
@@ -96,13 +102,13 @@ def test_a_missing_or_half_replaced_bundle_is_refused(spark, forecaster, tmp_pat
 )
 def test_a_stage_without_rows_is_named(features, kept, message):
     with pytest.raises(EmptyStageError, match=message):
-        train_forecaster(features.filter(kept), TINY_TREES)
+        train_forecaster(features.filter(kept), TINY_RUN)
 
 
 def test_a_fold_without_rows_is_named(spark, awkward_dir, tmp_path):
     lines = read_sales(spark, awkward_dir).filter(F.col("sale_date") < day(110))
     with pytest.raises(EmptyStageError, match="fold 1: stage1 has no train rows"):
-        backtest_rolling_origin(lines, str(tmp_path), folds=2, settings=TINY_TREES)
+        backtest_rolling_origin(lines, str(tmp_path), folds=2, options=TINY_RUN)
 
 
 def test_publishing_a_day_again_leaves_other_days_alone(spark, forecaster, tmp_path):
@@ -115,7 +121,7 @@ def test_publishing_a_day_again_leaves_other_days_alone(spark, forecaster, tmp_p
 
 def test_a_search_records_every_trial_and_saves_the_best(spark, features, tmp_path):
     space = SearchSpace(depth_changes=(-1, 0), rate_factors=(1.0,), budget_factors=(0.5, 1.5))
-    trials = tune_and_save(features, str(tmp_path), TINY_TREES, space).toPandas()
+    trials = tune_and_save(features, str(tmp_path), TINY_RUN, space).toPandas()
     saved = Forecaster.load(spark, str(tmp_path / "bundle"))
 
     assert trials.groupby("model").size().to_dict() == dict.fromkeys(MODEL_ROLES, 4)
@@ -125,3 +131,25 @@ def test_a_search_records_every_trial_and_saves_the_best(spark, features, tmp_pa
         assert best.val_loss == tried.val_loss.min()
         assert saved.models[model].getNumTrees == best.kept_round <= best.max_rounds
         assert saved.params[f"{model}_max_depth"] == str(best.max_depth)
+
+
+def test_the_ready_made_search_also_tries_more_trees_than_the_base(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(training_jobs, "tune_and_save", partial(tune_and_save, options=TINY_RUN))
+    trials = training.tune_stage_settings(spark, awkward_dir).toPandas()
+    for _, tried in trials.groupby("model"):
+        assert (sorted(set(tried.max_rounds)), tried.is_best.sum()) == ([2, 3], 1)
+        assert tried.max_depth.nunique() == tried.learning_rate.nunique() == 2
+
+
+def test_full_training_reports_how_each_fit_ended(spark, awkward_dir, features, monkeypatch):
+    impatient = {name: replace(trees, max_rounds=8, patience=1) for name, trees in TINY_TREES.items()}
+    monkeypatch.setattr(training, "THOROUGH", impatient)
+    fits = training.train_to_convergence(spark, awkward_dir).toPandas().set_index("model")
+    assert (fits.last_round == np.minimum(fits.kept_round + 1, 8)).all()
+    assert fits.train_rows["stage3b"] == only(features, "train").filter("sales > 0 AND sales <= 5").count()
+
+    retrained = train_forecaster(features, RunOptions(settings=impatient))
+    rows = retrained.predict(only(features, TEST)).toPandas()
+    log_loss = -np.log(np.where(rows.sales > 0, rows.prob_nz, 1 - rows.prob_nz)).mean()
+    assert fits.test_loss["stage1"] == pytest.approx(log_loss)
+    assert fits.val_loss["stage1"] == pytest.approx(retrained.metrics["stage1_val_loss"])

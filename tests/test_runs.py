@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.cli import main
-from shelfcast.jobs.forecast import RunOptions, run_forecast
+from shelfcast.jobs.forecast import run_forecast
 from shelfcast.jobs.resumable import ResumableRun
 from shelfcast.jobs.tracking import RunLog
+from shelfcast.models.forecaster import Forecaster
+from shelfcast.options import RunOptions
 from shelfcast.plans.catalog import QUERIES
+from shelfcast.plans.forecasting import CUSTOM_OPTIONS, configured_run
 from shelfcast.sources.tables import read_table, table_path
-from tests.building import TINY_TREES, files_under, tuples
+from tests.building import HEADER, TINY_RUN, TINY_TREES, files_under, tuples
 from tests.comparing import assert_same_rows, run_sql
 
-OPTIONS = RunOptions(settings=TINY_TREES)
-
 
 @pytest.fixture
 def exports(awkward_dir) -> str:
@@ -32,8 +35,8 @@ def n_skus(awkward_dir) -> int:
 
 
 def test_a_rerun_replaces_the_outputs_and_adds_one_record(spark, exports, n_skus, tmp_path):
-    first = run_forecast(spark, exports, str(tmp_path), OPTIONS)
-    run = run_forecast(spark, exports, str(tmp_path), OPTIONS)
+    first = run_forecast(spark, exports, str(tmp_path), TINY_RUN)
+    run = run_forecast(spark, exports, str(tmp_path), TINY_RUN)
 
     n_rows, mae = run.predictions.agg(F.count("*"), F.avg("abs_error")).first()
     assert n_rows == n_skus * 30
@@ -53,26 +56,31 @@ def test_a_rerun_replaces_the_outputs_and_adds_one_record(spark, exports, n_skus
     assert sorted(Path(path).name for path in record.artifacts if Path(path).exists()) == [
         "bundle",
         "evaluation",
+        "feature_profile",
         "predictions",
         "reports",
+        "split_profiles",
     ]
+    assert RunOptions.from_params(params) == run.forecaster.options == TINY_RUN
+    whole = spark.read.parquet(str(tmp_path / "feature_profile"))
+    assert tuples(whole, "n_rows", "missing_cells") == [(n_skus * 122, 0)]
 
 
 def test_a_run_that_cannot_be_recorded_still_finishes(spark, exports, n_skus, tmp_path, caplog):
     (tmp_path / "runs").write_text("a file in the way of the run table")
-    run = run_forecast(spark, exports, str(tmp_path), OPTIONS)
+    run = run_forecast(spark, exports, str(tmp_path), TINY_RUN)
     assert run.predictions.count() == n_skus * 30
     assert "The run could not be recorded" in caplog.messages
 
 
 def test_a_restart_redoes_only_unfinished_and_half_written_stages(spark, awkward_dir, tmp_path):
     raw_lines = read_table(spark, awkward_dir, "invoice_lines")
-    ResumableRun(raw_lines, str(tmp_path), OPTIONS).attempt(stop_after="features")
+    ResumableRun(raw_lines, str(tmp_path), TINY_RUN).attempt(stop_after="features")
     (tmp_path / "model" / "attempt-1" / "bundle" / "stage1").mkdir(parents=True)
     from_first_attempt = files_under(tmp_path)
 
     unusable_input = raw_lines.drop("sku")
-    restarted = ResumableRun(unusable_input, str(tmp_path), OPTIONS)
+    restarted = ResumableRun(unusable_input, str(tmp_path), TINY_RUN)
     with pytest.raises(RuntimeError, match="predictions"):
         restarted.predictions()
     restarted.attempt()
@@ -84,6 +92,28 @@ def test_a_restart_redoes_only_unfinished_and_half_written_stages(spark, awkward
     restarted.attempt()
     assert files_under(tmp_path) == finished
 
+    with pytest.raises(ValueError, match="started with other options: min_sale_days=30$"):
+        ResumableRun(raw_lines, str(tmp_path), replace(TINY_RUN, min_sale_days=5)).attempt()
+    assert files_under(tmp_path) == finished
+
+
+def test_chosen_options_shape_the_run_and_are_recorded(spark, awkward_dir):
+    reviewed = configured_run(spark, awkward_dir, replace(CUSTOM_OPTIONS, settings=TINY_TREES))
+    splits = reviewed.toPandas().set_index("split").sort_index()
+    assert splits.iloc[:, :6].drop_duplicates().values.tolist() == [[0.95, 20, 3, 8.0, True, True]]
+
+    lines = run_sql("sale_lines", awkward_dir).to_pandas()
+    lines["sales"] = lines.quantity.clip(upper=lines.groupby("sku").quantity.transform("quantile", 0.95))
+    daily = lines.groupby(["sku", "sale_date"], as_index=False).sales.sum()
+    days_ago = (daily.sale_date.max() - daily.sale_date).map(lambda gap: gap.days)
+    daily["split"] = (days_ago // 30).map({0: "test", 1: "val"}).fillna("train")
+    is_used = (daily.groupby("sku").sales.transform("size") >= 20) & (days_ago <= days_ago.max() - 28)
+    sales = daily[is_used].groupby("split").sales
+    assert splits.total_sales.tolist() == pytest.approx(sales.sum().tolist())
+    assert splits.high_rows.tolist() == sales.agg(lambda units: (units.round(9) > 8).sum()).tolist()
+    assert splits.mae.isna().tolist() == [False, True, False]
+    assert splits.max_lo.max() <= 8
+
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
@@ -96,3 +126,16 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
 def test_the_command_line_forecasts_tomorrow(spark, exports, n_skus, trained, tmp_path):
     main(["tomorrow", exports, str(tmp_path), "--bundle", trained.bundle])
     assert spark.read.parquet(str(tmp_path / "daily_forecasts")).count() == n_skus
+
+
+def test_tomorrow_defaults_to_the_options_of_the_bundle(spark, trained, tmp_path):
+    forecaster, bundle = Forecaster.load(spark, trained.bundle), str(tmp_path / "bundle")
+    month_first = RunOptions(day_first=False, min_sale_days=2)
+    replace(forecaster, params=month_first.as_params()).save(spark, bundle)
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\n1,A,,1,1/1/2020,1,,\n2,A,,1,3/4/2020,1,,\n")
+
+    for flags in ([], ["--day-first"]):
+        main(["tomorrow", str(export), str(tmp_path), "--bundle", bundle, *flags])
+    published = spark.read.parquet(str(tmp_path / "daily_forecasts"))
+    assert tuples(published, "sale_date") == [(date(2020, 3, 5),), (date(2020, 4, 4),)]
