@@ -41,6 +41,8 @@ def uri_of(spark: SparkSession, path: str) -> str:
 
 def locate_in_task(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Like ``locate``, for Python code on an executor, which has Arrow's file systems instead."""
+    if uri.startswith("/"):
+        return pyarrow.fs.LocalFileSystem(), uri
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(uri, safe="%/:@")))
 
 
