@@ -45,7 +45,7 @@ class LanguageModel:
     """For each hashed word or n-gram, how much likelier than unseen it is in the languages with it.
 
     Feature ``i`` has the entries ``offsets[i]:offsets[i + 1]`` of ``language`` and ``log_gain``.
-    ``languages`` starts with the one that had the most training text.
+    ``languages`` starts with the one that had the most training words.
     """
 
     languages: tuple[str, ...]
@@ -107,8 +107,8 @@ def train_language_model(
     kept = _commonest(materialize_as_table(counts), max_features).toArrow()
     kept = kept.sort_by([("feature", "ascending"), ("lang", "ascending")])
 
-    volumes = kept.group_by("lang").aggregate([("total", "max")])
-    languages = volumes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"]
+    volumes = kept.group_by("lang").aggregate([("n_words", "max")])
+    languages = volumes.sort_by([("n_words_max", "descending"), ("lang", "ascending")])["lang"]
     features, n_entries = np.unique(kept["feature"].to_numpy(), return_counts=True)
     log_frequency = np.log10(kept["n"].to_numpy() / kept["total"].to_numpy())
     return LanguageModel(
@@ -125,7 +125,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the whole text's ``lang`` and a ``score`` from 0 to 1.
 
     The score is that language's share of the likelihood of an average word: near 1 for a clear
-    case and near 0.5 for an even mix of two. Ties go to the language with more training text. A
+    case and near 0.5 for an even mix of two. Ties go to the language with more training words. A
     text that is null or has no letter, and any text under an empty model, is ``und`` with score 0.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
@@ -208,6 +208,7 @@ def _commonest(counts: DataFrame, max_features: int) -> DataFrame:
             F.min(F.when(F.col("n_from_top") <= max_features, F.col("step"))).alias("lowest_step"),
             F.sum("n").alias("total"),
         )
+        .withColumn("n_words", F.min_by("total", "size").over(Window.partitionBy("lang")))
     )
     with_cuts = join_lookup(stepped, cuts, table)
-    return with_cuts.filter("step >= lowest_step").select("lang", "feature", "n", "total")
+    return with_cuts.filter("step >= lowest_step").select("lang", "feature", "n", "total", "n_words")

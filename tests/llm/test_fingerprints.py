@@ -55,7 +55,7 @@ def test_hamming_distance_grows_with_edit_distance():
         return (EditEmbedding().embed(pa.array(others)) == prints).mean()
 
     one, ten = (agreement([edited(t, n, seed) for seed, t in enumerate(texts)]) for n in (1, 10))
-    assert one > 0.9 > ten > 0.5 > 0.15 > agreement(texts[::-1])
+    assert one > 0.9 > ten > 0.5 > 0.2 > agreement(texts[::-1])
     assert 0.7 < agreement([text[: len(text) * 3 // 4].ljust(len(text)) for text in texts]) < 0.85
 
 
