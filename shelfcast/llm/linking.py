@@ -3,8 +3,9 @@
 1. Documents with equal digests become one *node*, so copies cost nothing further.
 2. Each node is verified against one other: the first of most of the buckets that it is in. That
    joins a group of near copies with as many comparisons as it has members.
-3. Only buckets that still hold several groups are *contested*. Their nodes are compared in tiles of
-   bounded size, and a tile returns just enough links to connect what it found.
+3. Buckets that still hold several groups are joined, where they overlap, into *areas*. An area's
+   nodes are compared in tiles of bounded size, each returning just enough links to connect what it
+   found. An area that needs more than one tile is first split wherever no link can cross.
 
 No candidate is dropped, so the groups are those that verifying every pair in every bucket gives.
 """
@@ -42,8 +43,8 @@ class Likeness(Protocol):
     def links_between(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Verify two blocks of nodes; give the row numbers of the pairs that connect them."""
 
-    def neighbours(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` by which any two contested nodes that may be alike reach each other."""
+    def regroup(self, nodes: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` by which any two of these nodes that may be alike reach each other."""
 
 
 def group_documents(
@@ -79,20 +80,23 @@ def _link_nodes(
     texts: DataFrame, nodes: DataFrame, likeness: Likeness, block_weight: int
 ) -> DataFrame:
     buckets = _shared_buckets(nodes)
-    contents = _contents(texts, buckets.select("node").distinct(), likeness)
+    contents = _contents(texts, keep_matching(nodes, buckets.select("node").distinct()), likeness)
     components = connected_components(_leader_links(buckets, contents, likeness))
 
-    contested = _contested(buckets, components)
-    rivals = contested.select("node", "component").distinct().join(contents, "node")
-    rivals = materialize(rivals.join(nodes.select("node", "size", "bands"), "node"))
-    areas = connected_components(likeness.neighbours(rivals, contested)).toDF("node", "area")
-    further = _tile_links(materialize(rivals.join(areas, "node")), likeness, block_weight)
+    members = _contested_areas(buckets, components, block_weight)
+    heavy = members.filter("is_heavy").drop("is_heavy")
+    members = members.filter("NOT is_heavy").drop("is_heavy")
+    if not heavy.isEmpty():
+        smaller = connected_components(likeness.regroup(_with_contents(heavy, contents)))
+        members = members.unionByName(heavy.drop("area").join(smaller.toDF("node", "area"), "node"))
+    further = _tile_links(members, contents, likeness, block_weight)
     return connected_components(components.toDF("a", "b").union(further))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``leader``, for the buckets with more than one node."""
-    entries = nodes.select("node", F.explode("bands").alias("bucket"))
+    """``bucket``, ``node``, ``weight`` and ``leader``, for the buckets with more than one node."""
+    weight = (F.col("size") + _NODE_WEIGHT).alias("weight")
+    entries = nodes.select("node", weight, F.explode("bands").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     leaders = ends.filter("leader != last").drop("last")
     return materialize(join_lookup(entries, leaders, ["bucket"]).dropna())
@@ -100,38 +104,54 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 def _contents(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
     """Read the texts again for the few nodes that have candidates, rather than store all."""
-    rows = keep_matching(texts.withColumnRenamed("doc_id", "node"), wanted)
-    return materialize_as_table(
-        rows.distinct().select("node", likeness.content("text").alias("content"))
-    )
+    signatures = wanted.select("node", "size", "bands")
+    rows = join_lookup(texts.withColumnRenamed("doc_id", "node"), signatures, ["node"])
+    rows = rows.filter("size IS NOT NULL").distinct()
+    return materialize_as_table(rows.withColumn("content", likeness.content("text")).drop("text"))
+
+
+def _with_contents(nodes: DataFrame, contents: DataFrame) -> DataFrame:
+    """The contents of some nodes, with what else is known of these. Contents are the larger side."""
+    known = nodes.withColumn("is_wanted", F.lit(True))
+    return join_lookup(contents, known, ["node"]).filter("is_wanted").drop("is_wanted")
 
 
 def _leader_links(buckets: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     followers = buckets.filter("node != leader").groupBy("node")
     pairs = materialize(followers.agg(F.mode("leader", deterministic=True).alias("leader")))
-    leaders = contents.toDF("leader", "other").join(pairs.select("leader").distinct(), "leader")
-    compared = join_lookup(pairs.join(contents, "node"), leaders, ["leader"])
+    leaders = keep_matching(
+        contents.select("node", "content").toDF("leader", "other"), pairs.select("leader").distinct()
+    )
+    following = _with_contents(pairs, contents)
+    compared = join_lookup(following, leaders, ["leader"], pairs.groupBy("leader").count())
     linked = compared.filter(likeness.is_link(F.col("content"), F.col("other")))
-    return linked.select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    return linked.select("node", "leader").toDF("a", "b")
 
 
-def _contested(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = buckets.join(components, "node", "left")
+def _contested_areas(buckets: DataFrame, components: DataFrame, block_weight: int) -> DataFrame:
+    """The nodes of the buckets with several components, each with its ``area``."""
+    labelled = join_lookup(buckets, components, ["node"])
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     is_split = F.min("component") != F.max("component")
     split = labelled.groupBy("bucket").agg(is_split.alias("is_split")).filter("is_split")
-    return materialize(keep_matching(labelled, split.select("bucket")))
+    contested = keep_matching(labelled, split.select("bucket"))
 
+    areas = connected_components(contested.select("node", "leader").toDF("a", "b"))
+    members = contested.select("node", "component", "weight").distinct()
+    members = materialize(members.join(areas.toDF("node", "area"), "node"))
+    heavy = members.groupBy("area").agg((F.sum("weight") > block_weight).alias("is_heavy"))
+    return join_lookup(members, heavy, ["area"])
 
-def _tile_links(members: DataFrame, likeness: Likeness, block_weight: int) -> DataFrame:
+
+def _tile_links(
+    members: DataFrame, contents: DataFrame, likeness: Likeness, block_weight: int
+) -> DataFrame:
     """Links between the components within each ``area``.
 
     An area that outweighs a block is cut up. Its heaviest component, the core, gets blocks of its
     own, which meet the other blocks but not each other.
     """
-    weights = members.groupBy("area", "component").agg(
-        F.sum(F.col("size") + _NODE_WEIGHT).alias("weight")
-    )
+    weights = members.groupBy("area", "component").agg(F.sum("weight").alias("weight"))
     total, core = F.sum("weight"), F.max("weight")
     layouts = weights.groupBy("area").agg(
         F.when(total > block_weight, F.max_by("component", "weight")).alias("core"),
@@ -143,8 +163,7 @@ def _tile_links(members: DataFrame, likeness: Likeness, block_weight: int) -> Da
     block = F.when(in_core, n_outer + F.pmod(drawn, n_core)).otherwise(F.pmod(drawn, n_outer))
     n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
     tiled = (
-        join_lookup(members, layouts, ["area"])
-        .filter(n_outer > 0)
+        _with_contents(join_lookup(members, layouts, ["area"]).filter(n_outer > 0), contents)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

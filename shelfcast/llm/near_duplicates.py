@@ -67,8 +67,8 @@ class ShingleLikeness:
         sizes = [pc.list_value_length(side).to_numpy().astype(np.int64) for side in sides]
         return np.nonzero(self._is_enough(overlaps, np.add.outer(*sizes)))
 
-    def neighbours(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Regroup contested nodes by their rarest shingles, which common passages don't crowd.
+    def regroup(self, nodes: DataFrame) -> DataFrame:
+        """Regroup nodes by their rarest shingles, which common passages don't crowd.
 
         Order a node's shingles that another component has too, commonest first. If two nodes are
         alike, the last one that they share stands, in both, at least as far as their overlap is
