@@ -79,4 +79,4 @@ def _excerpts(docs: DataFrame, limit: int, seed: int) -> list[str]:
     drawn = F.xxhash64("text", F.lit(seed))
     first = F.pmod(drawn, F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(1))) + 1
     cut = texts.select(drawn.alias("drawn"), F.substr("text", first, F.lit(_EXCERPT_LENGTH)))
-    return [excerpt for _, excerpt in cut.distinct().orderBy("drawn").limit(limit).collect()]
+    return list(dict(cut.orderBy("drawn").limit(limit).collect()).values())

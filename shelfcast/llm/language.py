@@ -137,7 +137,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """Keep, with all their columns, the rows whose ``text`` is clearly in one of ``languages``.

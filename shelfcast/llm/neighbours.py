@@ -118,7 +118,7 @@ def search(
     def tiles(rows: DataFrame, own: str, other: str):
         blocked = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_blocks[own])))
         partners = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
-        return blocked.dropDuplicates(["vec_id"]).withColumn(other, partners).groupBy(*n_blocks)
+        return blocked.withColumn(other, partners).groupBy(*n_blocks)
 
     search_tile = partial(_search_tile, index.quantizer, k, n_errors)
     found = (
@@ -143,18 +143,24 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
 
 
+def _once_each(rows: pa.Table) -> pa.Table:
+    """Rows that share an id are in the same block, so this needs no shuffle."""
+    return rows.take(np.unique(rows["vec_id"].to_numpy(), return_index=True)[1])
+
+
 def _search_tile(
     quantizer: BitQuantizer, k: int, n_errors: float, queries: pa.Table, block: pa.Table
 ) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(block):
+        queries, block = _once_each(queries), _once_each(block)
         ids, vectors = block["vec_id"].to_numpy(), _matrix(block["embedding"])
+        query_ids, targets = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
         codes = buffers(block["code"].combine_chunks())[0].reshape(len(block), -1)
-        targets = _matrix(queries["embedding"])
         estimates = quantizer.estimate(
             targets, codes, block["radius"].to_numpy(), block["alignment"].to_numpy()
         )
-        for own_id, target, (squares, errors) in zip(queries["vec_id"].to_numpy(), targets, estimates):
+        for own_id, target, (squares, errors) in zip(query_ids, targets, estimates):
             # One more than k, because the query's own row may be among them.
             likeliest = np.argpartition(squares, min(k, len(ids) - 1))[: k + 1]
             lower_bounds = squares - n_errors * errors
