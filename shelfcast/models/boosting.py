@@ -18,9 +18,10 @@ BoostedModel = GBTClassificationModel | GBTRegressionModel
 
 VECTOR = "features"
 
-# MLlib cannot add trees to a fitted model. A large budget is therefore preceded by one trial fit of
-# this share of it, in which patience often runs out; if it does not, that share is lost.
+# MLlib cannot add trees to a fitted model. A large budget is therefore preceded by one trial fit,
+# in which patience often runs out. If it does not, at most this share of the budget is lost.
 _TRIAL_SHARE = 0.25
+_TRIAL_PATIENCES = 10
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def fit_boosted(
     """
     # With a checkpoint folder, MLlib cuts the lineage that grows with every tree.
     shared_folder(train.sparkSession)
-    trial = int(settings.max_rounds * _TRIAL_SHARE)
+    trial = min(int(settings.max_rounds * _TRIAL_SHARE), _TRIAL_PATIENCES * settings.patience)
     budgets = [trial] if trial >= 2 * settings.patience else []
     for budget in [*budgets, settings.max_rounds]:
         model = _estimator(settings, budget, is_classifier).fit(train)
