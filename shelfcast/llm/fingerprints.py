@@ -14,17 +14,26 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.blocks import code_points, map_texts, row_binaries, row_lists, struct_of, whole_text
+from shelfcast.llm.blocks import (
+    blocks,
+    code_points,
+    map_texts,
+    row_binaries,
+    row_lists,
+    struct_of,
+    whole_text,
+)
 from shelfcast.llm.hashing import GOLDEN, mix, salts
 from shelfcast.llm.linking import group_documents
+from shelfcast.session import expose_library
 
 _COIN_PERIOD, _COIN_CLASSES = 1_024, 256
 _N_JUMPS = 64
 _FEWEST_IN_STEP = 24
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -110,9 +119,9 @@ class EditLikeness:
                     links.append((ours, theirs - first_right))
         return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
-    def neighbours(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
-        """Nodes may be alike wherever they share a bucket."""
-        return buckets.select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    def regroup(self, nodes: DataFrame) -> DataFrame:
+        """Areas stay whole; a tile skips the pairs that share no band."""
+        return nodes.select("node", "area").toDF("a", "b")
 
     def _signatures(self, texts: pa.Array) -> pa.Array:
         bits = np.unpackbits(self.embedding.embed(texts), axis=1)
@@ -141,6 +150,36 @@ def likeness(ours: Column, theirs: Column) -> Column:
     return F.size(agreeing) / F.length(ours)
 
 
+def compare(
+    text: Column | str, *others: Column | str, embedding: EditEmbedding = EditEmbedding()
+) -> Column:
+    """For ``text`` and then each of ``others``: its ``fingerprint`` and ``likeness`` to ``text``.
+
+    This equals ``fingerprint`` and ``likeness``, but a text that recurs in nearby rows or in
+    another of the columns is walked only once.
+    """
+    expose_library(SparkSession.active())
+
+    def compare_block(columns: list[pa.Array]) -> pa.Array:
+        texts = pa.concat_arrays(columns).dictionary_encode()
+        by_row = texts.indices.to_numpy().reshape(len(columns), -1).T
+        prints = embedding.embed(texts.dictionary)[by_row]
+        compared = struct_of(
+            fingerprint=row_binaries(prints.reshape(by_row.size, prints.shape[-1])),
+            likeness=(prints == prints[:, :1]).mean(axis=2).ravel(),
+        )
+        offsets = np.arange(len(by_row) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(offsets, compared)
+
+    def compare_batch(*columns: pa.Array) -> pa.Array:
+        parts = ([column[rows] for column in columns] for rows in blocks(columns[0], _BLOCK_BYTES))
+        return pa.concat_arrays(list(map(compare_block, parts)))
+
+    returns = "array<struct<fingerprint:binary,likeness:double>>"
+    compared = F.arrow_udf(compare_batch, returns).asNondeterministic()
+    return compared(*map(whole_text, (text, *others)))
+
+
 def edit_distance_groups(docs: DataFrame, rule: EditLikeness = EditLikeness()) -> DataFrame:
     """For each row: ``doc_id``, ``n_chars``, and the least ``component_id`` that links reach.
 

@@ -66,7 +66,10 @@ def test_fingerprints_cover_whole_texts_and_depend_on_nothing_else(spark):
     prints = values_of(docs, fingerprint("text"))
     assert prints == [EditEmbedding().embed(pa.array([text or ""])).tobytes() for text in texts]
 
-    near = values_of(docs.withColumn("own", fingerprint("text")), likeness(F.col("own"), F.lit(prints[3])))
+    stored = docs.withColumn("own", fingerprint("text"))
+    near = values_of(stored, likeness(F.col("own"), F.lit(prints[3])))
+    compared = values_of(docs, fingerprints.compare("text", F.lit(long_text)))
+    assert compared == [[(own, 1), (prints[3], each)] for own, each in zip(prints, near)]
     assert max(near[:3]) < 0.05 and near[3] == 1 and 0.8 < near[4] < 1
     assert values_of(texts_of(spark, []), fingerprint("text")) == []
 
