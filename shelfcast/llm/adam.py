@@ -20,7 +20,7 @@ def random_weights(rng: np.random.Generator, **shapes: tuple[int, ...]) -> Weigh
 
 
 def descend(weights: Weights, gradients: Callable[[], Weights], n_steps: int, rate: float) -> None:
-    """Update ``weights`` in place by Adam. The rate falls to 0 over the second half of the steps."""
+    """Update ``weights`` in place by Adam. From half way on, the rate falls to 0."""
     means = {name: np.zeros_like(values) for name, values in weights.items()}
     squares = {name: np.zeros_like(values) for name, values in weights.items()}
     for step in range(1, n_steps + 1):

@@ -6,6 +6,7 @@ as their first axis and the windows, which are computed side by side, as their l
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ OUTSIDE = 0
 WINDOW_CORE, WINDOW_MARGIN = 384, 32
 _WINDOWS_AT_ONCE = 1_024
 _MAX_TRANSITION = 1.0
+_BATCH_SIZE, _LEARNING_RATE = 48, 0.04
 
 
 @dataclass(frozen=True)
@@ -49,17 +51,15 @@ class BiLstmCrf:
         """The score of each tag (row) being followed by each tag (column)."""
         return _MAX_TRANSITION * np.tanh(self.weights["transitions"])
 
-    def fit(
-        self, symbols: np.ndarray, tags: np.ndarray, n_steps: int, batch_size: int = 48, seed: int = 0
-    ) -> None:
+    def fit(self, symbols: np.ndarray, tags: np.ndarray, n_steps: int, seed: int = 0) -> None:
         """Train on windows of equal length."""
         rng = np.random.default_rng(seed)
 
         def batch_gradients() -> Weights:
-            batch = rng.integers(symbols.shape[1], size=batch_size)
+            batch = rng.integers(symbols.shape[1], size=_BATCH_SIZE)
             return self.gradients(symbols[:, batch], tags[:, batch])
 
-        descend(self.weights, batch_gradients, n_steps, rate=0.04)
+        descend(self.weights, batch_gradients, n_steps, _LEARNING_RATE)
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """Each tag's score at each place of each window."""
@@ -73,29 +73,11 @@ class BiLstmCrf:
         windows cannot disagree at a seam. Where the outside tag leads by more than any transitions
         can make up, that path is known to be outside, and only the stretches between are searched.
         """
-        transitions, lengths = self.transitions, np.diff(offsets)
-        most_gained = (transitions - transitions[:, :1]).max(0) + (transitions - transitions[0]).max(1)
-        text, number = spread(-(-lengths // WINDOW_CORE))
-        first, gap = offsets[text] + number * WINDOW_CORE, WINDOW_CORE + 2 * WINDOW_MARGIN
-        windows = sliding_window_view(np.insert(symbols, offsets.repeat(gap), PADDING), gap)
-        window_starts = first + (text + 1) * gap - WINDOW_MARGIN
-
-        places, scores = [np.empty(0, np.int64)], [np.empty((0, len(transitions)), np.float32)]
-        for batch in np.array_split(np.arange(len(text)), len(text) // _WINDOWS_AT_ONCE + 1):
-            emitted = self.emissions(windows[window_starts[batch]].T)[WINDOW_MARGIN:-WINDOW_MARGIN]
-            is_open = np.zeros((WINDOW_CORE, len(batch)), bool)
-            for rival in range(1, len(transitions)):
-                is_open |= emitted[:, rival] + most_gained[rival] > emitted[:, OUTSIDE]
-            window, step = np.divmod(np.flatnonzero(is_open.T), WINDOW_CORE)
-            at = first[batch[window]] + step
-            in_text = at < offsets[text[batch[window]] + 1]
-            places.append(at[in_text])
-            scores.append(emitted[step[in_text], :, window[in_text]])
-
-        places = np.concatenate(places)
+        found = self._open_places(symbols, offsets)
+        places, scores = (np.concatenate(parts) for parts in zip(*found))
         starts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | np.isin(places, offsets))
         tags = np.full(len(symbols), OUTSIDE, np.uint8)
-        tags[places] = viterbi(np.concatenate(scores), np.diff(starts, append=len(places)), transitions)
+        tags[places] = viterbi(scores, np.diff(starts, append=len(places)), self.transitions)
         return tags
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> Weights:
@@ -113,7 +95,8 @@ class BiLstmCrf:
         d_states = weights["output"].mT @ d_both
         gates, cells = (np.stack(part) for part in zip(*trace))
         admit, keep, show, candidate = (gates[:, :, part] for part in range(4))
-        earlier_cells, shown = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]]), np.tanh(cells)
+        earlier_cells = np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
+        shown = np.tanh(cells)
 
         d_gates = np.stack([candidate, earlier_cells, shown, admit * (1 - candidate**2)], axis=2)
         d_gates[:, :, :3] *= 2 * gates[:, :, :3] * (1 - gates[:, :, :3])
@@ -144,6 +127,29 @@ class BiLstmCrf:
             "transitions": d_transitions * squashing / tags.size,
         }
 
+    def _open_places(
+        self, symbols: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Score all windows, and give the places where a span is possible, with their scores."""
+        moves = self.transitions
+        gained_entering = (moves - moves[:, [OUTSIDE]]).max(axis=0)
+        most_gained = gained_entering + (moves - moves[OUTSIDE]).max(axis=1)
+
+        text, number = spread(-(-np.diff(offsets) // WINDOW_CORE))
+        first, width = offsets[text] + number * WINDOW_CORE, WINDOW_CORE + 2 * WINDOW_MARGIN
+        windows = sliding_window_view(np.insert(symbols, offsets.repeat(width), PADDING), width)
+        window_starts = first + (text + 1) * width - WINDOW_MARGIN
+
+        for batch in np.array_split(np.arange(len(text)), len(text) // _WINDOWS_AT_ONCE + 1):
+            emitted = self.emissions(windows[window_starts[batch]].T)[WINDOW_MARGIN:-WINDOW_MARGIN]
+            is_open = np.zeros((WINDOW_CORE, len(batch)), bool)
+            for rival in range(1, len(moves)):
+                is_open |= emitted[:, rival] + most_gained[rival] > emitted[:, OUTSIDE]
+            window, step = np.divmod(np.flatnonzero(is_open.T), WINDOW_CORE)
+            at = first[batch[window]] + step
+            in_text = at < offsets[text[batch[window]] + 1]
+            yield at[in_text], emitted[step[in_text], :, window[in_text]]
+
     def _recur(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
         """The gates' inputs at every step, and after the last. ``trace`` gets gates and cells."""
         gate_weights = self.weights["gates"]
@@ -212,7 +218,8 @@ def _crf_gradients(
     observed = (tags[:, None] == np.arange(len(moves))[:, None]).astype(float)
     excess = normalized(forward * backward / alone) - observed
     before = forward[:-1] / (forward[:-1] * (moves @ backward[1:])).sum(axis=1, keepdims=True)
-    d_transitions = (moves * (before @ backward[1:].mT) - observed[:-1] @ observed[1:].mT).sum(axis=0)
+    expected_moves = moves * (before @ backward[1:].mT)
+    d_transitions = (expected_moves - observed[:-1] @ observed[1:].mT).sum(axis=0)
     d_transitions[OUTSIDE] += excess[0].sum(axis=1)
     d_transitions[:, OUTSIDE] += excess[-1].sum(axis=1)
     return excess + alone - observed, d_transitions

@@ -86,7 +86,9 @@ class BacktrackingEncoder:
         self._reversed_tokens = ahocorasick.Automaton()
         for spelling, token in reachable.items():
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            self._shorter[token] = next((reachable[p] for p in prefixes if p in reachable), _NO_TOKEN)
+            self._shorter[token] = next(
+                (reachable[p] for p in prefixes if p in reachable), _NO_TOKEN
+            )
             self._length[token] = len(spelling)
             self._reversed_tokens.add_word(spelling[::-1], token)
         self._reversed_tokens.make_automaton()
@@ -96,7 +98,10 @@ class BacktrackingEncoder:
         length, shorter, compatible = self._length, self._shorter, self._compatible
         # Positions count from the end. Scanning backwards finds the tokens that start at each,
         # longest first.
-        longest = dict(reversed(list(self._reversed_tokens.iter(piece[::-1]))))
+        longest = {}
+        for position, token in self._reversed_tokens.iter(piece[::-1]):
+            if position not in longest:
+                longest[position] = token
         position, n_ids = len(piece) - 1, self._n_ids
         ids, dead_ends, token = [], set(), longest[position]
         while True:
@@ -121,7 +126,7 @@ class BacktrackingEncoder:
             if self._rank[left] > self._rank[right]:
                 undone_rank, left = self._rank[left], self._halves[left][1]
             elif self._rank[right] >= 0:
-                # Of two merges of equal rank the left one comes first, here the one across the seam.
+                # Of equal merges the left one comes first, here the one across the seam.
                 undone_rank, right = self._rank[right] + 1, self._halves[right][0]
             else:
                 return True
@@ -129,7 +134,7 @@ class BacktrackingEncoder:
 
 
 class BpeCodec:
-    """Encodes and decodes blocks of texts. The search tables are built where they are first used."""
+    """Encodes and decodes blocks of texts. Its tables are built where they are first used."""
 
     def __init__(
         self,

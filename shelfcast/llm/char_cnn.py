@@ -74,7 +74,8 @@ class CharCnn:
         scores = np.empty(len(values))
         for first in range(0, len(values), _VALUES_AT_ONCE):
             some = slice(first, first + _VALUES_AT_ONCE)
-            scores[some] = self._hidden(self._pool(*_windows(values[some]))) @ self.weights["output"]
+            pooled = self._pool(*_windows(values[some]))
+            scores[some] = self._hidden(pooled) @ self.weights["output"]
         return scores
 
     def gradients(self, values: Sequence[InContext], labels: np.ndarray) -> Weights:
@@ -104,7 +105,9 @@ class CharCnn:
         }
 
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inputs = _with_ones(self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1))
+        inputs = _with_ones(
+            self.weights["embedding"].take(windows, axis=0).reshape(len(windows), -1)
+        )
         return inputs, np.maximum(inputs @ self.weights["filters"].T, 0)
 
     def _pool(self, windows: np.ndarray, zone: np.ndarray) -> np.ndarray:

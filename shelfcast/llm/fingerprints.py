@@ -52,7 +52,9 @@ class EditEmbedding:
         starts, ends = offsets[rows], offsets[rows + 1]
         prints = np.zeros((len(texts), self.n_walks, self.n_samples), np.uint8)
         for walk, dwell in enumerate(dwells):
-            n_steps = np.array([dwell[start:end].sum() for start, end in zip(starts, ends)], np.int64)
+            n_steps = np.array(
+                [dwell[start:end].sum() for start, end in zip(starts, ends)], np.int64
+            )
             steps = self._sampled_steps(walk, n_steps)
             written = np.empty(steps.shape, np.uint64)
             for row, (start, end) in enumerate(zip(starts, ends)):
@@ -128,25 +130,33 @@ class EditLikeness:
         rng, n_bits = np.random.default_rng(self.embedding.seed), 8 * self.embedding.n_samples
         keys = np.empty((len(texts), self.embedding.n_walks * self.bands_per_walk), np.uint64)
         for band in range(keys.shape[1]):
-            sampled = band // self.bands_per_walk * n_bits + rng.choice(n_bits, self.band_bits, False)
+            sampled = band // self.bands_per_walk * n_bits + rng.choice(
+                n_bits, self.band_bits, False
+            )
             keys[:, band] = (bits[:, sampled] + 1) @ salts(sampled, band)
         strings = texts.to_pylist()
         return struct_of(
             size=pa.array(map(len, strings), pa.int64()),
-            digest=pa.array((hashlib.sha256(text.encode()).digest() for text in strings), pa.binary()),
+            digest=pa.array(
+                (hashlib.sha256(text.encode()).digest() for text in strings), pa.binary()
+            ),
             bands=row_lists(keys.view(np.int64)),
         )
 
 
 def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding()) -> Column:
     """The whole text's binary fingerprint. Equal texts get equal ones, and null counts as empty."""
-    return map_texts(text, lambda texts: row_binaries(embedding.embed(texts)), "binary", _BLOCK_BYTES)
+    return map_texts(
+        text, lambda texts: row_binaries(embedding.embed(texts)), "binary", _BLOCK_BYTES
+    )
 
 
 def likeness(ours: Column, theirs: Column) -> Column:
-    """The share of bytes in which two fingerprints agree: 1 for equal texts, near 0 for unrelated."""
+    """The share of equal bytes in two fingerprints: 1 for equal texts, near 0 for unrelated."""
     places = F.sequence(F.lit(1), F.length(ours))
-    agreeing = F.filter(places, lambda at: F.substr(ours, at, F.lit(1)) == F.substr(theirs, at, F.lit(1)))
+    agreeing = F.filter(
+        places, lambda at: F.substr(ours, at, F.lit(1)) == F.substr(theirs, at, F.lit(1))
+    )
     return F.size(agreeing) / F.length(ours)
 
 
@@ -190,7 +200,7 @@ def edit_distance_groups(docs: DataFrame, rule: EditLikeness = EditLikeness()) -
 
 
 def within_edits(ours: str, theirs: str, max_edits: int) -> bool:
-    """Whether the edit distance is at most ``max_edits``, by how far each diagonal gets per edit."""
+    """Whether the distance is at most ``max_edits``, by how far each diagonal gets per edit."""
     reached = {0: -1}
     for n_edits in range(max_edits + 1):
         before, reached = reached, {}
@@ -237,6 +247,7 @@ def _walk(classes: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.nda
     n_walks, lengths = len(table), np.diff(offsets)
     walk, step, _ = np.ogrid[:n_walks, :_COIN_PERIOD, :1]
     following = ((walk * _COIN_PERIOD + (step + table) % _COIN_PERIOD) * _COIN_CLASSES).ravel()
+    # A move holds the next state in its upper bits and the steps spent in its lowest byte.
     moves = (following | table.ravel()).astype(np.int32)
 
     longest_first = np.argsort(-lengths)
@@ -256,6 +267,6 @@ def _walk(classes: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> np.nda
     for position, text in enumerate(longest_first[:_FEWEST_IN_STEP]):
         rest = slice(offsets[text] + len(n_running), offsets[text + 1])
         for dwell, move in zip(dwells, states[:, position].tolist()):
-            moved = [move := one_move[move & -_COIN_CLASSES | c] for c in classes[rest].tobytes()]
-            dwell[rest] = np.array(moved, np.int32)
+            moved = (move := one_move[move & -_COIN_CLASSES | c] for c in classes[rest].tobytes())
+            dwell[rest] = np.fromiter(moved, np.int32)
     return dwells

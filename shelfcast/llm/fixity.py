@@ -1,9 +1,9 @@
 """Auditing replicas of a web archive with Merkle trees.
 
 Each file of each replica gets a tree: records are the leaves, and a node stands for a fixed range
-of byte offsets, so the same node of two replicas covers the same part of the file. Equal roots prove
-equal files. Where roots differ, only the children of differing nodes are compared, and only the
-records found that way are read again to tell which replica is at fault.
+of byte offsets, so the same node of two replicas covers the same part of the file. Equal roots
+prove equal files. Where roots differ, only the children of differing nodes are compared, and only
+the records found that way are read again to tell which replica is at fault.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.blocks import map_batches
@@ -81,7 +81,9 @@ def build_forest(records: DataFrame, range_bytes: int, fanout: int) -> MerkleFor
         widths.append(widths[-1] * fanout)
 
     children = F.sort_array(F.collect_list(F.struct("offset", "digest")))
-    listed = F.transform(children, lambda child: F.concat_ws(":", child.offset, F.hex(child.digest)))
+    listed = F.transform(
+        children, lambda child: F.concat_ws(":", child.offset, F.hex(child.digest))
+    )
     combined = F.unhex(F.sha2(F.array_join(listed, ","), 256))
     for width in widths:
         digest = F.when(F.size(children) == 1, children[0]["digest"]).otherwise(combined)
@@ -100,7 +102,7 @@ def descend_to_records(forest: MerkleForest, n_replicas: int) -> DataFrame:
     return keep_matching(nodes, _differing(nodes, n_replicas))
 
 
-def _range_start(width: int):
+def _range_start(width: int) -> Column:
     return F.col("offset") - F.col("offset") % width
 
 
@@ -115,7 +117,9 @@ def _for_every_replica(rows: DataFrame, keys: Sequence[str], replicas: Sequence[
     values = F.struct(*(name for name in rows.columns if name not in (*keys, "replica")))
     held = F.map_from_entries(F.collect_list(F.struct("replica", values))).alias("held")
     spread = rows.groupBy(*keys).agg(held).withColumn("replica", F.explode(F.lit(replicas)))
-    return spread.withColumn("own", F.col("held")[F.col("replica")]).select(*keys, "replica", "own.*")
+    return spread.withColumn("own", F.col("held")[F.col("replica")]).select(
+        *keys, "replica", "own.*"
+    )
 
 
 def _compare_roots(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
@@ -131,12 +135,16 @@ def _compare_roots(forest: MerkleForest, replicas: Sequence[str]) -> DataFrame:
 
 def _blame(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     located = suspects.select("archive", "offset", "replica", "length", "digest", "uri")
-    checked = map_batches(located, _self_check, f"{located.drop('uri').schema.toDDL()}, sound boolean")
+    checked = map_batches(
+        located, _self_check, f"{located.drop('uri').schema.toDDL()}, sound boolean"
+    )
 
     place, sound = Window.partitionBy("archive", "offset"), F.col("sound")
     votes = F.count_if(sound).over(Window.partitionBy("archive", "offset", "digest"))
-    counted = _for_every_replica(checked, ["archive", "offset"], replicas).withColumn("votes", votes)
-    counted = counted.withColumn("most_votes", F.max("votes").over(place))
+    counted = _for_every_replica(checked, ["archive", "offset"], replicas)
+    counted = counted.withColumn("votes", votes).withColumn(
+        "most_votes", F.max("votes").over(place)
+    )
     leads = F.col("votes") == F.col("most_votes")
     is_expected = 2 * F.count("digest").over(place) >= len(replicas)
     fault = (

@@ -145,7 +145,9 @@ def keep_identified(
     By default that is any learned language. Repeated rows stay or go together.
     """
     wanted = list(model.languages if languages is None else languages)
-    judged = docs.select(F.struct("*").alias("row"), identify_language("text", model).alias("found"))
+    judged = docs.select(
+        F.struct("*").alias("row"), identify_language("text", model).alias("found")
+    )
     is_clear = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
     return judged.filter(is_clear).select("row.*")
 
@@ -211,4 +213,6 @@ def _commonest(counts: DataFrame, max_features: int) -> DataFrame:
         .withColumn("n_words", F.min_by("total", "size").over(Window.partitionBy("lang")))
     )
     with_cuts = join_lookup(stepped, cuts, table)
-    return with_cuts.filter("step >= lowest_step").select("lang", "feature", "n", "total", "n_words")
+    return with_cuts.filter("step >= lowest_step").select(
+        "lang", "feature", "n", "total", "n_words"
+    )

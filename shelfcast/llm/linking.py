@@ -32,7 +32,7 @@ class Likeness(Protocol):
     """What makes two texts near duplicates, and how to find those that may be."""
 
     def signature(self, text: str) -> Column:
-        """A struct of the content's ``size``, its ``digest`` (null: links to none) and ``bands``."""
+        """The content's ``size``, its ``digest`` (null: links to nothing) and its ``bands``."""
 
     def content(self, text: str) -> Column:
         """All of the text that verification needs."""
@@ -111,7 +111,7 @@ def _contents(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFr
 
 
 def _with_contents(nodes: DataFrame, contents: DataFrame) -> DataFrame:
-    """The contents of some nodes, with what else is known of these. Contents are the larger side."""
+    """The contents of some nodes, with what else is known of these nodes."""
     known = nodes.withColumn("is_wanted", F.lit(True))
     return join_lookup(contents, known, ["node"]).filter("is_wanted").drop("is_wanted")
 
@@ -119,9 +119,8 @@ def _with_contents(nodes: DataFrame, contents: DataFrame) -> DataFrame:
 def _leader_links(buckets: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     followers = buckets.filter("node != leader").groupBy("node")
     pairs = materialize(followers.agg(F.mode("leader", deterministic=True).alias("leader")))
-    leaders = keep_matching(
-        contents.select("node", "content").toDF("leader", "other"), pairs.select("leader").distinct()
-    )
+    as_leaders = contents.select("node", "content").toDF("leader", "other")
+    leaders = keep_matching(as_leaders, pairs.select("leader").distinct())
     following = _with_contents(pairs, contents)
     compared = join_lookup(following, leaders, ["leader"], pairs.groupBy("leader").count())
     linked = compared.filter(likeness.is_link(F.col("content"), F.col("other")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -45,7 +46,9 @@ class ShingleLikeness:
 
     def signature(self, text: str) -> Column:
         """The set's size, digest and band keys."""
-        return map_texts(text, self._signatures, "struct<size:long,digest:binary,bands:array<long>>")
+        return map_texts(
+            text, self._signatures, "struct<size:long,digest:binary,bands:array<long>>"
+        )
 
     def content(self, text: str) -> Column:
         """The full set."""
@@ -137,7 +140,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, likeness: ShingleLikeness = ShingleLikeness()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, likeness: ShingleLikeness = ShingleLikeness()
+) -> DataFrame:
     """Keep the first document of each group, with all its columns.
 
     Of rows that share an id, one stays. Rows without an id all stay.
@@ -158,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: ShingleLikeness = ShingleLik
     return staying.select("row.*")
 
 
-def _incidence(sets: pa.ListArray, shingles: pd.Index):
+def _incidence(sets: pa.ListArray, shingles: pd.Index) -> Iterator[np.ndarray]:
     """Which set has which of ``shingles``, as a series of narrow 0/1 matrices."""
     columns = shingles.get_indexer(sets.flatten().to_numpy())
     order = np.argsort(columns)

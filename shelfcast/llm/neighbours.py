@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +37,9 @@ class BitQuantizer:
     def around(cls, centre: np.ndarray, seed: int = 0) -> BitQuantizer:
         """Draw a uniformly random rotation."""
         n_bits = max(_MIN_BITS, 64 * math.ceil(len(centre) / 64))
-        basis, triangle = np.linalg.qr(np.random.default_rng(seed).normal(size=(n_bits, len(centre))))
+        basis, triangle = np.linalg.qr(
+            np.random.default_rng(seed).normal(size=(n_bits, len(centre)))
+        )
         return cls(centre, (basis * np.sign(np.diag(triangle))).T.astype(np.float32))
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,11 +121,13 @@ def search(
         partners = F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1)))
         return blocked.withColumn(other, partners).groupBy(*n_blocks)
 
-    search_tile = partial(_search_tile, index.quantizer, k, n_errors)
+    def search_tile(some_queries: pa.Table, block: pa.Table) -> pa.Table:
+        return _search_tile(index.quantizer, k, n_errors, some_queries, block)
+
     found = (
         tiles(wanted, "query_block", "index_block")
         .cogroup(tiles(index.rows, "index_block", "query_block"))
-        .applyInArrow(lambda a, b: search_tile(a, b), "query_id long, vec_id long, score double")
+        .applyInArrow(search_tile, "query_id long, vec_id long, score double")
     )
     nearest = top_rows(found, ["query_id"], [F.col("score"), F.col("vec_id")], k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")

@@ -40,7 +40,7 @@ def cut_into_pieces(
 
     A document's first piece takes the remainder, so its later ones are full. The columns are
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``. A null
-    or empty text is one piece of ``end_id`` alone. Every row is cut, even if repeated or without id.
+    or empty text is one piece of ``end_id`` alone. Repeated rows and rows without id are cut too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
@@ -58,10 +58,14 @@ def cut_into_pieces(
                 "piece": piece.astype(np.int32),
                 "start": start,
                 "length": end - start,
-                "ids_crc32": np.array([zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)], np.int64),
+                "ids_crc32": np.array(
+                    [zlib.crc32(ids[a:b]) for a, b in pairwise(bounds)], np.int64
+                ),
             }
             if with_ids:
-                columns["ids"] = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
+                columns["ids"] = pa.ListArray.from_arrays(
+                    bounds.astype(np.int32), ids.view(np.int32)
+                )
             yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -82,7 +86,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     stored = materialize_as_table(
         pieces.drop("sequence_id", "offset").select(
-            F.monotonically_increasing_id().alias("id"), size.alias("size"), F.struct("*").alias("row")
+            F.monotonically_increasing_id().alias("id"),
+            size.alias("size"),
+            F.struct("*").alias("row"),
         )
     )
     # No two pieces of over half the capacity go together, so each starts a sequence unopposed.
@@ -101,7 +107,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """From packed pieces with ``ids``: each sequence's ``ids``, ``doc_ids`` and their ``offsets``."""
+    """From packed pieces with ``ids``: each sequence's ``ids``, ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.flatten(parts["ids"]).alias("ids"),

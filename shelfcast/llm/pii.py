@@ -94,8 +94,12 @@ class PiiTagger:
         for row in tagged.keys() | set(np.flatnonzero(may_match).tolist()):
             text = texts[row].as_py()
             matches = rule_spans(text)
-            added = [span for span in clear_of(tagged.get(row, ()), matches) if _holds_up(span, text)]
-            found[row] = sorted(matches + added, key=lambda span: (KINDS.index(span.kind), span.start))
+            added = [
+                span for span in clear_of(tagged.get(row, ()), matches) if _holds_up(span, text)
+            ]
+            found[row] = sorted(
+                matches + added, key=lambda span: (KINDS.index(span.kind), span.start)
+            )
         return found
 
     def _tagged(self, texts: pa.Array) -> dict[int, list[Span]]:

@@ -25,7 +25,7 @@ END_OF_DOCUMENT_ID = 2
 
 
 def load_codec(tokenizer_dir: str | None = None) -> bpe.BpeCodec:
-    """The byte-level vocabulary of 50,257 ids in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
+    """The 50,257-token vocabulary in ``tokenizer_dir``, by default ``$TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("Pass the folder that holds byte_bpe_50k.json, or set TOKENIZER_DIR")

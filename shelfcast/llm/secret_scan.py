@@ -51,6 +51,7 @@ _TRAINING_STEPS = 400
 # Made-up secrets to learn from, and harmless values that look similar.
 _SECRET_NAME = "{pwd|pass|db_pass|passphrase|password|auth|credential|private_key|access_key|token}"
 _ASSIGN = """{=|: | = |="|: '| = "}"""
+_PLACEHOLDER = "{<your-key-here>|********|xxxxxxxx|REDACTED|$SECRET_NAME|os.environ}"
 SHAPES = {
     "secret": (
         _SECRET_NAME + _ASSIGN + "{p8-24}",
@@ -61,7 +62,7 @@ SHAPES = {
         "{AKIA|ASIA}{X16}",
     ),
     "harmless": (
-        _SECRET_NAME + _ASSIGN + "{<your-key-here>|********|xxxxxxxx|REDACTED|$SECRET_NAME|os.environ}",
+        _SECRET_NAME + _ASSIGN + _PLACEHOLDER,
         "{l3-9}" + _ASSIGN + "{u0-1}{l6-12}{.||}",
         "{l3-9}" + _ASSIGN + "{l3-8}{_|-|/|.}{l3-8}{d0-2}",
         "{id|size|date|version|order}" + _ASSIGN + "{d4}{-|.|}{d2}{-|.|}{d2-8}",
@@ -115,7 +116,7 @@ class SecretScanner:
 
 
 def rule_spans(text: str) -> list[Span]:
-    """Each pattern's leftmost matches that do not overlap, less assignments of too short a value."""
+    """Each pattern's leftmost matches that do not overlap, less assignments of short values."""
     return [
         Span(kind, *match.span())
         for kind, pattern in _RULES.items()
@@ -191,7 +192,9 @@ def fit_scanner(findings: Sequence[Finding], min_recall: float, seed: int = 0) -
 
     network, training = CharCnn.untrained(seed=seed), np.flatnonzero(fifth < 3)
     if len(training):
-        network.fit([contexts[row] for row in training], labels[training], _TRAINING_STEPS, seed=seed)
+        network.fit(
+            [contexts[row] for row in training], labels[training], _TRAINING_STEPS, seed=seed
+        )
     scores = _as_matrix(network.logits(contexts))
     calibration = fit_logistic(scores, _smoothed(np.where(fifth == 3, labels, np.nan)))
 
@@ -207,8 +210,8 @@ def recall_threshold(chances: np.ndarray, min_recall: float, confidence: float =
     """The highest threshold that keeps ``min_recall`` of new secrets.
 
     ``chances`` are those of held-out secrets. A threshold at the one of rank ``k`` loses too many
-    only if fewer than ``k`` of them fell among the lowest ``1 - min_recall``, a binomial event. With
-    too few secrets for that ``confidence``, the lowest is taken; with none, nothing passes.
+    only if fewer than ``k`` of them fell among the lowest ``1 - min_recall``, a binomial event.
+    With too few secrets for that ``confidence``, the lowest is taken; with none, nothing passes.
     """
     n, k = len(chances), np.arange(1, len(chances))
     if not n:
@@ -231,7 +234,9 @@ def find_secrets(text: Column | str, scanner: SecretScanner) -> Column:
 
 def _in_context(text: str, span: Span) -> InContext:
     before = text[max(span.start - _CONTEXT_BEFORE, 0) : span.start]
-    return InContext(before, text[span.start : span.end], text[span.end : span.end + _CONTEXT_AFTER])
+    return InContext(
+        before, text[span.start : span.end], text[span.end : span.end + _CONTEXT_AFTER]
+    )
 
 
 def _as_matrix(logits: np.ndarray) -> SparseMatrix:

@@ -1,4 +1,4 @@
-"""Sets of word shingles, and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
+"""Shingle sets and their fast similarity sketches (Dahlgaard, Knudsen and Thorup, 2017)."""
 
 from __future__ import annotations
 
@@ -44,7 +44,9 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return hashes[is_new[:-1]], bounds - np.searchsorted(repeats, bounds)
 
 
-def fast_sketches(hashes: np.ndarray, offsets: np.ndarray, n_bins: int, seed: int = 0) -> np.ndarray:
+def fast_sketches(
+    hashes: np.ndarray, offsets: np.ndarray, n_bins: int, seed: int = 0
+) -> np.ndarray:
     """A row of ``n_bins`` values for each set. Two rows agree in a bin with Jaccard probability.
 
     In each of the first ``n_bins`` rounds every element is hashed to a bin and a value. In each of
@@ -62,7 +64,8 @@ def fast_sketches(hashes: np.ndarray, offsets: np.ndarray, n_bins: int, seed: in
 def band_keys(sketches: np.ndarray, band_size: int) -> np.ndarray:
     """A signed 64-bit key for each ``band_size`` neighbouring bins."""
     placed = mix(sketches + salts(np.arange(sketches.shape[1])))
-    return np.add.reduceat(placed, np.arange(0, sketches.shape[1], band_size), axis=1).view(np.int64)
+    band_starts = np.arange(0, sketches.shape[1], band_size)
+    return np.add.reduceat(placed, band_starts, axis=1).view(np.int64)
 
 
 def _fill(sketches: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, seed: int) -> None:

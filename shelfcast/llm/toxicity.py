@@ -92,6 +92,7 @@ def with_seeded_categories(
     A toxic text is in each category of which it has a seed word; a harmless one is in none. The
     seed words never decide whether a text is toxic.
     """
+
     def label(words: Sequence[str]) -> Column:
         pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, words))})\b"
         return (F.col("toxic").cast("boolean") & whole_text("text").rlike(pattern)).cast("int")
@@ -149,7 +150,7 @@ def is_flagged(chances: Column, chain: ToxicityChain, category: str | None = Non
 
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
-    """Keep, with all their columns, the rows whose ``text`` the chain's last model does not flag."""
+    """Keep, with all their columns, the rows whose ``text`` the chain does not flag."""
     scored = docs.select(F.struct("*").alias("row"), toxicity("text", chain).alias("chances"))
     return scored.filter(~is_flagged(F.col("chances"), chain)).select("row.*")
 

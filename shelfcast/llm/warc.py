@@ -36,7 +36,9 @@ _CHUNK_BYTES = 4 << 20
 _LOOKAHEAD_BYTES = 1_024
 
 _RECORD_COLUMNS = ("replica", "archive", "uri", "offset", "length", "digest")
-_RECORD_SCHEMA = "replica string, archive string, uri string, offset long, length long, digest binary"
+_RECORD_SCHEMA = (
+    "replica string, archive string, uri string, offset long, length long, digest binary"
+)
 
 
 def write_archives(
@@ -65,12 +67,16 @@ def write_archives(
                     if n_bytes >= max_bytes:
                         break
             files.move(unfinished, posixpath.join(root, name))
-            yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
+            yield pa.record_batch(
+                {"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]}
+            )
 
     files, root = locate_in_task(folder)
     files.create_dir(root)
     values = pages.select(*(whole_text(name).alias(name) for name in ("page_id", "url", "html")))
-    return materialize(values.mapInArrow(write_partition, "archive string, n_records long, n_bytes long"))
+    return materialize(
+        values.mapInArrow(write_partition, "archive string, n_records long, n_bytes long")
+    )
 
 
 def hash_records(
@@ -89,7 +95,9 @@ def hash_records(
         files = reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
         uri = F.col("_metadata.file_path")
         within = F.substr(uri, F.lit(len(child(uri_of(spark, folder), "")) + 1))
-        return files.select(F.lit(name), within, uri, "length").toDF("name", "within", "uri", "size")
+        return files.select(F.lit(name), within, uri, "length").toDF(
+            "name", "within", "uri", "size"
+        )
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for name, within, uri, _, first in zip(*batch.to_pydict().values()):
@@ -100,7 +108,9 @@ def hash_records(
     files = reduce(DataFrame.union, (listing(*replica) for replica in replicas.items()))
     firsts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
     splits = files.withColumn("first", F.explode(firsts))
-    return map_batches(splits.repartition(shuffle_partitions(spark), "uri", "first"), scan, _RECORD_SCHEMA)
+    return map_batches(
+        splits.repartition(shuffle_partitions(spark), "uri", "first"), scan, _RECORD_SCHEMA
+    )
 
 
 def open_archive(uri: str) -> pa.NativeFile:
@@ -159,7 +169,7 @@ def _gzipped_record(page_id: str, url: str, html: str, date: str) -> bytes:
 
 
 def _records_from(uri: str, first: int, stop: int) -> Iterator[tuple[int, int, bytes]]:
-    """Offset, length and digest of the records that start in a range; the last may end beyond it."""
+    """Offset, length and digest of the records that start in a range, wherever they end."""
     with open_archive(uri) as file:
         start, digest = None, hashlib.sha256()
         for base in range(first, file.size(), _CHUNK_BYTES):
@@ -182,7 +192,9 @@ def _records_from(uri: str, first: int, stop: int) -> Iterator[tuple[int, int, b
 def _record_starts(chunk: bytes, is_gzipped: bool) -> set[int]:
     marks = (_GZIP_MAGIC if is_gzipped else _VERSION_LINE).finditer(chunk)
     starts = (mark.start() for mark in marks if mark.start() < _CHUNK_BYTES)
-    return {at for at in starts if not is_gzipped or _opens_record(chunk[at : at + _LOOKAHEAD_BYTES])}
+    return {
+        at for at in starts if not is_gzipped or _opens_record(chunk[at : at + _LOOKAHEAD_BYTES])
+    }
 
 
 def _opens_record(member: bytes) -> bool:

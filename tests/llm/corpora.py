@@ -23,7 +23,9 @@ CLASHING = ("row", "found", "chances", "kept", "node", "size", "id", "label", "k
 
 def prose(seed: int, n_words: int = 80, lang: str = "aa") -> str:
     chance = random.Random(seed)
-    words = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words))
+    words = (
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(n_words)
+    )
     return " ".join(words)
 
 

@@ -32,7 +32,9 @@ FRAGMENTS = [" ", "  ", "\n", "'s", "'", ".", "!", "the", "a", "é", "\xa0", "1"
 
 
 @settings(max_examples=300, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), max_size=4)
+)
 def test_any_text_gets_the_librarys_ids_and_comes_back(codec, library_tokenizer, texts):
     ids, offsets = codec.encode(pa.array(texts, pa.string()))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [
@@ -42,12 +44,16 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(codec, library_tokenizer,
 
 
 def test_backtracking_equals_merging_by_rank_on_every_short_word():
-    merges = [("a", "a"), ("a", "b"), ("b", "a"), ("aa", "b"), ("ab", "ab"), ("a", "ba"), ("aa", "a")]
+    merges = [
+        ("a", "a"), ("a", "b"), ("b", "a"), ("aa", "b"), ("ab", "ab"), ("a", "ba"), ("aa", "a")
+    ]
     tokens = [*map(chr, range(256)), *map("".join, merges)]
     encoder = bpe.BacktrackingEncoder({token: n for n, token in enumerate(tokens)}, merges)
 
     def merged(parts: list[str]) -> list[str]:
-        while ranked := [(merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges]:
+        while ranked := [
+            (merges.index(p), at) for at, p in enumerate(pairwise(parts)) if p in merges
+        ]:
             _, at = min(ranked)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts

@@ -87,7 +87,9 @@ def test_verification_equals_the_full_distance_table(ours, theirs, max_edits):
 
 def test_groups_equal_those_of_all_pairs(spark):
     originals = [prose(number, 900) for number in range(8)]
-    texts = [edited(text, n, n + seed) for seed, text in enumerate(originals) for n in (12, 0, 2, 3)]
+    texts = [
+        edited(text, n, n + seed) for seed, text in enumerate(originals) for n in (12, 0, 2, 3)
+    ]
     texts += [originals[0] + "tail" * n for n in (5, 3, 1)] + ["", None, originals[1]]
     links = [
         (a, b)

@@ -62,7 +62,9 @@ def test_each_kind_of_damage_is_located_and_blamed_on_its_replica(spark, tmp_pat
         *[("y.warc", replica, OFFSETS[30], "disputed") for replica in "abc"],
     ]
     roots = tuples(audit.roots, "archive", "n_records", "roots_agree")
-    assert roots[:6] == [*[("only.warc", n, False) for n in (0, 0, 1)], *[("sub/é ok.warc", 60, True)] * 3]
+    assert roots[:6] == [
+        *[("only.warc", n, False) for n in (0, 0, 1)], *[("sub/é ok.warc", 60, True)] * 3
+    ]
 
 
 def test_the_descent_reads_only_below_differing_nodes(spark):
@@ -95,7 +97,9 @@ def test_records_are_the_same_however_files_are_split(spark, tmp_path):
 
 def test_written_archives_hold_every_page_once(spark, tmp_path):
     pages = [(n, f"https://example.org/{n}", prose(n, 300)) for n in range(20)]
-    pages += [(None, None, None), (1, "https://example.org/a\r\nb", "é\r\n\r\nWARC/1.0\r\n"), pages[0]]
+    pages += [
+        (None, None, None), (1, "https://example.org/a\r\nb", "é\r\n\r\nWARC/1.0\r\n"), pages[0]
+    ]
     table = with_clashing_columns(frame(spark, pages, PAGE_SCHEMA).coalesce(2))
     written = warc.write_archives(table, str(tmp_path), CAPTURED_AT, max_bytes=3_000)
     assert sum(n for (n,) in tuples(written, "n_records")) == len(pages) and written.count() > 2

@@ -14,7 +14,9 @@ from tests.building import frame, tuples
 from tests.llm.corpora import SYLLABLES, prose, rows_of, texts_of, values_of, with_clashing_columns
 
 SCHEMA = "text string, lang string"
-TRAINING = [(prose(n, 40 - 5 * k, lang), lang) for k, lang in enumerate(SYLLABLES) for n in range(5)]
+TRAINING = [
+    (prose(n, 40 - 5 * k, lang), lang) for k, lang in enumerate(SYLLABLES) for n in range(5)
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,19 +37,25 @@ def plain_scores(text: str) -> dict[str, float]:
 
     def log_frequency(word: str, lang: str) -> float:
         for size in (0, 5, 4, 3, 2, 1):
-            known = [f for f in features(word, size) if any(f in counts[k, size] for k in SYLLABLES)]
+            known = [
+                f for f in features(word, size) if any(f in counts[k, size] for k in SYLLABLES)
+            ]
             if known:
                 own = counts[lang, size]
                 return np.mean([math.log10(own[f] / own.total()) if own[f] else -7 for f in known])
         return -7
 
-    odds = {k: 10 ** np.mean([log_frequency(w, k) for w in text.lower().split()]) for k in SYLLABLES}
+    odds = {
+        k: 10 ** np.mean([log_frequency(w, k) for w in text.lower().split()]) for k in SYLLABLES
+    }
     return {lang: value / sum(odds.values()) for lang, value in odds.items()}
 
 
 def test_scores_equal_a_plain_backoff(spark, model):
     texts = ["ka", "KA Wü", "kalomitansure öchwüzergäschi", "qqkq xyz", "e", "жа ka lo be zzz"]
-    for text, found in zip(texts, values_of(texts_of(spark, texts), identify_language("text", model))):
+    for text, found in zip(
+        texts, values_of(texts_of(spark, texts), identify_language("text", model))
+    ):
         scores = plain_scores(text)
         assert found == (max(scores, key=scores.get), pytest.approx(max(scores.values())))
 

@@ -45,7 +45,9 @@ def hard_corpus() -> list[str | None]:
     texts += ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i j", "la " * 9, "la " * 500]
     texts += [reworded(prose(3, 100), range(5, 5 + 10 * step, 10)) for step in range(0, 10, 2)]
     texts += [f"{passage} {prose(10 + n, chance.randint(5, 60))}" for n in range(120)]
-    texts += [reworded(base, chance.sample(range(150), chance.randint(2, 4)), n) for n in range(150)]
+    texts += [
+        reworded(base, chance.sample(range(150), chance.randint(2, 4)), n) for n in range(150)
+    ]
     texts += [prose(4)] * 100 + [prose(5, 40_000), reworded(prose(5, 40_000), range(0, 40_000, 50))]
     chance.shuffle(texts)
     return texts
@@ -79,7 +81,8 @@ def test_an_empty_table_has_no_groups(spark):
 def test_sketches_fill_every_bin_and_concentrate_on_the_similarity(size):
     elements = np.random.default_rng(size).integers(2**63, size=(200, size), dtype=np.uint64)
     whole, part = (
-        fast_sketches(elements[:, :n].ravel(), np.arange(201) * n, 128) for n in (size, size * 3 // 4)
+        fast_sketches(elements[:, :n].ravel(), np.arange(201) * n, 128)
+        for n in (size, size * 3 // 4)
     )
     agreement = (whole == part).mean(axis=1)
     assert (part != EMPTY_BIN).all()

@@ -59,4 +59,5 @@ def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
 @pytest.mark.parametrize("n_copies", [0, 1, 2])
 def test_tables_with_no_vectors_or_only_their_centre(spark, n_copies):
     table = frame(spark, [(number, [3.0, 4.0]) for number in range(n_copies)], SCHEMA)
-    assert tuples(search(build_index(table), table), "score") == [(0.0,)] * n_copies * (n_copies - 1)
+    found = search(build_index(table), table)
+    assert tuples(found, "score") == [(0.0,)] * n_copies * (n_copies - 1)

@@ -12,7 +12,9 @@ from shelfcast.llm.bilstm_crf import WINDOW_CORE, WINDOW_MARGIN, BiLstmCrf, vite
 from shelfcast.llm.blocks import offsets_of
 from shelfcast.llm.char_cnn import CharCnn, InContext
 
-VALUES = [InContext("key=", "aB3dé", " x"), InContext("", "z", ""), InContext("a ", "word" * 9, ".")]
+VALUES = [
+    InContext("key=", "aB3dé", " x"), InContext("", "z", ""), InContext("a ", "word" * 9, ".")
+]
 
 
 def in_double_precision(network):
@@ -72,7 +74,9 @@ def test_windows_reconcile_to_one_viterbi_path_through_the_whole_text():
     width = WINDOW_CORE + 2 * WINDOW_MARGIN
     for text, start in zip(texts[1:], offsets[1:]):
         padded = np.pad(text, (WINDOW_MARGIN, width))
-        windows = np.column_stack([padded[at : at + width] for at in range(0, len(text), WINDOW_CORE)])
+        windows = np.column_stack(
+            [padded[at : at + width] for at in range(0, len(text), WINDOW_CORE)]
+        )
         cores = network.emissions(windows)[WINDOW_MARGIN:-WINDOW_MARGIN]
         scores = np.concatenate(np.moveaxis(cores, 2, 0))[: len(text)]
         expected = viterbi(scores, np.array([len(text)]), network.transitions)

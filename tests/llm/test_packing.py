@@ -37,7 +37,9 @@ def assert_gapless(packed: pd.DataFrame, capacity: int) -> None:
     ids=["mixed", "ties"],
 )
 def test_packing_is_valid_and_as_tight_as_best_fit_decreasing(spark, lengths):
-    pieces = with_clashing_columns(frame(spark, list(enumerate(lengths)), "offset int, length long"))
+    pieces = with_clashing_columns(
+        frame(spark, list(enumerate(lengths)), "offset int, length long")
+    )
     packed = pack(pieces).toPandas()
     assert list(packed.columns) == [*pieces.columns[1:], "sequence_id", "offset"]
     assert sorted(packed.length) == sorted(lengths)
@@ -62,7 +64,9 @@ def test_sequences_hold_every_documents_ids_in_order(spark, codec, library_token
         assert (own.length[1:] == 16).all()
         for piece in own.itertuples():
             ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
-            assert (piece.start, piece.ids_crc32) == (len(restored), zlib.crc32(np.array(ids, "<u4")))
+            assert (piece.start, piece.ids_crc32) == (
+                len(restored), zlib.crc32(np.array(ids, "<u4"))
+            )
             restored += ids
         assert restored == expected
 

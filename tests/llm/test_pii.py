@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -85,13 +85,15 @@ def test_odd_and_very_long_texts(spark, tagger):
     found = texts_of(spark, texts).withColumn("found", pii.find_personal_data("text", tagger))
     lists = ["", "", "email:11:24,ip:2:10", "email:209004:209010"]
     assert values_of(found, F.struct(*summarize(F.col("found"), pii.KINDS))) == [
-        (each.count("email"), each.count("ip"), 0, 0, hashlib.sha256(each.encode()).hexdigest(), each)
+        (each.count("email"), each.count("ip"), 0, 0, sha256(each.encode()).hexdigest(), each)
         for each in lists
     ]
 
 
 def test_redaction_keeps_rows_and_columns_and_merges_overlaps(spark, tagger):
-    rows = [(1, "to a@example.org now"), (1, "to a@example.org now"), (2, None), (None, "x@10.0.0.1")]
+    rows = [
+        (1, "to a@example.org now"), (1, "to a@example.org now"), (2, None), (None, "x@10.0.0.1")
+    ]
     docs = with_clashing_columns(rows_of(spark, rows))
     redacted = pii.redact_personal_data(docs, tagger)
     assert redacted.columns == docs.columns

@@ -27,12 +27,15 @@ OTHERS = {
 
 def write_corpus(spark, folder: str, texts: dict[int, str | None]) -> str:
     rows = [
-        (n, text, "bb" if n in CLEAN and n % 4 == 0 else "aa", None, None) for n, text in texts.items()
+        (n, text, "bb" if n in CLEAN and n % 4 == 0 else "aa", None, None)
+        for n, text in texts.items()
     ]
     docs = with_clashing_columns(frame(spark, rows + rows[:1], DOCUMENT_SCHEMA))
     docs.coalesce(1).write.parquet(table_path(folder, "documents"))
     labels = [(n, int(n in TOXIC)) for n in texts if n < 220]
-    frame(spark, labels, "doc_id long, toxic int").coalesce(1).write.parquet(table_path(folder, "labels"))
+    frame(spark, labels, "doc_id long, toxic int").coalesce(1).write.parquet(
+        table_path(folder, "labels")
+    )
     return folder
 
 

@@ -84,9 +84,13 @@ def test_without_examples_nothing_is_flagged(spark):
 
 def test_the_sample_is_bounded_and_seed_words_only_sort_toxic_texts(spark):
     docs = texts_of(spark, ["you IDIOT", "the trash is out", "idiots", None])
-    labels = frame(spark, [(0, 1), (1, 0), (2, 1), (3, 1), (9, 1), (None, 1)], "doc_id long, toxic int")
+    labels = frame(
+        spark, [(0, 1), (1, 0), (2, 1), (3, 1), (9, 1), (None, 1)], "doc_id long, toxic int"
+    )
     seeded = toxicity.with_seeded_categories(toxicity.labelled_sample(docs, labels))
-    assert tuples(seeded, "doc_id", "insult", "contempt") == [(0, 1, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0)]
+    assert tuples(seeded, "doc_id", "insult", "contempt") == [
+        (0, 1, 0), (1, 0, 0), (2, 0, 0), (3, 0, 0)
+    ]
     assert toxicity.labelled_sample(docs, labels, max_examples=2).count() == 2
 
 
