@@ -36,7 +36,8 @@ def forecast_intervals(scores: DataFrame, lower: float = 0.05, upper: float = 0.
     )
     has_peers = F.col("n_peers").isNotNull()
     bounds = {
-        name: F.when(has_peers, F.greatest(predicted + F.col(name), F.lit(0.0))) for name in fractions
+        name: F.when(has_peers, F.greatest(predicted + F.col(name), F.lit(0.0)))
+        for name in fractions
     }
     is_inside = settled(sales).between(*map(settled, bounds.values()))
     return join_lookup(only(forecasts, TEST), margins, _PEER_KEYS).select(

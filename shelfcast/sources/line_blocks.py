@@ -89,22 +89,28 @@ def _flat_map(
 
 
 def _entries(file_name: str, uri: str, size: int) -> Iterator[dict[str, list]]:
-    """A file stays as it is, the root gives its own entries, and a subfolder all files below it."""
-    found = [(file_name, uri, size)]
-    if size == _FOLDER:
-        file_system, path = locate_in_task(uri)
-        itself = file_system.get_file_info(path)
-        found = [(itself.base_name, uri, itself.size)] if itself.is_file else []
-        below = FileSelector(path, recursive=bool(file_name))
-        for entry in () if itself.is_file else file_system.get_file_info(below):
-            is_folder, within = entry.type == FileType.Directory, posixpath.relpath(entry.path, path)
-            if not (is_folder and file_name) and not _BOOKKEEPING.fullmatch(entry.base_name):
-                name, length = posixpath.join(file_name, within), _FOLDER if is_folder else entry.size
-                found.append((name, child(uri, quote(within)), length))
+    """A file as it is, and a folder's content."""
+    found = list(_content(file_name, uri)) if size == _FOLDER else [(file_name, uri, size)]
     if found:
         yield dict(zip(("file_name", "uri", "size"), map(list, zip(*found))))
 
 
+def _content(name: str, uri: str) -> Iterator[tuple[str, str, int]]:
+    """The entries of the nameless root, which may itself be a file, or all files below a folder."""
+    file_system, path = locate_in_task(uri)
+    itself, is_root = file_system.get_file_info(path), not name
+    if itself.is_file:
+        yield itself.base_name, uri, itself.size
+        return
+    for entry in file_system.get_file_info(FileSelector(path, recursive=not is_root)):
+        within = posixpath.relpath(entry.path, path)
+        place = posixpath.join(name, within), child(uri, quote(within))
+        if entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name):
+            yield *place, entry.size
+        elif entry.type == FileType.Directory and is_root:
+            yield *place, _FOLDER
+
+
 def _open(uri: str) -> io.BufferedReader:
     file_system, path = locate_in_task(uri)
     stored, codec = file_system.open_input_file(path), _CODECS.get(posixpath.splitext(path)[1])

@@ -130,7 +130,8 @@ def test_daily_sales_read_the_lines_once_and_store_none_of_them(spark):
             n_read.add(len(batch))
             yield batch
 
-    raw = frame(spark, [line(unit_price=1.0)] * 99 + [line(quantity=101.0)], LINE_SCHEMA).coalesce(1)
+    lines = [line(unit_price=1.0)] * 99 + [line(quantity=101.0)]
+    raw = frame(spark, lines, LINE_SCHEMA).coalesce(1)
     with recorded_plans() as stored:
         daily = daily_sales(clean_lines(raw.mapInArrow(counted, LINE_SCHEMA)))
     assert tuples(daily) == [("A", day(0), pytest.approx(101), 1.01, 100)]

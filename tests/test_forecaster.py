@@ -142,11 +142,14 @@ def test_the_ready_made_search_also_tries_more_trees_than_the_base(spark, awkwar
 
 
 def test_full_training_reports_how_each_fit_ended(spark, awkward_dir, features, monkeypatch):
-    impatient = {name: replace(trees, max_rounds=8, patience=1) for name, trees in TINY_TREES.items()}
+    impatient = {
+        name: replace(trees, max_rounds=8, patience=1) for name, trees in TINY_TREES.items()
+    }
     monkeypatch.setattr(training, "THOROUGH", impatient)
     fits = training.train_to_convergence(spark, awkward_dir).toPandas().set_index("model")
     assert (fits.last_round == np.minimum(fits.kept_round + 1, 8)).all()
-    assert fits.train_rows["stage3b"] == only(features, "train").filter("sales > 0 AND sales <= 5").count()
+    low_days = only(features, "train").filter("sales > 0 AND sales <= 5")
+    assert fits.train_rows["stage3b"] == low_days.count()
 
     retrained = train_forecaster(features, RunOptions(settings=impatient))
     rows = retrained.predict(only(features, TEST)).toPandas()

@@ -103,11 +103,15 @@ def test_chosen_options_shape_the_run_and_are_recorded(spark, awkward_dir):
     assert splits.iloc[:, :6].drop_duplicates().values.tolist() == [[0.95, 20, 3, 8.0, True, True]]
 
     lines = run_sql("sale_lines", awkward_dir).to_pandas()
-    lines["sales"] = lines.quantity.clip(upper=lines.groupby("sku").quantity.transform("quantile", 0.95))
+    lines["sales"] = lines.quantity.clip(
+        upper=lines.groupby("sku").quantity.transform("quantile", 0.95)
+    )
     daily = lines.groupby(["sku", "sale_date"], as_index=False).sales.sum()
     days_ago = (daily.sale_date.max() - daily.sale_date).map(lambda gap: gap.days)
     daily["split"] = (days_ago // 30).map({0: "test", 1: "val"}).fillna("train")
-    is_used = (daily.groupby("sku").sales.transform("size") >= 20) & (days_ago <= days_ago.max() - 28)
+    is_used = (daily.groupby("sku").sales.transform("size") >= 20) & (
+        days_ago <= days_ago.max() - 28
+    )
     sales = daily[is_used].groupby("split").sales
     assert splits.total_sales.tolist() == pytest.approx(sales.sum().tolist())
     assert splits.high_rows.tolist() == sales.agg(lambda units: (units.round(9) > 8).sum()).tolist()

@@ -119,7 +119,8 @@ def test_a_row_resent_in_a_loop_is_thinned_before_the_one_set_of_keys(site):
 
     assert tuples(live.read()) == [(1,), (2,)]
     assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [2]
-    assert thin_copies(looping.spark.read.parquet(str(looping.folder / "in")), ["key"]).count() < 100
+    delivered = looping.spark.read.parquet(str(looping.folder / "in"))
+    assert thin_copies(delivered, ["key"]).count() < 100
 
 
 def test_a_sku_that_is_hot_only_in_the_feed_is_spread(spark, site, beyond_limits, monkeypatch):

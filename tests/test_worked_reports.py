@@ -73,7 +73,9 @@ def test_the_load_profile_counts_removals_for_any_reason(spark):
 
 def test_a_resent_export_is_paired_with_its_first_arrival(spark):
     payloads = {"late": b"h\n1", "first": b"h\n1", "other": b"h\n2", "bare": b"h\n", "too": b"h\n"}
-    rows = [(name, datetime(2020, 1, 1 + (name == "late")), data) for name, data in payloads.items()]
+    rows = [
+        (name, datetime(2020, 1, 1 + (name == "late")), data) for name, data in payloads.items()
+    ]
     files = frame(spark, rows, "file_name string, arrived_at timestamp_ntz, payload binary")
     resent = tuples(find_resent_files(files), "file_name", "first_file_name", "times_sent")
     assert resent == [("late", "first", 2)]
@@ -173,7 +175,9 @@ def test_the_baseline_is_the_mean_of_training_days_with_sales_after_the_warm_up(
 
 
 def test_sku_wape_needs_ten_units_and_ranks_ties_by_sku(spark):
-    totals = totals_of(spark, {"b": [(10, 0)], "a": [(20, 40)], "c": [(10, 35)], "few": [(9.5, 99)]})
+    totals = totals_of(
+        spark, {"b": [(10, 0)], "a": [(20, 40)], "c": [(10, 35)], "few": [(9.5, 99)]}
+    )
     ranked = tuples(accuracy.rank_sku_wape(totals), "wape_rank", "sku", "wape")
     assert ranked == [(1, "c", 2.5), (2, "a", 1), (3, "b", 1)]
     assert tuples(accuracy.summarize_sku_wape(totals)) == [("r", 3, 1, 1.5, 1)]
@@ -197,7 +201,9 @@ def test_bands_include_their_upper_quartile(spark):
 
 def test_quadrants_put_ties_on_the_low_side(spark):
     sales = {"fast": [8] * 4, "middle": [8, 8, 0, 0], "slow": [4, 0, 0, 0], "spiky": [36, 0, 0, 0]}
-    skus = {sku: [(units, 0) for units in days] for sku, days in (sales | {"staple": [2] * 4}).items()}
+    skus = {
+        sku: [(units, 0) for units in days] for sku, days in (sales | {"staple": [2] * 4}).items()
+    }
     segments = portfolio.quadrants(totals_of(spark, skus))
     names = ["fast mover", "staple", "slow mover", "spiky", "staple"]
     assert tuples(segments, "sku", "segment", "zero_divider", "volume_divider") == about(
@@ -229,7 +235,9 @@ def test_stockout_reports(spark):
 
 def test_a_chance_of_exactly_three_tenths_opens_that_gate_and_falls_in_the_fourth_bin(spark):
     scores = scores_of(
-        spark, ("r", "val", 0.0, 0.29, 0.0), ("r", "val", 5.0, 0.3, 0.0), ("r", "val", 9.0, 0.9, 1.0)
+        spark, ("r", "val", 0.0, 0.29, 0.0), ("r", "val", 5.0, 0.3, 0.0), (
+            "r", "val", 9.0, 0.9, 1.0
+        )
     )
     assert tuples(gate.stage_metrics(scores)) == about(("r", 3, 0.3, 4 / 3, 4 / 14, 1, 1, 3))
     assert tuples(gate.calibration(scores), "stage", "bin_no", "observed_rate") == [
@@ -252,7 +260,10 @@ def test_intervals_come_from_validation_peers_alone(spark):
     tested = [("r", "test", sales, 0.9, 0.0) for sales in (10.1, 1.0, math.nan)]
     intervals = forecast_intervals(scores_of(spark, *peers, *tested, ("r", "test", 1.0, 0.9, 1.0)))
     assert [row[1:] for row in tuples(intervals.drop("run_id", "sku"))] == about(
-        (2, 3, 1.1, 10.1, True), (2, 3, 1.1, 10.1, False), (2, 3, 1.1, 10.1, None), (10, 0, *[None] * 3)
+        (2, 3, 1.1, 10.1, True),
+        (2, 3, 1.1, 10.1, False),
+        (2, 3, 1.1, 10.1, None),
+        (10, 0, None, None, None),
     )
 
 
