@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.blocks import whole_text
+from shelfcast.llm.sampling import bounded_sample
 
 _EXCERPT_LENGTH = 200
 
@@ -75,8 +76,8 @@ def fill(shape: str, rng: random.Random) -> str:
 
 
 def _excerpts(docs: DataFrame, limit: int, seed: int) -> list[str]:
-    texts = docs.select(whole_text("text").alias("text")).filter("text != ''")
-    drawn = F.xxhash64("text", F.lit(seed))
-    first = F.pmod(drawn, F.greatest(F.length("text") - _EXCERPT_LENGTH, F.lit(1))) + 1
-    cut = texts.select(drawn.alias("drawn"), F.substr("text", first, F.lit(_EXCERPT_LENGTH)))
-    return list(dict(cut.orderBy("drawn").limit(limit).collect()).values())
+    text = F.col("text")
+    texts = docs.select(whole_text(text).alias("text")).filter(text != "")
+    first = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - _EXCERPT_LENGTH, F.lit(1))) + 1
+    cut = texts.select(F.substr(text, first, F.lit(_EXCERPT_LENGTH)).alias("excerpt"))
+    return [excerpt for (excerpt,) in bounded_sample(cut, limit, seed, docs.count()).collect()]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.bilstm_crf import PADDING, BiLstmCrf
 from shelfcast.llm.blocks import code_points, map_texts, runs, whole_text
 from shelfcast.llm.bootstrap import plant_examples
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.llm.spans import SPANS_TYPE, Span, clear_of, redact, span_lists
 
 KINDS = ("email", "ip", "card", "phone")
@@ -149,7 +150,7 @@ def train_tagger(labelled: DataFrame, max_examples: int = 6_000, seed: int = 0)
         first.alias("first"),
         F.coalesce("anchor", F.lit(0)).alias("anchor"),
     )
-    sample = excerpts.orderBy(F.xxhash64("excerpt", "anchor", F.lit(seed))).limit(max_examples)
+    sample = bounded_sample(excerpts, max_examples, seed)
     examples = [
         (text, [Span(s.kind, s.start - first, s.end - first) for s in near or ()], anchor - first)
         for text, near, first, anchor in sample.collect()

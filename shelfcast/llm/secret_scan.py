@@ -25,6 +25,7 @@ from shelfcast.llm.blocks import map_texts, whole_text
 from shelfcast.llm.bootstrap import plant_examples
 from shelfcast.llm.char_cnn import CharCnn, InContext
 from shelfcast.llm.logistic import LinearModel, SparseMatrix, fit_logistic
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.llm.spans import SPANS_TYPE, Span, clear_of, span_lists
 
 RULE_KINDS = ("assign", "access", "hex")
@@ -152,8 +153,7 @@ def train_scanner(
         F.substr(text, end + 1, F.lit(_CONTEXT_AFTER)),
         F.col("is_secret").cast("boolean"),
     ).toDF("kind", *InContext._fields, "is_secret")
-    usable = cut.dropna().filter("value != ''").distinct()
-    sample = usable.orderBy(F.xxhash64(*usable.columns, F.lit(seed))).limit(max_examples).collect()
+    sample = bounded_sample(cut.dropna().filter("value != ''"), max_examples, seed).collect()
     return fit_scanner(
         [Finding(kind, InContext(*parts), is_secret) for kind, *parts, is_secret in sample],
         min_recall,

@@ -30,9 +30,10 @@ from shelfcast.llm.blocks import (
 )
 from shelfcast.llm.hashing import span_hashes
 from shelfcast.llm.logistic import LinearModel, SparseMatrix, fit_logistic
+from shelfcast.llm.sampling import bounded_sample
 from shelfcast.llm.words import words_of
 from shelfcast.scaling.joins import join_lookup, keep_matching
-from shelfcast.scaling.scratch import materialize_as_table
+from shelfcast.scaling.scratch import materialize, materialize_as_table
 
 # Common English words of each kind of abuse, for sorting texts that are known to be toxic.
 SEED_WORDS = {
@@ -71,13 +72,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 30_0
     The two tables meet on ``doc_id``. Only the chosen texts are moved.
     """
     labels = labels.drop("text")
-    chosen_ids = (
-        labels.select("doc_id")
-        .distinct()
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
-    )
+    ids = labels.select("doc_id").distinct().join(docs.select("doc_id").distinct(), "doc_id")
+    chosen_ids = bounded_sample(materialize(ids), max_examples)
     chosen = keep_matching(labels, chosen_ids).dropDuplicates(["doc_id"])
     lookup = chosen.select("doc_id", F.struct("*").alias("label"))
     joined = join_lookup(docs.select("doc_id", "text"), lookup, ["doc_id"])
@@ -200,12 +196,8 @@ def _distinct_examples(labelled: DataFrame, categories: Sequence[str], limit: in
     )
     keyed = materialize_as_table(keyed)
     merged = [F.max(F.col("labels")[number]) for number in range(len(categories))]
-    chosen = (
-        keyed.groupBy("key")
-        .agg(F.array(*[F.coalesce(label, F.lit(np.nan)) for label in merged]).alias("labels"))
-        .orderBy("key")
-        .limit(limit)
-    )
+    labels = F.array(*[F.coalesce(label, F.lit(np.nan)) for label in merged]).alias("labels")
+    chosen = bounded_sample(keyed.groupBy("key").agg(labels), limit)
     examples = join_lookup(keyed.drop("labels"), chosen, ["key"]).filter("labels IS NOT NULL")
     return materialize_as_table(examples.dropDuplicates(["key"]))
 
