@@ -30,9 +30,12 @@ def map_texts(
 ) -> Column:
     """The column that ``compute`` makes of blocks of texts, one value for each text."""
     expose_library(SparkSession.active())
+    release_memory()
 
     def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts, block_bytes)])
+        values = pa.concat_arrays([compute(texts[rows]) for rows in blocks(texts, block_bytes)])
+        release_memory()
+        return values
 
     # Catalyst would copy a deterministic call into each filter on its result and run it twice.
     return F.arrow_udf(over_batch, returns).asNondeterministic()(whole_text(text))
@@ -47,10 +50,17 @@ def map_batches(
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from compute(batch)
+            release_memory()
 
     return rows.mapInArrow(over_partition, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused process would else keep every step's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
     """Row ranges of about ``block_bytes``. A text is never cut, so a long one may exceed that."""
     _, offsets = buffers(texts)

@@ -17,6 +17,7 @@ from collections.abc import Callable, Hashable, Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 from typing import Any
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -51,13 +52,14 @@ _TO_BYTES = _byte_spellings()
 
 
 class _Memo(dict):
-    """A function's results so far. It starts afresh when full, so a worker's memory is bounded."""
+    """A method's results so far. It starts afresh when full, so a worker's memory is bounded."""
 
     def __init__(self, compute: Callable, is_worth_keeping: Callable = lambda key: True) -> None:
-        self._compute, self._is_worth_keeping = compute, is_worth_keeping
+        # A strong reference would form a cycle, and keep the results beyond their owner's life.
+        self._compute, self._is_worth_keeping = WeakMethod(compute), is_worth_keeping
 
     def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
+        value = self._compute()(key)
         if self._is_worth_keeping(key):
             if len(self) >= _MAX_REMEMBERED:
                 self.clear()

@@ -45,6 +45,7 @@ SEED_WORDS = {
 
 _STEM_LETTERS = 5
 _MIN_EVIDENCE = 10.8  # The G statistic that chance exceeds once in a thousand.
+_MIN_ODDS_RATIO = 8
 _L1_PENALTY = 0.3
 
 
@@ -212,7 +213,7 @@ def _telling_features(examples: DataFrame, n_categories: int, limit: int) -> pd.
     numbers = range(n_categories)
     rates = examples.agg(*[F.avg(F.nanvl(F.col("labels")[k], F.lit(0.0))) for k in numbers]).first()
     excesses = [
-        (F.sum(F.col("n_positive")[k]) - F.sum("n") * rate) / F.sqrt(F.sum("n") * rate + 1)
+        _excess(F.sum(F.col("n_positive")[k]), F.sum("n"), rate)
         for k, rate in zip(numbers, rates)
         if rate
     ]
@@ -226,6 +227,16 @@ def _telling_features(examples: DataFrame, n_categories: int, limit: int) -> pd.
     return pd.Index(np.array([row.feature for row in best.collect()], np.int64))
 
 
+def _excess(n_positive: Column, n: Column, rate: float) -> Column:
+    """By how many standard deviations a feature's positives exceed the category's ``rate``.
+
+    It is null unless the feature also multiplies the odds. A common word that merely goes with a
+    category's language can be significant, but would fill the matrix and decide nothing.
+    """
+    multiplies_odds = n_positive * (1 - rate) >= _MIN_ODDS_RATIO * (n - n_positive) * rate
+    return F.when(multiplies_odds, (n_positive - n * rate) / F.sqrt(n * rate + 1))
+
+
 def _count_presence(n_categories: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     labels = np.nan_to_num(batch["labels"].flatten().to_numpy().reshape(-1, n_categories))
     weights = np.column_stack([np.ones(len(labels)), labels])
