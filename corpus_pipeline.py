@@ -19,30 +19,37 @@ from shelfcast.llm.toxicity import drop_toxic
 from shelfcast.scaling.scratch import ScratchTable
 from shelfcast.sources.tables import read_table
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in a language of the corpus."""
+    _limit_batches(spark)
     return keep_identified(docs, train_language_model(read_table(spark, sf_dir, "documents")))
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that a chain trained on the corpus's ``labels`` finds toxic."""
+    _limit_batches(spark)
     return drop_toxic(docs, train_toxicity_chain(spark, sf_dir))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, and that row once."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and restate ``n_chars``. No row is dropped."""
+    _limit_batches(spark)
     redacted = redact_personal_data(docs, bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 1,024 tokens."""
+    _limit_batches(spark)
     return pack(cut_into_pieces(docs, load_codec(), END_OF_DOCUMENT_ID))
 
 
@@ -68,3 +75,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = table.rows, table
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MiB from now on, unless the session has its own size.
+
+    Executors keep the buffers of Spark's default 64 MiB off their heap, and over several stages
+    these add up to more than the usual memory overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(8 << 20))
