@@ -110,7 +110,8 @@ def search(
     rows, and rows that share an id count once. Each task pairs a block of queries with a block of
     the index, both of about ``block_rows``, so neither side is broadcast.
     """
-    wanted = _usable(queries).filter(F.size("embedding") == len(index.quantizer.centre))
+    quantizer = index.quantizer
+    wanted = _usable(queries).filter(F.size("embedding") == len(quantizer.centre))
     n_blocks = {
         "query_block": max(1, math.ceil(wanted.count() / block_rows)),
         "index_block": max(1, math.ceil(index.n_rows / block_rows)),
@@ -122,7 +123,7 @@ def search(
         return blocked.withColumn(other, partners).groupBy(*n_blocks)
 
     def search_tile(some_queries: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_tile(index.quantizer, k, n_errors, some_queries, block)
+        return _search_tile(quantizer, k, n_errors, some_queries, block)
 
     found = (
         tiles(wanted, "query_block", "index_block")
