@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfcast.scaling.scratch import materialize, materialize_measuring
 from shelfcast.session import MAX_BROADCAST_BYTES, shuffle_partitions, size_limit
 
 _WORD_BYTES = 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def join_lookup(
@@ -29,9 +30,19 @@ def join_lookup(
     stored, measured = materialize_measuring(lookup, n_bytes=F.sum(_row_bytes(lookup)))
     if (measured["n_bytes"] or 0) <= size_limit(rows.sparkSession, MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(stored), list(keys), "left")
+    return join_by_shuffle(rows, stored, keys, key_counts)
+
+
+def join_by_shuffle(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is a share of the input, and so is never broadcast."""
     if key_counts is None:
         key_counts = rows.groupBy(*keys).count()
-    return _salted_join(rows, stored, keys, _hot_keys(key_counts, keys))
+    return _salted_join(rows, lookup, keys, _hot_keys(key_counts, keys))
 
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -41,13 +52,28 @@ def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _row_bytes(rows: DataFrame) -> Column:
-    size = F.lit(2 * _WORD_BYTES * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _WORD_BYTES
-    return size
+    slots = F.lit(2 * _WORD_BYTES * len(rows.columns)).cast("long")
+    return sum((_content_bytes(F.col(field.name), field.dataType) for field in rows.schema), slots)
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own slot, however deeply it is nested."""
+    size = nothing = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            size += _WORD_BYTES + _content_bytes(value[field.name], field.dataType)
+    elif isinstance(kind, MapType):
+        size = _content_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        size += _content_bytes(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        size = F.array_size(value).cast("long") * _WORD_BYTES
+        if isinstance(kind.elementType, _VARIABLE_WIDTH):
+            size = F.aggregate(
+                value, size, lambda total, item: total + _content_bytes(item, kind.elementType)
+            )
+    return F.coalesce(size, nothing)
 
 
 def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame:

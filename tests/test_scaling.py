@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.scaling.joins import join_lookup
+from shelfcast.scaling.joins import join_by_shuffle, join_lookup
 from shelfcast.scaling.quantiles import aggregate_with_median, exact_quantiles, with_quantiles
 from shelfcast.scaling.ranking import top_rows, with_rank
 from shelfcast.session import MAX_BROADCAST_BYTES
@@ -86,6 +86,26 @@ def test_a_lookup_is_broadcast_only_within_its_measured_size(spark):
     assert "SortMergeJoin" in plan_of(large)
 
 
+@pytest.mark.parametrize(
+    "note", ["binary({})", "array({})", "struct({})", "map(1, array(struct({})))"]
+)
+def test_binary_and_nested_values_count_towards_the_broadcast_limit(spark, note):
+    rows = spark.range(3)
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "1000"}):
+        small, large = (
+            join_lookup(rows, rows.selectExpr("id", f"{note.format(text)} AS note"), ["id"])
+            for text in ("nullif('x', 'x')", "repeat('x', 400)")
+        )
+    assert "SortMergeJoin" not in plan_of(small)
+    assert "SortMergeJoin" in plan_of(large)
+
+
+def test_a_join_by_shuffle_does_not_broadcast_even_a_small_lookup(spark):
+    joined = join_by_shuffle(spark.range(3), spark.range(2).withColumn("found", F.lit(1)), ["id"])
+    assert "SortMergeJoin" in plan_of(joined)
+    assert tuples(joined) == [(0, 1), (1, 1), (2, None)]
+
+
 def test_a_large_lookup_spreads_even_identical_rows_of_a_hot_key(spark, beyond_limits):
     key = F.when(F.col("id") % 10 > 0, "hot").otherwise(F.col("id").cast("string"))
     rows = spark.range(5000, numPartitions=16).select(key.alias("key"))
