@@ -14,6 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,18 +99,19 @@ class EditLikeness:
         return map_texts(text, self._signatures, returns, _BLOCK_BYTES)
 
     def content(self, text: str) -> Column:
-        """The text itself."""
-        return whole_text(text)
+        """The text itself, and its band keys, by which a tile skips most pairs."""
+        return F.struct(whole_text(text).alias("text"), self.signature(text).bands.alias("bands"))
 
     def is_link(self, content: Column, other: Column) -> Column:
         """Whether two texts are within the distance."""
-        return F.levenshtein(content, other, self.max_edits) >= 0
+        return F.levenshtein(content.text, other.text, self.max_edits) >= 0
 
     def links_between(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Verify the pairs that share a band, are of similar length and are not yet connected."""
         sides = pa.concat_tables([left, right])
-        texts, sizes = sides["content"].to_pylist(), sides["size"].to_numpy()
-        bands, group = np.stack(sides["bands"].to_numpy()), sides["component"].to_numpy().copy()
+        texts = pc.struct_field(sides["content"], "text").to_pylist()
+        bands = np.stack(pc.struct_field(sides["content"], "bands").to_numpy())
+        sizes, group = sides["size"].to_numpy(), sides["component"].to_numpy().copy()
         links, first_right = [], len(left)
         for ours in range(first_right):
             is_near = (np.abs(sizes - sizes[ours]) <= self.max_edits) & (group != group[ours])
@@ -125,25 +127,33 @@ class EditLikeness:
         """Areas stay whole; a tile skips the pairs that share no band."""
         return nodes.select("node", "area").toDF("a", "b")
 
-    def _signatures(self, texts: pa.Array) -> pa.Array:
-        bits = np.unpackbits(self.embedding.embed(texts), axis=1)
+    def band_keys(self, prints: np.ndarray) -> np.ndarray:
+        """For each row of fingerprints, a key for each band of sampled bits."""
+        bits = np.unpackbits(prints, axis=1)
         rng, n_bits = np.random.default_rng(self.embedding.seed), 8 * self.embedding.n_samples
-        keys = np.empty((len(texts), self.embedding.n_walks * self.bands_per_walk), np.uint64)
+        keys = np.empty((len(prints), self.embedding.n_walks * self.bands_per_walk), np.uint64)
         for band in range(keys.shape[1]):
             sampled = band // self.bands_per_walk * n_bits + rng.choice(
                 n_bits, self.band_bits, False
             )
             keys[:, band] = (bits[:, sampled] + 1) @ salts(sampled, band)
+        return keys.view(np.int64)
+
+    def _signatures(self, texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         return struct_of(
             size=pa.array(map(len, strings), pa.int64()),
             digest=pa.array(
                 (hashlib.sha256(text.encode()).digest() for text in strings), pa.binary()
             ),
-            bands=row_lists(keys.view(np.int64)),
+            bands=row_lists(self.band_keys(self.embedding.embed(texts))),
         )
 
 
+# For texts that are already paired: the bands are cut from the two walks of the usual fingerprint.
+PAIRED = EditLikeness(embedding=EditEmbedding(), bands_per_walk=18)
+
+
 def fingerprint(text: Column | str, embedding: EditEmbedding = EditEmbedding()) -> Column:
     """The whole text's binary fingerprint. Equal texts get equal ones, and null counts as empty."""
     return map_texts(
@@ -160,12 +170,11 @@ def likeness(ours: Column, theirs: Column) -> Column:
     return F.size(agreeing) / F.length(ours)
 
 
-def compare(
-    text: Column | str, *others: Column | str, embedding: EditEmbedding = EditEmbedding()
-) -> Column:
+def compare(text: Column | str, *others: Column | str, rule: EditLikeness = PAIRED) -> Column:
     """For ``text`` and then each of ``others``: its ``fingerprint`` and ``likeness`` to ``text``.
 
-    This equals ``fingerprint`` and ``likeness``, but a text that recurs in nearby rows or in
+    Each ``is_candidate`` if it shares a band with ``text``, and ``is_verified`` if it then proves
+    to be within the rule's edits. Null counts as empty. A text that recurs in nearby rows or in
     another of the columns is walked only once.
     """
     expose_library(SparkSession.active())
@@ -173,10 +182,17 @@ def compare(
     def compare_block(columns: list[pa.Array]) -> pa.Array:
         texts = pa.concat_arrays(columns).dictionary_encode()
         by_row = texts.indices.to_numpy().reshape(len(columns), -1).T
-        prints = embedding.embed(texts.dictionary)[by_row]
+        distinct = rule.embedding.embed(texts.dictionary)
+        prints, bands = distinct[by_row], rule.band_keys(distinct)[by_row]
+        is_candidate, is_verified = (bands == bands[:, :1]).any(axis=2), by_row == by_row[:, :1]
+        for row, column in np.argwhere(is_candidate & ~is_verified):
+            ours, theirs = columns[0][row].as_py(), columns[column][row].as_py()
+            is_verified[row, column] = within_edits(ours, theirs, rule.max_edits)
         compared = struct_of(
             fingerprint=row_binaries(prints.reshape(by_row.size, prints.shape[-1])),
             likeness=(prints == prints[:, :1]).mean(axis=2).ravel(),
+            is_candidate=is_candidate.ravel(),
+            is_verified=is_verified.ravel(),
         )
         offsets = np.arange(len(by_row) + 1, dtype=np.int32) * len(columns)
         return pa.ListArray.from_arrays(offsets, compared)
@@ -185,8 +201,8 @@ def compare(
         parts = ([column[rows] for column in columns] for rows in blocks(columns[0], _BLOCK_BYTES))
         return pa.concat_arrays(list(map(compare_block, parts)))
 
-    returns = "array<struct<fingerprint:binary,likeness:double>>"
-    compared = F.arrow_udf(compare_batch, returns).asNondeterministic()
+    fields = "fingerprint:binary,likeness:double,is_candidate:boolean,is_verified:boolean"
+    compared = F.arrow_udf(compare_batch, f"array<struct<{fields}>>").asNondeterministic()
     return compared(*map(whole_text, (text, *others)))
 
 

@@ -8,6 +8,7 @@
    found. An area that needs more than one tile is first split wherever no link can cross.
 
 No candidate is dropped, so the groups are those that verifying every pair in every bucket gives.
+Band keys and contents are always joined by shuffle. Only lists of ids may be broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components, least_reachable
-from shelfcast.scaling.joins import join_lookup, keep_matching
+from shelfcast.scaling.joins import join_by_shuffle, join_lookup, keep_matching
 from shelfcast.scaling.scratch import materialize, materialize_as_table
 
 BLOCK_WEIGHT = 500_000
@@ -97,15 +98,18 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket``, ``node``, ``weight`` and ``leader``, for the buckets with more than one node."""
     weight = (F.col("size") + _NODE_WEIGHT).alias("weight")
     entries = nodes.select("node", weight, F.explode("bands").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-    leaders = ends.filter("leader != last").drop("last")
-    return materialize(join_lookup(entries, leaders, ["bucket"]).dropna())
+    tallies = entries.groupBy("bucket").agg(
+        F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("count")
+    )
+    shared = materialize_as_table(tallies.filter("leader != last").drop("last"))
+    led = join_by_shuffle(entries, shared.drop("count"), ["bucket"], shared.drop("leader"))
+    return materialize_as_table(led.filter("leader IS NOT NULL"))
 
 
 def _contents(texts: DataFrame, wanted: DataFrame, likeness: Likeness) -> DataFrame:
     """Read the texts again for the few nodes that have candidates, rather than store all."""
-    signatures = wanted.select("node", "size", "bands")
-    rows = join_lookup(texts.withColumnRenamed("doc_id", "node"), signatures, ["node"])
+    sizes = wanted.select("node", "size")
+    rows = join_lookup(texts.withColumnRenamed("doc_id", "node"), sizes, ["node"])
     rows = rows.filter("size IS NOT NULL").distinct()
     return materialize_as_table(rows.withColumn("content", likeness.content("text")).drop("text"))
 
@@ -122,7 +126,7 @@ def _leader_links(buckets: DataFrame, contents: DataFrame, likeness: Likeness) -
     as_leaders = contents.select("node", "content").toDF("leader", "other")
     leaders = keep_matching(as_leaders, pairs.select("leader").distinct())
     following = _with_contents(pairs, contents)
-    compared = join_lookup(following, leaders, ["leader"], pairs.groupBy("leader").count())
+    compared = join_by_shuffle(following, leaders, ["leader"], pairs.groupBy("leader").count())
     linked = compared.filter(likeness.is_link(F.col("content"), F.col("other")))
     return linked.select("node", "leader").toDF("a", "b")
 

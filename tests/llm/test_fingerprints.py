@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import fingerprints
 from shelfcast.llm.blocks import offsets_of
 from shelfcast.llm.fingerprints import EditEmbedding, fingerprint, likeness, within_edits
-from tests.building import tuples
+from tests.building import frame, tuples
 from tests.llm.corpora import (
     least_reachable,
     prose,
@@ -69,11 +69,26 @@ def test_fingerprints_cover_whole_texts_and_depend_on_nothing_else(spark):
     stored = docs.withColumn("own", fingerprint("text"))
     near = values_of(stored, likeness(F.col("own"), F.lit(prints[3])))
     compared = values_of(docs, fingerprints.compare("text", F.lit(long_text)))
-    assert compared == [[(own, 1), (prints[3], each)] for own, each in zip(prints, near)]
+    assert [[entry[:2] for entry in row] for row in compared] == [
+        [(own, 1), (prints[3], each)] for own, each in zip(prints, near)
+    ]
+    assert [other.is_verified for _, other in compared] == [text == long_text for text in texts]
     assert max(near[:3]) < 0.05 and near[3] == 1 and 0.8 < near[4] < 1
     assert values_of(texts_of(spark, []), fingerprint("text")) == []
 
 
+def test_paired_texts_are_banded_and_only_close_candidates_are_verified(spark):
+    texts = [prose(number, 900) for number in range(20)]
+    rows = [
+        (text, edited(text, 2, seed), text + "x" * 9, texts[seed - 1])
+        for seed, text in enumerate(texts)
+    ]
+    docs = frame(spark, rows, "text string, close string, too_far string, unrelated string")
+    for (compared,) in docs.select(fingerprints.compare(*docs.columns)).collect():
+        assert [entry.is_candidate for entry in compared] == [True, True, True, False]
+        assert [entry.is_verified for entry in compared] == [True, True, False, False]
+
+
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.text("ab", max_size=9), st.text("ab", max_size=9), st.integers(0, 6))
 def test_verification_equals_the_full_distance_table(ours, theirs, max_edits):
