@@ -1,25 +1,19 @@
-"""Byte-level BPE without replaying the merges.
+"""Byte-level BPE for whole texts, with the ids that the ``tokenizers`` library gives.
 
-A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are
-*compatible*: encoding just their bytes gives the two back. So the encoder takes the longest token
-that starts here and suits the one before, tries shorter ones if that fails, and steps back if none
-suits. A position that led nowhere is never entered again, which keeps the time linear.
+A block of texts is cut into chunks, mostly words. Each distinct chunk is encoded once, by the
+backtracking encoder. Decoding gathers the tokens' bytes through a table of offsets.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import math
 import re
-from array import array
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from itertools import pairwise
 from typing import Any
-from weakref import WeakMethod
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,15 +21,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfcast.llm.backtracking import NO_TOKEN, BacktrackingEncoder
 from shelfcast.llm.blocks import binaries, buffers, map_texts, offsets_of, struct_of
 from shelfcast.session import expose_library
 
 ENCODED_BLOCK_BYTES = 4 << 20
 
 _DECODED_ROWS = 256
-_MAX_REMEMBERED = 500_000
-_MAX_REMEMBERED_BYTES = 64
-_NO_TOKEN = -1
+_ONE_WORD = r"^ ?\pL+$"
 
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
@@ -51,90 +44,6 @@ def _byte_spellings() -> dict[int, int]:
 _TO_BYTES = _byte_spellings()
 
 
-class _Memo(dict):
-    """A method's results so far. It starts afresh when full, so a worker's memory is bounded."""
-
-    def __init__(self, compute: Callable, is_worth_keeping: Callable = lambda key: True) -> None:
-        # A strong reference would form a cycle, and keep the results beyond their owner's life.
-        self._compute, self._is_worth_keeping = WeakMethod(compute), is_worth_keeping
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute()(key)
-        if self._is_worth_keeping(key):
-            if len(self) >= _MAX_REMEMBERED:
-                self.clear()
-            self[key] = value
-        return value
-
-
-class BacktrackingEncoder:
-    """Encodes one pre-split piece. Pieces and tokens are strings with one character per byte."""
-
-    def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[tuple[str, str]]) -> None:
-        self._n_ids = n_ids = max(vocabulary.values()) + 1
-        self._rank_of_pair: dict[int, int] = {}
-        self._rank, self._halves = [-1] * n_ids, [(_NO_TOKEN, _NO_TOKEN)] * n_ids
-        reachable = {token: vocabulary[token] for token in map(chr, range(256))}
-        for rank, (left, right) in enumerate(merges):
-            if left in reachable and right in reachable:
-                pair = reachable[left] * n_ids + reachable[right]
-                if self._stay_apart(pair):
-                    token = reachable[left + right] = vocabulary[left + right]
-                    self._rank_of_pair[pair] = self._rank[token] = rank
-                    self._halves[token] = reachable[left], reachable[right]
-
-        self._compatible = _Memo(self._stay_apart)
-        self._length, self._shorter = [0] * n_ids, [_NO_TOKEN] * n_ids
-        self._reversed_tokens = ahocorasick.Automaton()
-        for spelling, token in reachable.items():
-            prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
-            self._shorter[token] = next(
-                (reachable[p] for p in prefixes if p in reachable), _NO_TOKEN
-            )
-            self._length[token] = len(spelling)
-            self._reversed_tokens.add_word(spelling[::-1], token)
-        self._reversed_tokens.make_automaton()
-
-    def encode(self, piece: str) -> list[int]:
-        """The ids of a piece that is not empty."""
-        length, shorter, compatible = self._length, self._shorter, self._compatible
-        # Positions count from the end. Scanning backwards finds the tokens that start at each,
-        # longest first.
-        longest = {}
-        for position, token in self._reversed_tokens.iter(piece[::-1]):
-            if position not in longest:
-                longest[position] = token
-        position, n_ids = len(piece) - 1, self._n_ids
-        ids, dead_ends, token = [], set(), longest[position]
-        while True:
-            following = position - length[token]
-            if following not in dead_ends and (not ids or compatible[ids[-1] * n_ids + token]):
-                ids.append(token)
-                if following < 0:
-                    return ids
-                position, token = following, longest[following]
-            elif shorter[token] != _NO_TOKEN:
-                token = shorter[token]
-            else:
-                dead_ends.add(position)
-                token = ids.pop()
-                position += length[token]
-
-    def _stay_apart(self, pair: int) -> bool:
-        """Undo the merges next to the seam, latest first, looking for one that would cross it."""
-        left, right = divmod(pair, self._n_ids)
-        undone_rank = math.inf
-        while self._rank_of_pair.get(left * self._n_ids + right, math.inf) >= undone_rank:
-            if self._rank[left] > self._rank[right]:
-                undone_rank, left = self._rank[left], self._halves[left][1]
-            elif self._rank[right] >= 0:
-                # Of equal merges the left one comes first, here the one across the seam.
-                undone_rank, right = self._rank[right] + 1, self._halves[right][0]
-            else:
-                return True
-        return False
-
-
 class BpeCodec:
     """Encodes and decodes blocks of texts. Its tables are built where they are first used."""
 
@@ -148,7 +57,6 @@ class BpeCodec:
         longest_first = sorted(special_tokens, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._chunk_ids = _Memo(self._encode_chunk, lambda key: len(key) <= _MAX_REMEMBERED_BYTES)
 
     def __reduce__(self) -> tuple:
         return BpeCodec, (self._vocabulary, self._merges, self._special_tokens)
@@ -172,8 +80,7 @@ class BpeCodec:
         content, offsets = buffers(texts)
         cuts = self._safe_cuts(content, offsets)
         chunks = binaries(content, cuts).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._chunk_ids.__getitem__, distinct)), pa.large_binary())
+        encoded = self._encode_chunks(chunks.dictionary.cast(pa.large_string()))
         ids, chunk_offsets = buffers(encoded.take(chunks.indices), np.uint32)
         return ids, chunk_offsets[np.searchsorted(cuts, offsets)]
 
@@ -200,8 +107,8 @@ class BpeCodec:
     def _safe_cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places that no piece or special token spans, so that equal chunks are encoded once.
 
-        They lie before a blank that follows no white space, and before punctuation that follows
-        a lower-case letter.
+        They lie before a blank that follows no white space, before punctuation that follows a
+        lower-case letter, and after a line break between two visible ASCII characters.
         """
         reserved = "".join(self._special_tokens).encode()
         padded = np.concatenate([np.zeros(2, np.uint8), content, np.zeros(1, np.uint8)])
@@ -210,21 +117,38 @@ class BpeCodec:
         after_letter = (previous >= ord("a")) & (previous <= ord("z"))
         is_cut = after_visible & _is_among(current, b" ".translate(None, reserved))
         is_cut |= after_letter & _is_among(current, _PUNCTUATION.translate(None, reserved))
+        breaks = np.flatnonzero(_is_among(previous, b"\n".translate(None, reserved)))
+        around = np.stack([earlier[breaks], current[breaks]])
+        is_cut[breaks] = ((around > ord(" ")) & (around <= ord("~"))).all(axis=0)
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode()
-        if text.removeprefix(" ").isalpha() and not self._special.search(text):
-            return array("I", self._encoder.encode(chunk.decode("latin-1"))).tobytes()
-        ids = array("I")
-        for part in self._special.split(text):
-            if part in self._special_tokens:
-                ids.append(self._special_tokens[part])
-                continue
-            for piece, _ in self._splitter.pre_tokenize_str(part):
-                ids.extend(self._encoder.encode(piece.translate(_TO_BYTES)))
-        return ids.tobytes()
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as a binary value. A word is one piece; other chunks are split first."""
+        is_word = pc.match_substring_regex(chunks, _ONE_WORD)
+        for token in self._special_tokens:
+            is_word = pc.and_not(is_word, pc.match_substring(chunks, token))
+        words = binaries(*self._encoder.encode(*buffers(chunks.filter(is_word))))
+        others = self._split_and_encode(chunks.filter(pc.invert(is_word)).to_pylist())
+        is_word = is_word.to_numpy(zero_copy_only=False)
+        place = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(place)
+
+    def _split_and_encode(self, chunks: Sequence[str]) -> pa.Array:
+        pieces, bounds, special_ids = [], [0], {}
+        for chunk in chunks:
+            for part in self._special.split(chunk):
+                if part in self._special_tokens:
+                    # A single byte gives one id, which holds the special token's place.
+                    special_ids[len(pieces)] = self._special_tokens[part]
+                    pieces.append(b"?")
+                    continue
+                for piece, _ in self._splitter.pre_tokenize_str(part):
+                    pieces.append(piece.translate(_TO_BYTES).encode("latin-1"))
+            bounds.append(len(pieces))
+        ids, offsets = self._encoder.encode(*buffers(pa.array(pieces, pa.large_binary())))
+        ids[offsets[list(special_ids)]] = list(special_ids.values())
+        return binaries(ids, offsets[bounds])
 
 
 def encode(text: Column | str, codec: BpeCodec) -> Column:
@@ -252,7 +176,7 @@ def decode(ids: Column | str, codec: BpeCodec) -> Column:
         for first in range(0, len(lists), _DECODED_ROWS):
             block = lists.slice(first, _DECODED_ROWS)
             offsets = offsets_of(pc.list_value_length(block).fill_null(0).to_numpy())
-            texts += shared.value.decode(block.flatten().fill_null(_NO_TOKEN).to_numpy(), offsets)
+            texts += shared.value.decode(block.flatten().fill_null(NO_TOKEN).to_numpy(), offsets)
         return pa.array(texts, pa.string())
 
     return F.arrow_udf(decode_batch, "string")(ids)

@@ -8,11 +8,13 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import bpe
+from shelfcast.llm import backtracking, bpe
+from shelfcast.llm.blocks import buffers
 from tests.building import frame
 from tests.llm.corpora import prose, rows_of, texts_of, values_of, with_clashing_columns
 
@@ -43,12 +45,18 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(codec, library_tokenizer,
     assert codec.decode(ids, offsets) == texts
 
 
-def test_backtracking_equals_merging_by_rank_on_every_short_word():
+@pytest.mark.parametrize("fewest_in_step", [1, 100, 10_000])
+@pytest.mark.parametrize("pair_slots", [7, 100_003])
+def test_backtracking_equals_merging_by_rank_on_every_short_word(
+    monkeypatch, fewest_in_step, pair_slots
+):
+    monkeypatch.setattr(backtracking, "_FEWEST_IN_STEP", fewest_in_step)
+    monkeypatch.setattr(backtracking, "_PAIR_SLOTS", pair_slots)
     merges = [
         ("a", "a"), ("a", "b"), ("b", "a"), ("aa", "b"), ("ab", "ab"), ("a", "ba"), ("aa", "a")
     ]
     tokens = [*map(chr, range(256)), *map("".join, merges)]
-    encoder = bpe.BacktrackingEncoder({token: n for n, token in enumerate(tokens)}, merges)
+    encoder = backtracking.BacktrackingEncoder({token: n for n, token in enumerate(tokens)}, merges)
 
     def merged(parts: list[str]) -> list[str]:
         while ranked := [
@@ -58,8 +66,25 @@ def test_backtracking_equals_merging_by_rank_on_every_short_word():
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    for letters in (each for length in range(1, 11) for each in product("ab", repeat=length)):
-        assert [tokens[n] for n in encoder.encode("".join(letters))] == merged(list(letters))
+    words = ["".join(each) for length in range(1, 11) for each in product("ab", repeat=length)]
+    ids, offsets = encoder.encode(*buffers(pa.array(words)))
+    for word, (start, end) in zip(words, pairwise(offsets), strict=True):
+        assert [tokens[n] for n in ids[start:end]] == merged(list(word))
+
+
+def test_texts_made_of_the_whole_vocabulary_get_the_librarys_ids(codec, library_tokenizer):
+    shuffled = np.random.default_rng(0).permutation(50_257)
+    texts = codec.decode(shuffled, np.r_[0:50_257:50, 50_257])
+    texts += [text.replace(" ", gap) for gap in ("", "\n") for text in texts]
+    ids, offsets = codec.encode(pa.array(texts))
+    for text, (start, end) in zip(texts, pairwise(offsets), strict=True):
+        assert ids[start:end].tolist() == library_tokenizer.encode(text).ids
+
+
+def test_the_library_splits_nothing_that_is_taken_for_one_word(library_tokenizer):
+    characters = pa.array(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    letters = characters.filter(pc.match_substring_regex(characters, bpe._ONE_WORD))
+    assert len(library_tokenizer.pre_tokenizer.pre_tokenize_str("".join(letters.to_pylist()))) == 1
 
 
 def test_odd_and_long_texts_round_trip_in_spark(spark, codec, library_tokenizer):
