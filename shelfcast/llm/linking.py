@@ -8,7 +8,7 @@
    found. An area that needs more than one tile is first split wherever no link can cross.
 
 No candidate is dropped, so the groups are those that verifying every pair in every bucket gives.
-Band keys and contents are always joined by shuffle. Only lists of ids may be broadcast.
+Band keys and contents are always joined by shuffle. Lists of ids and digests may be broadcast.
 """
 
 from __future__ import annotations
