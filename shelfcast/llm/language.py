@@ -3,6 +3,9 @@
 A word that any language's model knows is scored by its log frequency in each language. Another
 word is scored by the mean over its known n-grams of the longest size that has any. A text gets the
 language with the best mean over all its words (Jauhiainen, Lindén and Jauhiainen, 2016).
+
+All that was learned stays in a Spark table. Tasks hold only its frequent head, and the other words
+are joined to the table, so the size of the head decides the cost and not the result.
 """
 
 from __future__ import annotations
@@ -15,22 +18,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.blocks import (
+    binaries,
     blocks,
     buffers,
+    code_points,
     map_batches,
     map_texts,
     offsets_of,
+    row_lists,
     spread,
     struct_of,
     whole_text,
 )
 from shelfcast.llm.hashing import span_hashes, window_hashes
 from shelfcast.llm.words import words_of
-from shelfcast.scaling.joins import join_lookup
+from shelfcast.scaling.joins import join_by_shuffle, join_lookup
 from shelfcast.scaling.scratch import materialize_as_table
 
 UNDETERMINED = "und"
@@ -38,10 +45,12 @@ UNDETERMINED = "und"
 _WHOLE_WORD = 0
 _UNSEEN_LOG_FREQUENCY = -7.0
 _STEPS_PER_DOUBLING = 8
+_GAIN_UNIT = 2.0**-32
+_TALLY_TYPE = "struct<n_words:long,gains:array<double>,rare:array<struct<word:string,n:long>>>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class FeatureGains:
     """For each hashed word or n-gram, how much likelier than unseen it is in the languages with it.
 
     Feature ``i`` has the entries ``offsets[i]:offsets[i + 1]`` of ``language`` and ``log_gain``.
@@ -71,31 +80,102 @@ class LanguageModel:
             score[worded] = likelihood.max(axis=0) / likelihood.sum(axis=0)
         return struct_of(lang=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
 
+    def tally(self, texts: pa.Array) -> pa.Array:
+        """Each text's ``n_words``, the ``gains`` of those held here, and the ``rare`` others."""
+        words = words_of(texts)
+        n_words = np.diff(words.offsets)
+        is_held = self.features.get_indexer(_features(words.distinct, _WHOLE_WORD)[1]) >= 0
+        gains = np.zeros((len(self.languages), len(is_held)))
+        gains[:, is_held] = self._word_gains(words.distinct.filter(is_held))
+        row = np.repeat(np.arange(len(texts)), n_words)
+        totals = [np.bincount(row, own.take(words.index), len(texts)) for own in gains]
+
+        uses = (row * len(is_held) + words.index)[~is_held[words.index]]
+        uses, n_uses = np.unique(uses, return_counts=True)
+        row, word = np.divmod(uses, max(len(is_held), 1))
+        spelled = [each.decode("utf-32-le") for each in words.distinct.take(word).to_pylist()]
+        rare = pa.ListArray.from_arrays(
+            row.searchsorted(np.arange(len(texts) + 1)).astype(np.int32),
+            struct_of(word=pa.array(spelled, pa.string()), n=n_uses),
+        )
+        return struct_of(n_words=n_words, gains=row_lists(np.array(totals, float).T), rare=rare)
+
+    def tally_ngrams(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """By ``word`` and ``size``: the ``gains`` of its ``n`` held n-grams, and the ``rare`` ones.
+
+        A word's sizes end with the first that has a held n-gram, as no shorter one can count.
+        """
+        words = batch["word"]
+        for size in range(self.max_ngram, 0, -1):
+            owner, hashes = _features(binaries(*code_points(words)), size)
+            feature = self.features.get_indexer(hashes)
+            gains, n_held = self._sums(owner, feature, len(words))
+            bounds = owner[feature < 0].searchsorted(np.arange(len(words) + 1))
+            yield pa.record_batch(
+                {
+                    "word": words,
+                    "size": np.full(len(words), size, np.int32),
+                    "n": n_held,
+                    "gains": row_lists(gains.T),
+                    "rare": pa.ListArray.from_arrays(bounds.astype(np.int32), hashes[feature < 0]),
+                }
+            )
+            words = words.filter(n_held == 0)
+
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         gains = np.zeros((len(self.languages), len(words)))
         unknown = np.arange(len(words))
         for size in (_WHOLE_WORD, *range(self.max_ngram, 0, -1)):
             owner, hashes = _features(words.take(unknown), size)
-            feature = self.features.get_indexer(hashes)
-            owner, feature = owner[feature >= 0], feature[feature >= 0]
-            n_known = np.bincount(owner, minlength=len(unknown))
-
-            match, place = spread(self.offsets[feature + 1] - self.offsets[feature])
-            entry, owner = self.offsets[feature[match]] + place, owner[match]
-            cell = self.language[entry] * len(words) + unknown[owner]
-            np.add.at(gains.reshape(-1), cell, self.log_gain[entry] / n_known[owner])
+            sums, n_known = self._sums(owner, self.features.get_indexer(hashes), len(unknown))
+            gains[:, unknown] = sums / np.maximum(n_known, 1)
             unknown = unknown[n_known == 0]
         return gains
 
+    def _sums(
+        self, owner: np.ndarray, feature: np.ndarray, n_owners: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The summed gains by language and owner, and each owner's number of held features."""
+        owner, feature = owner[feature >= 0], feature[feature >= 0]
+        match, place = spread(self.offsets[feature + 1] - self.offsets[feature])
+        entry = self.offsets[feature[match]] + place
+        sums = np.zeros((len(self.languages), n_owners))
+        cell = self.language[entry] * n_owners + owner[match]
+        np.add.at(sums.reshape(-1), cell, self.log_gain[entry])
+        return sums, np.bincount(owner, minlength=n_owners)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A ``table`` of every ``feature`` with its ``gains`` by language number, and its ``head``.
+
+    A feature in the head has its gains in all languages there. ``is_small`` says that the head is
+    the whole table.
+    """
+
+    table: DataFrame
+    head: FeatureGains
+    is_small: bool
+
+    @property
+    def languages(self) -> tuple[str, ...]:
+        """The learned languages, from the one with the most training words down."""
+        return self.head.languages
+
+    @property
+    def log_gain(self) -> np.ndarray:
+        """The gains that every task holds in memory."""
+        return self.head.log_gain
+
 
 def train_language_model(
     labelled: DataFrame, max_ngram: int = 5, max_features: int = 30_000
 ) -> LanguageModel:
     """Count the words and n-grams of every row of ``labelled`` (``text``, ``lang``).
 
-    Rows without ``lang`` teach nothing, and repeated rows count again. The model keeps up to
-    ``max_features`` of the commonest words of each language, and as many n-grams of each size, so
-    it does not grow with the corpus. Without a labelled word it knows no language.
+    Rows without ``lang`` teach nothing, and repeated rows count again. Every count is kept. The
+    head takes up to ``max_features`` of the commonest words of each language, and as many n-grams
+    of each size, so it does not grow with the corpus. Without a labelled word no language is known.
     """
     texts = labelled.filter(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), whole_text("text").alias("text")
@@ -104,31 +184,83 @@ def train_language_model(
         texts, partial(_count_features, max_ngram), "lang string, size int, feature long, n long"
     )
     counts = partial_counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
-    kept = _commonest(materialize_as_table(counts), max_features).toArrow()
-    kept = kept.sort_by([("feature", "ascending"), ("lang", "ascending")])
+    counts = materialize_as_table(counts)
+    cuts = materialize_as_table(_head_cuts(counts, max_features))
+    volumes = cuts.filter(F.col("size") == _WHOLE_WORD).collect()
+    languages = tuple(row.lang for row in sorted(volumes, key=lambda row: (-row.total, row.lang)))
+
+    number = (F.array_position(_names(languages), F.col("lang")) - 1).cast("int")
+    log_gain = F.greatest(F.log10(F.col("n") / F.col("total")) - _UNSEEN_LOG_FREQUENCY, F.lit(0.0))
+    in_head = F.coalesce(_step() >= F.col("lowest_step"), F.lit(False))
+    table = materialize_as_table(
+        counts.join(F.broadcast(cuts), ["lang", "size"])
+        .repartition("feature")
+        .groupBy("size", "feature")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(number, log_gain))).alias("gains"),
+            F.bool_or(in_head).alias("in_head"),
+        )
+    )
 
-    volumes = kept.group_by("lang").aggregate([("n_words", "max")])
-    languages = volumes.sort_by([("n_words_max", "descending"), ("lang", "ascending")])["lang"]
+    kept = table.filter("in_head").select("feature", F.explode("gains")).toArrow()
+    kept = kept.sort_by([("feature", "ascending"), ("key", "ascending")])
     features, n_entries = np.unique(kept["feature"].to_numpy(), return_counts=True)
-    log_frequency = np.log10(kept["n"].to_numpy() / kept["total"].to_numpy())
-    return LanguageModel(
-        languages=tuple(languages.to_pylist()),
+    head = FeatureGains(
+        languages=languages,
         max_ngram=max_ngram,
         features=pd.Index(features),
         offsets=offsets_of(n_entries),
-        language=pc.index_in(kept["lang"], languages.combine_chunks()).to_numpy().astype(np.int64),
-        log_gain=np.maximum(log_frequency - _UNSEEN_LOG_FREQUENCY, 0),
+        language=kept["key"].to_numpy().astype(np.int64),
+        log_gain=kept["value"].to_numpy(),
     )
+    return LanguageModel(table.drop("in_head"), head, table.filter("NOT in_head").isEmpty())
 
 
-def identify_language(text: Column | str, model: LanguageModel) -> Column:
-    """A struct of the whole text's ``lang`` and a ``score`` from 0 to 1.
+def identify_languages(docs: DataFrame, model: LanguageModel, key: Column | str) -> DataFrame:
+    """For each row: its ``key``, the whole ``text``'s ``lang``, and a ``score`` from 0 to 1.
 
     The score is that language's share of the likelihood of an average word: near 1 for a clear
     case and near 0.5 for an even mix of two. Ties go to the language with more training words. A
     text that is null or has no letter, and any text under an empty model, is ``und`` with score 0.
+    Keys may be null or repeated. No text is shuffled, only its distinct words beyond the head.
     """
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    key = (F.col(key) if isinstance(key, str) else key).alias("key")
+    if model.is_small:
+        found = identify_language("text", model).alias("found")
+        return docs.select(key, found).select("key", "found.*")
+
+    shared = docs.sparkSession.sparkContext.broadcast(model.head)
+    tally = map_texts("text", lambda texts: shared.value.tally(texts), _TALLY_TYPE)
+    tallies = docs.select(key, tally.alias("tally")).select("key", "tally.*")
+    tallies = materialize_as_table(tallies.withColumn("row", F.monotonically_increasing_id()))
+
+    uses = tallies.select("row", F.inline("rare"))
+    words = materialize_as_table(uses.groupBy("word").count())
+    scored = join_by_shuffle(uses, _rare_word_gains(words, model, shared), ["word"], words)
+    sums = [_summed_gain(number, F.col("n")) for number in range(len(model.languages))]
+    further = scored.groupBy("row").agg(F.array(*sums).alias("further"))
+
+    def likelihood(gain: Column, number: Column) -> Column:
+        total = gain + F.coalesce(F.get("further", number), F.lit(0.0))
+        return F.pow(10.0, F.try_divide(total, F.col("n_words")))
+
+    joined = tallies.join(further.hint("merge"), "row", "left")
+    weighed = joined.withColumn("odds", F.transform("gains", likelihood))
+    best, has_words = F.array_max("odds"), F.col("n_words") > 0
+    lang = F.element_at(_names(model.languages), F.array_position("odds", best).cast("int"))
+    score = best / F.aggregate("odds", F.lit(0.0), lambda total, each: total + each)
+    return weighed.select(
+        "key",
+        F.when(has_words, lang).otherwise(UNDETERMINED).alias("lang"),
+        F.when(has_words, score).otherwise(0.0).alias("score"),
+    )
+
+
+def identify_language(text: Column | str, model: LanguageModel) -> Column:
+    """The ``lang`` and ``score`` of ``identify_languages`` as a struct, for a small model."""
+    if not model.is_small:
+        raise ValueError("A model larger than its head needs a join; use identify_languages")
+    shared = SparkSession.active().sparkContext.broadcast(model.head)
     return map_texts(
         text, lambda texts: shared.value.predict(texts), "struct<lang:string,score:double>"
     )
@@ -145,11 +277,55 @@ def keep_identified(
     By default that is any learned language. Repeated rows stay or go together.
     """
     wanted = list(model.languages if languages is None else languages)
-    judged = docs.select(
-        F.struct("*").alias("row"), identify_language("text", model).alias("found")
+    is_clear = F.col("lang").isin(wanted) & (F.col("score") >= min_score)
+    digest = F.unhex(F.sha2(whole_text("text"), 256))
+    unclear = identify_languages(docs, model, digest).filter(~is_clear)
+    unclear = unclear.select("key", F.lit(True).alias("is_unclear")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("key"))
+    return join_lookup(rows, unclear, ["key"]).filter("is_unclear IS NULL").select("row.*")
+
+
+def _rare_word_gains(words: DataFrame, model: LanguageModel, head: Broadcast) -> DataFrame:
+    """The ``gains`` of each distinct ``word``: its own if it was ever seen, else its n-grams'."""
+    is_word = F.col("size") == _WHOLE_WORD
+    hashed = map_batches(words.select("word"), _hash_words, "word string, feature long")
+    looked_up = hashed.join(model.table.filter(is_word).hint("merge"), "feature", "left")
+    looked_up = materialize_as_table(looked_up.select("word", "gains"))
+
+    tallies = map_batches(
+        looked_up.filter("gains IS NULL").select("word"),
+        lambda batch: head.value.tally_ngrams(batch),
+        "word string, size int, n long, gains array<double>, rare array<long>",
     )
-    is_clear = F.col("found.lang").isin(wanted) & (F.col("found.score") >= min_score)
-    return judged.filter(is_clear).select("row.*")
+    numbers = list(range(len(model.languages)))
+    by_language = partial(F.map_from_arrays, F.lit(numbers))
+    held = tallies.filter("n > 0").select("word", "size", "n", by_language("gains").alias("gains"))
+    rare = tallies.select("word", "size", F.lit(1).alias("n"), F.explode("rare").alias("feature"))
+    rare = join_by_shuffle(rare, model.table.filter(~is_word).drop("size"), ["feature"])
+    means = F.array(*(_summed_gain(number) / F.sum("n") for number in numbers))
+    backed_off = (
+        held.unionByName(rare.filter("gains IS NOT NULL").drop("feature"))
+        .groupBy("word", "size")
+        .agg(means.alias("means"))
+        .groupBy("word")
+        .agg(by_language(F.max_by("means", "size")).alias("gains"))
+    )
+    return looked_up.filter("gains IS NOT NULL").unionByName(backed_off)
+
+
+def _summed_gain(language: int, times: Column | int = 1) -> Column:
+    """One language's sum of ``gains``, added up in whole units so that row order has no effect."""
+    gain = F.coalesce(F.try_element_at("gains", F.lit(language)), F.lit(0.0))
+    return F.sum(F.rint(gain / _GAIN_UNIT) * times) * _GAIN_UNIT
+
+
+def _names(languages: tuple[str, ...]) -> Column:
+    return F.lit(list(languages)).cast("array<string>")
+
+
+def _hash_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    _, hashes = _features(binaries(*code_points(batch["word"])), _WHOLE_WORD)
+    yield pa.record_batch({"word": batch["word"], "feature": hashes})
 
 
 def _features(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,15 +367,18 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return merged.dictionary, np.bincount(merged.indices.to_numpy(), np.concatenate(n_uses))
 
 
-def _commonest(counts: DataFrame, max_features: int) -> DataFrame:
-    """Each language's commonest features of each size, with the ``total`` count of that size.
+def _step() -> Column:
+    return F.floor(F.log2("n") * _STEPS_PER_DOUBLING)
+
+
+def _head_cuts(counts: DataFrame, max_features: int) -> DataFrame:
+    """By language and size: the ``total`` count, and the ``lowest_step`` in the head, if any.
 
     The cut is found on a histogram of log counts, so no task has to sort a whole language.
     """
     table = ["lang", "size"]
-    stepped = counts.withColumn("step", F.floor(F.log2("n") * _STEPS_PER_DOUBLING))
-    cuts = (
-        stepped.groupBy(*table, "step")
+    return (
+        counts.groupBy(*table, _step().alias("step"))
         .agg(F.count("*").alias("n_features"), F.sum("n").alias("n"))
         .withColumn(
             "n_from_top",
@@ -210,9 +389,4 @@ def _commonest(counts: DataFrame, max_features: int) -> DataFrame:
             F.min(F.when(F.col("n_from_top") <= max_features, F.col("step"))).alias("lowest_step"),
             F.sum("n").alias("total"),
         )
-        .withColumn("n_words", F.min_by("total", "size").over(Window.partitionBy("lang")))
-    )
-    with_cuts = join_lookup(stepped, cuts, table)
-    return with_cuts.filter("step >= lowest_step").select(
-        "lang", "feature", "n", "total", "n_words"
     )

@@ -64,13 +64,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that did not learn from the ``held_out`` third."""
     docs = read_table(spark, data_dir, "documents")
     model = language.train_language_model(docs.filter(~_is_held_out()))
-    found = docs.select("doc_id", language.identify_language("text", model).alias("found"))
-    return found.select(
-        "doc_id",
-        _is_held_out().alias("held_out"),
-        F.col("found.lang").alias("lang_pred"),
-        "found.score",
-    )
+    found = language.identify_languages(docs, model, "doc_id").toDF("doc_id", "lang_pred", "score")
+    return found.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

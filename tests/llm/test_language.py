@@ -9,7 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.llm.language import identify_language, keep_identified, train_language_model
+from shelfcast.llm.language import (
+    identify_language,
+    identify_languages,
+    keep_identified,
+    train_language_model,
+)
 from tests.building import frame, tuples
 from tests.llm.corpora import SYLLABLES, prose, rows_of, texts_of, values_of, with_clashing_columns
 
@@ -92,3 +97,28 @@ def test_the_model_is_bounded_and_may_be_empty(spark):
     empty = train_language_model(frame(spark, [], SCHEMA))
     assert values_of(texts_of(spark, ["ka"]), identify_language("text", empty)) == [("und", 0.0)]
     assert keep_identified(texts_of(spark, []), empty).count() == 0
+
+
+@pytest.mark.parametrize("max_features", [0, 20])
+def test_words_beyond_the_head_are_scored_exactly(spark, max_features):
+    large = train_language_model(frame(spark, TRAINING, SCHEMA).coalesce(2), 5, max_features)
+    texts = [text for text, _ in TRAINING] + [prose(99, 30, lang) for lang in SYLLABLES]
+    texts += ["KA Wü", "kalomitansure öchwüzergäschi", "qqkq qqkq xyz", "e", "日本語"]
+    rows = [*enumerate(texts), (0, texts[0]), (-1, None), (-2, "12"), (None, "")]
+    expected = {key: ("und", 0.0) for key, _ in rows}
+    for key, scores in enumerate(map(plain_scores, texts)):
+        expected[key] = max(scores, key=scores.get), pytest.approx(max(scores.values()), abs=1e-9)
+    found = identify_languages(rows_of(spark, rows), large, "doc_id").collect()
+    assert Counter(row.key for row in found) == Counter(key for key, _ in rows)
+    assert [row[1:] for row in found] == [expected[row.key] for row in found]
+    with pytest.raises(ValueError, match="identify_languages"):
+        identify_language("text", large)
+
+
+def test_a_word_outside_its_own_languages_head_does_not_vote_for_another(spark):
+    training = [("ka " * 5 + "lo " * 4, "aa"), ("lo lo be tz ung zer wü", "bb")]
+    large = train_language_model(frame(spark, training, SCHEMA).coalesce(1), max_features=1)
+    docs = with_clashing_columns(rows_of(spark, [(1, "lo"), (1, "be"), (2, None), (3, "")]))
+    kept = keep_identified(docs, large, languages=["aa"])
+    assert kept.columns == docs.columns
+    assert tuples(kept, "doc_id", "text") == [(1, "lo")]
