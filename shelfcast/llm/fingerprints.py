@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,6 @@ from shelfcast.llm.blocks import (
     code_points,
     map_texts,
     row_binaries,
-    row_lists,
     struct_of,
     whole_text,
 )
@@ -35,6 +35,8 @@ _COIN_PERIOD, _COIN_CLASSES = 1_024, 256
 _N_JUMPS = 64
 _FEWEST_IN_STEP = 24
 _BLOCK_BYTES = 4 << 20
+_WIDTH_BITS = 4
+_TALLY_CLASSES = 128
 
 
 @dataclass(frozen=True)
@@ -83,9 +85,12 @@ class EditEmbedding:
 class EditLikeness:
     """Texts are linked if at most ``max_edits`` insertions, deletions and substitutions apart.
 
-    Candidates agree on all of ``band_bits`` bits sampled from one walk's part of the fingerprint,
-    in any of ``bands_per_walk`` such bands. Every link is verified. Pairs are found reliably where
-    the texts are much longer than the square of their distance, since walks take time to meet.
+    A search finds every such pair at every length: candidates share one of their ``segment_keys``,
+    and every link is verified.
+
+    The other settings serve ``compare``, whose candidates agree on all of ``band_bits`` bits
+    sampled from one walk's part of the fingerprint, in any of ``bands_per_walk`` such bands. That
+    is reliable only where the texts are much longer than the square of their distance.
     """
 
     max_edits: int = 8
@@ -94,12 +99,12 @@ class EditLikeness:
     band_bits: int = 40
 
     def signature(self, text: str) -> Column:
-        """The text's length, digest and band keys."""
+        """The text's length and digest, and its segment keys as ``bands``."""
         returns = "struct<size:long,digest:binary,bands:array<long>>"
         return map_texts(text, self._signatures, returns, _BLOCK_BYTES)
 
     def content(self, text: str) -> Column:
-        """The text itself, and its band keys, by which a tile skips most pairs."""
+        """The text itself, and its segment keys, by which a tile skips most pairs."""
         return F.struct(whole_text(text).alias("text"), self.signature(text).bands.alias("bands"))
 
     def is_link(self, content: Column, other: Column) -> Column:
@@ -107,26 +112,49 @@ class EditLikeness:
         return F.levenshtein(content.text, other.text, self.max_edits) >= 0
 
     def links_between(self, left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Verify the pairs that share a band, are of similar length and are not yet connected."""
+        """Verify the pairs that share a key, have similar characters and are not yet connected."""
         sides = pa.concat_tables([left, right])
         texts = pc.struct_field(sides["content"], "text").to_pylist()
-        bands = np.stack(pc.struct_field(sides["content"], "bands").to_numpy())
+        keys = [set(own.tolist()) for own in pc.struct_field(sides["content"], "bands").to_numpy()]
+        tallies = np.stack(list(map(_character_tally, texts)))
         sizes, group = sides["size"].to_numpy(), sides["component"].to_numpy().copy()
         links, first_right = [], len(left)
         for ours in range(first_right):
-            is_near = (np.abs(sizes - sizes[ours]) <= self.max_edits) & (group != group[ours])
+            gaps = np.abs(sizes - sizes[ours])
+            is_near = (gaps <= self.max_edits) & (group != group[ours])
             others = np.flatnonzero(is_near[first_right:]) + first_right
-            for theirs in others[(bands[others] == bands[ours]).any(axis=1)]:
-                is_apart = group[theirs] != group[ours]
-                if is_apart and within_edits(texts[ours], texts[theirs], self.max_edits):
+            # An edit moves two character counts by one, or one count and the length.
+            moved = np.abs(tallies[others] - tallies[ours]).sum(axis=1) + gaps[others]
+            for theirs in others[moved <= 2 * self.max_edits]:
+                is_open = group[theirs] != group[ours] and not keys[ours].isdisjoint(keys[theirs])
+                if is_open and within_edits(texts[ours], texts[theirs], self.max_edits):
                     group[group == group[theirs]] = group[ours]
                     links.append((ours, theirs - first_right))
         return tuple(np.array(links, np.int64).reshape(-1, 2).T)
 
     def regroup(self, nodes: DataFrame) -> DataFrame:
-        """Areas stay whole; a tile skips the pairs that share no band."""
+        """Areas stay whole; a tile skips the pairs that share no key."""
         return nodes.select("node", "area").toDF("a", "b")
 
+    def segment_keys(self, text: str) -> np.ndarray:
+        """Keys of which any two texts within the distance share at least one.
+
+        Lay ``max_edits + 1`` segments into the shorter text, half of them from either end. One end
+        has fewer edits than segments, so its ``i``-th segment, for some ``i`` from 0, is untouched
+        and follows at most ``i`` edits. The other text has it within ``i`` places of the same spot.
+        A text gives these stretches for its own width of segment and for that of any shorter match.
+        """
+        size, n_segments = len(text), self.max_edits + 1
+        widths = {_rounded_down(max(n, 0) // n_segments) for n in (size - self.max_edits, size)}
+        keys = set()
+        for width, segment in product(widths, range(n_segments)):
+            rank, from_end = divmod(segment, 2)
+            spot = size - (rank + 1) * width if from_end else rank * width
+            for start in range(max(spot - rank, 0), min(spot + rank, size - width) + 1):
+                stretch = f"{segment}:{text[start : start + width]}"
+                keys.add(hashlib.blake2b(stretch.encode(), digest_size=8).digest())
+        return np.frombuffer(b"".join(sorted(keys)), "<i8")
+
     def band_keys(self, prints: np.ndarray) -> np.ndarray:
         """For each row of fingerprints, a key for each band of sampled bits."""
         bits = np.unpackbits(prints, axis=1)
@@ -146,7 +174,7 @@ class EditLikeness:
             digest=pa.array(
                 (hashlib.sha256(text.encode()).digest() for text in strings), pa.binary()
             ),
-            bands=row_lists(self.band_keys(self.embedding.embed(texts))),
+            bands=pa.array(list(map(self.segment_keys, strings)), pa.list_(pa.int64())),
         )
 
 
@@ -231,6 +259,17 @@ def within_edits(ours: str, theirs: str, max_edits: int) -> bool:
     return False
 
 
+def _rounded_down(width: int) -> int:
+    """Only the leading bits, so that long texts of similar length have a single width."""
+    dropped = max(width.bit_length() - _WIDTH_BITS, 0)
+    return width >> dropped << dropped
+
+
+def _character_tally(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.bincount(points % _TALLY_CLASSES, minlength=_TALLY_CLASSES).astype(np.int32)
+
+
 def _common_length(ours: str, our_start: int, theirs: str, their_start: int) -> int:
     length, stride = 0, 1
     while stride:

@@ -114,3 +114,25 @@ def test_groups_equal_those_of_all_pairs(spark):
     docs = rows_of(spark, [*enumerate(texts), (None, originals[0])])
     found = dict(tuples(fingerprints.edit_distance_groups(docs), "doc_id", "component_id"))
     assert found == {None: None} | least_reachable(range(len(texts)), links)
+
+
+def test_groups_of_short_texts_equal_those_of_all_pairs(spark):
+    # The texts and the damage to them are made up for the test.
+    originals = [prose(size, 200)[:size] for size in range(9, 400, 6)]
+    texts = originals + [edited(text, 8, seed) for seed, text in enumerate(originals)]
+    texts += ["", "ж", "ж" * 9, "ж" * 17, "ж" * 26]
+    links = [
+        (a, b) for a, b in combinations(range(len(texts)), 2) if within_edits(texts[a], texts[b], 8)
+    ]
+    groups = fingerprints.edit_distance_groups(texts_of(spark, texts))
+    found = dict(tuples(groups, "doc_id", "component_id"))
+    assert found == least_reachable(range(len(texts)), links)
+
+
+def test_texts_within_the_distance_always_share_a_key():
+    for seed in range(4_000):
+        rule = fingerprints.EditLikeness(max_edits=seed % 11)
+        # No character recurs, so that no key is shared by chance.
+        text = "".join(chr(0x4E00 + at) for at in range(rule.max_edits + seed % 331))
+        other = edited(text, rule.max_edits, seed)
+        assert np.isin(rule.segment_keys(text), rule.segment_keys(other)).any()
