@@ -22,6 +22,8 @@ _FILTER_WIDTH = 7
 _EDGE = "\0" * (_FILTER_WIDTH // 2)
 _PLACES_AT_ONCE = 16_384
 _VALUES_AT_ONCE = 1_024
+# A hidden unit's slope below zero. Without one, all units can fall silent for good in training.
+_LEAK = 0.01
 
 
 class InContext(NamedTuple):
@@ -86,7 +88,8 @@ class CharCnn:
         hidden = self._hidden(pooled)
 
         d_logits = (sigmoid(hidden @ weights["output"]) - labels).astype(hidden.dtype) / len(labels)
-        d_hidden = (np.outer(d_logits, weights["output"]) * (hidden > 0))[:, :-1]
+        slopes = np.where(hidden > 0, 1, _LEAK).astype(hidden.dtype)
+        d_hidden = (np.outer(d_logits, weights["output"]) * slopes)[:, :-1]
         d_pooled = (d_hidden @ weights["hidden"][:, :-1]).reshape(pooled.shape)
         is_peak = responses == pooled[zone, 0]
         n_peaks = np.add.reduceat(is_peak, _zone_starts(zone), dtype=hidden.dtype)
@@ -125,7 +128,8 @@ class CharCnn:
 
     def _hidden(self, pooled: np.ndarray) -> np.ndarray:
         features = _with_ones(pooled.reshape(len(pooled) // _N_ZONES, -1))
-        return _with_ones(np.maximum(features @ self.weights["hidden"].T, 0))
+        summed = features @ self.weights["hidden"].T
+        return _with_ones(np.maximum(summed, _LEAK * summed))
 
 
 def _windows(values: Sequence[InContext]) -> tuple[np.ndarray, np.ndarray]:

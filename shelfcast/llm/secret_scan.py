@@ -1,8 +1,8 @@
 """Credentials in text.
 
 Patterns find the well-known forms, and their matches always stand. Every other assigned value and
-every long token with a digit is a candidate. A character convolutional network scores each match
-and candidate in its context, and a candidate is reported if its calibrated chance reaches the
+every long token is a candidate. A character convolutional network scores each match and
+candidate in its context, and a candidate is reported if its calibrated chance reaches the
 threshold of its kind, which is set to keep a required share of the true secrets.
 """
 
@@ -30,6 +30,8 @@ from shelfcast.llm.spans import SPANS_TYPE, Span, clear_of, span_lists
 
 RULE_KINDS = ("assign", "access", "hex")
 CANDIDATE_KINDS = ("value", "opaque")
+# The kind of a known secret that no match or candidate touches.
+MISSED = "missed"
 
 _RULES = {
     "assign": re.compile(
@@ -43,7 +45,7 @@ _MIN_ASSIGNED_LENGTH = 6
 _ASSIGNED_VALUE = re.compile(r"""[:=] *["']?([!#-&(-+\--:<-~]{6,})""")
 _LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 # Every match and every candidate has one of these, so other texts need no closer look.
-_ANY_SIGN = "[0-9:=]|AKIA|[a-f]{24}"
+_ANY_SIGN = f"[:=]|{_LONG_TOKEN.pattern}"
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 24, 8
 _MAX_TRAINING_LENGTH = 512
@@ -73,6 +75,9 @@ SHAPES = {
         "/{l3-6}/{l3-8}/{l3-8}{d1-2}/{l3-8}",
         "{l3-8}{_|-}{l3-8}{_|-}{l3-8}{_|-|}{d1-4}",
         "{d16-20}",
+        "{u0-1}{l8-14}{|||-|_|/}{l8-14}",
+        "{u0-1}{l3-8}{u1}{l5-9}{u1}{l6-9}",
+        "{u16-24}",
     ),
 }
 
@@ -131,8 +136,8 @@ def candidate_spans(text: str) -> list[Span]:
     spans = rule_spans(text)
     values = [Span("value", *match.span(1), False) for match in _ASSIGNED_VALUE.finditer(text)]
     spans += clear_of(values, spans)
-    tokens = [match for match in _LONG_TOKEN.finditer(text) if re.search("[0-9]", match[0])]
-    spans += clear_of([Span("opaque", *match.span(), False) for match in tokens], spans)
+    tokens = [Span("opaque", *match.span(), False) for match in _LONG_TOKEN.finditer(text)]
+    spans += clear_of(tokens, spans)
     return sorted(spans, key=lambda span: span.start)
 
 
@@ -166,17 +171,21 @@ def bootstrap_scanner(
 ) -> SecretScanner:
     """Learn from ``max_examples`` made-up values of ``SHAPES``, set into excerpts of ``docs``.
 
-    Half of them are secrets, so the chances are calibrated for that mix.
+    Half of them are secrets, so the chances are calibrated for that mix. A secret that yields
+    neither a match nor a candidate counts against the recall.
     """
     findings = []
     for kind, before, value, after in plant_examples(docs, SHAPES, max_examples, seed):
         before, after = before[-_CONTEXT_BEFORE:], after[:_CONTEXT_AFTER]
         text, last = before + value + after, len(before) + len(value) - 1
+        spans = candidate_spans(text)
         findings += [
             Finding(span.kind, _in_context(text, span), kind == "secret")
-            for span in candidate_spans(text)
+            for span in spans
             if span.start <= last < span.end
         ]
+        if kind == "secret" and clear_of([Span(MISSED, len(before), last + 1)], spans):
+            findings.append(Finding(MISSED, InContext(before, value, after), True))
     return fit_scanner(findings, min_recall, seed)
 
 
@@ -184,7 +193,8 @@ def fit_scanner(findings: Sequence[Finding], min_recall: float, seed: int = 0) -
     """Train on three fifths of the values, calibrate on a fifth, and set thresholds on the rest.
 
     A kind without secrets in that rest takes the threshold of all kinds together. With no secrets
-    there at all, the scanner reports the patterns' matches only.
+    there at all, the scanner reports the patterns' matches only. ``MISSED`` secrets in that rest
+    count as lost for every kind; if they alone break the recall, all candidates are reported.
     """
     contexts = [finding.context for finding in findings]
     labels = np.array([finding.is_secret for finding in findings], float)
@@ -199,10 +209,13 @@ def fit_scanner(findings: Sequence[Finding], min_recall: float, seed: int = 0) -
     calibration = fit_logistic(scores, _smoothed(np.where(fifth == 3, labels, np.nan)))
 
     chances, held_secret = calibration.probabilities(scores), (fifth == 4) & (labels == 1)
+    is_missed = np.array([finding.kind == MISSED for finding in findings], bool)
+    chances = np.where(is_missed, 0.0, chances)
     thresholds = {}
     for kind in CANDIDATE_KINDS:
         own = held_secret & np.array([finding.kind == kind for finding in findings], bool)
-        thresholds[kind] = recall_threshold(chances[own if own.any() else held_secret], min_recall)
+        counted = own | (held_secret & is_missed) if own.any() else held_secret
+        thresholds[kind] = recall_threshold(chances[counted], min_recall)
     return SecretScanner(network, calibration, thresholds)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -91,3 +92,24 @@ def test_without_examples_only_the_patterns_report(spark):
     untrained = secret_scan.bootstrap_scanner(empty)
     assert [len(s) for s in untrained.find(pa.array(["token=abcdef", "pwd=aB3dE5fG"]))] == [1, 0]
     assert values_of(empty, secret_scan.find_secrets("text", untrained)) == []
+
+
+def test_keys_without_a_digit_are_reported_and_long_words_are_not(scanner):
+    # The keys are random letters, made up for the test.
+    chance = random.Random(4)
+    keys = [
+        prefix + "".join(chance.choices(string.ascii_letters, k=24))
+        for prefix in ("ghp_", "sk_live_", "Bearer ") * 50
+    ]
+    words = [prose(number, 12).replace(" ", "")[:20] for number in range(150)]
+    found = scanner.find(pa.array([f"kalo mi {each} tan su" for each in keys + words]))
+    reported = np.array([bool(spans) for spans in found])
+    assert reported[:150].mean() >= 0.95
+    assert reported[150:].mean() <= 0.05
+
+
+def test_secrets_that_yield_no_candidate_count_against_the_recall(spark, monkeypatch):
+    shapes = {"secret": ("pwd={a12}", "{a8}"), "harmless": ("row={d8}",)}
+    monkeypatch.setattr(secret_scan, "SHAPES", shapes)
+    trained = secret_scan.bootstrap_scanner(texts_of(spark, [prose(1)]), max_examples=400)
+    assert trained.thresholds == {"value": 0, "opaque": 0}
