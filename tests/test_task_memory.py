@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.session import task_count
 from shelfcast.sources.tables import write_table
+from shelfcast.streaming.backfill import backfill
 from tests.building import tuples
 
 
@@ -33,3 +36,11 @@ def test_a_few_folders_are_written_without_a_sort(fresh, tmp_path):
     stored = write_table(rows, str(tmp_path), "sets", ["split"])
     assert ") Sort" not in plan_that_wrote(fresh, tmp_path / "sets")
     assert tuples(stored) == tuples(rows)
+
+
+def test_a_backfill_deals_out_its_rows_without_a_sort(fresh, tmp_path):
+    rows, live = fresh.range(30, numPartitions=2), Mock()
+    backfill(rows, lambda *_: live, str(tmp_path))
+    assert ") Sort" not in plan_that_wrote(fresh, tmp_path / "outbox")
+    assert tuples(fresh.read.parquet(str(tmp_path / "inbox")), "id") == tuples(rows)
+    assert live.catch_up.call_count == 2
