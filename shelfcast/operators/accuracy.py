@@ -23,6 +23,7 @@ from shelfcast.functions.numeric import (
 from shelfcast.scaling.quantiles import aggregate_with_median
 from shelfcast.scaling.ranking import with_rank
 from shelfcast.scaling.scratch import materialize
+from shelfcast.session import task_count
 
 MODEL, BASELINE, MODEL_NONZERO = "model", "baseline", "model_nonzero"
 ZERO_RATE_MARGIN = 0.10
@@ -40,8 +41,13 @@ def is_usable_forecast() -> Column:
 
 
 def usable_forecasts(log: DataFrame) -> DataFrame:
-    """Each usable row of a forecast log once."""
-    return log.filter(is_usable_forecast()).distinct()
+    """Each usable row of a forecast log once.
+
+    Copies are sought after the shuffle, so that a task remembers a bounded share of the rows.
+    """
+    tasks = task_count(log.sparkSession, log.count())
+    usable = log.filter(is_usable_forecast())
+    return usable.repartition(tasks, "run_id", "sku", "sale_date").distinct()
 
 
 def audit_forecast_log(log: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.files import child
+from shelfcast.session import write_folders_unsorted
 
 PREDICTIONS = "predictions"
 RUN_PREDICTIONS = "predictions_by_run"
@@ -35,6 +36,7 @@ def write_predictions(forecasts: DataFrame, output_dir: str) -> DataFrame:
 def export_runs(forecasts: DataFrame, output_dir: str) -> DataFrame:
     """Write one folder per run, leaving other runs' folders alone; return all as read back."""
     path = child(output_dir, RUN_PREDICTIONS)
+    write_folders_unsorted(forecasts.sparkSession)
     _writer(forecasts, "run_id").option("partitionOverwriteMode", "dynamic").csv(path)
     return _read(forecasts.sparkSession, path, "run_id")
 

@@ -7,10 +7,12 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import session
+from shelfcast.operators.accuracy import usable_forecasts
 from shelfcast.session import task_count
 from shelfcast.sources.tables import write_table
 from shelfcast.streaming.backfill import backfill
-from tests.building import tuples
+from tests.building import FORECAST_SCHEMA, day, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -44,3 +46,12 @@ def test_a_backfill_deals_out_its_rows_without_a_sort(fresh, tmp_path):
     assert ") Sort" not in plan_that_wrote(fresh, tmp_path / "outbox")
     assert tuples(fresh.read.parquet(str(tmp_path / "inbox")), "id") == tuples(rows)
     assert live.catch_up.call_count == 2
+
+
+def test_copied_forecasts_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "_MAX_TASK_ROWS", 20)
+    rows = [("run", sku, day(at), 1.0, 2.0, 3.0, None) for sku in ("A", None) for at in range(25)]
+    usable = usable_forecasts(frame(spark, rows * 2, FORECAST_SCHEMA))
+    assert "Aggregate" not in plan_of(usable).partition("Exchange")[2]
+    assert usable.rdd.getNumPartitions() == 5
+    assert tuples(usable) == tuples(frame(spark, rows, FORECAST_SCHEMA))
