@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.models import block_boosting
 from shelfcast.models.boosting import feature_vector, fit_boosted, with_score
 from shelfcast.models.settings import TreeSettings
-from shelfcast.session import MAX_ROWWISE_FIT_ROWS
+from shelfcast.session import MAX_ROWWISE_FIT_ROWS, run_together
 from tests.building import session_settings, tuples
 
 TREES = TreeSettings(4, learning_rate=0.3, max_depth=3, min_leaf_rows=30)
@@ -67,3 +68,15 @@ def test_blocks_draw_their_share_of_rows_and_features_by_the_seed(spark, tmp_pat
     nodes = spark.read.parquet(str(tmp_path / "model" / "data")).select("nodeData.*").collect()
     assert all(1140 < node.rawCount < 1260 for node in nodes if node.id == 0)
     assert min(node.rawCount for node in nodes) >= drawing.min_leaf_rows
+
+
+def test_deep_fits_side_by_side_have_the_losses_of_mllib(spark):
+    deep = replace(TREES, max_rounds=2, max_depth=7, min_leaf_rows=5)
+    rows = {is_classifier: examples(spark, is_classifier) for is_classifier in (True, False)}
+    fits = {kind: partial(fit_boosted, rows[kind], rows[kind], deep, kind) for kind in rows}
+    expected = run_together(spark, fits)
+    limit = session_settings(spark, {MAX_ROWWISE_FIT_ROWS: "1000"})
+    with limit, pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Estimator, "fit", lambda *_: pytest.fail("fitted row by row"))
+        for kind, fit in run_together(spark, fits).items():
+            assert fit.val_losses == pytest.approx(expected[kind].val_losses, rel=1e-9)
