@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 from functools import partial
 
@@ -11,9 +12,11 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from shelfcast.models import block_boosting
+from shelfcast.models.binning import bin_edges, binned_blocks
 from shelfcast.models.boosting import feature_vector, fit_boosted, with_score
 from shelfcast.models.settings import TreeSettings
-from shelfcast.session import MAX_ROWWISE_FIT_ROWS, run_together
+from shelfcast.models.trees import Node, leaves_of
+from shelfcast.session import MAX_ROWWISE_FIT_ROWS, expose_library, run_together
 from tests.building import session_settings, tuples
 
 TREES = TreeSettings(4, learning_rate=0.3, max_depth=3, min_leaf_rows=30)
@@ -80,3 +83,33 @@ def test_deep_fits_side_by_side_have_the_losses_of_mllib(spark):
         patch.setattr(Estimator, "fit", lambda *_: pytest.fail("fitted row by row"))
         for kind, fit in run_together(spark, fits).items():
             assert fit.val_losses == pytest.approx(expected[kind].val_losses, rel=1e-9)
+
+
+def test_weights_by_class_need_no_sum_of_their_own(spark, monkeypatch):
+    found, grow = [], block_boosting._grow
+
+    def recording_grow(blocks, this_round, random):
+        found.append(this_round.class_weights.tolist())
+        return grow(blocks, this_round, random)
+
+    monkeypatch.setattr(block_boosting, "_grow", recording_grow)
+    rows = examples(spark, is_classifier=True).withColumn("weight", 1 + 1.5 * F.col("label"))
+    expected, fit = fit_boosted(rows, rows, TREES, True), fit_in_blocks(rows, TREES, True)
+    assert found == [[1, 2.5]] * TREES.max_rounds
+    np.testing.assert_allclose(scores(rows, fit), scores(rows, expected), atol=1e-9)
+
+
+def test_blocks_hold_repeated_labels_and_weights_in_a_byte_each(spark):
+    rows = examples(spark, is_classifier=True).withColumn("weight", F.lit(1.0))
+    expose_library(spark)
+    blocks = binned_blocks(rows, bin_edges(rows, 1500, 32, seed=1)).collect()
+    bins, label_and_weight, score = 4, 2, 8
+    assert len(pickle.dumps(blocks)) // 1500 == bins + label_and_weight + score
+
+
+def test_rows_reach_leaves_whose_numbers_exceed_a_byte():
+    tree = []
+    for last_bin in range(200):
+        tree += [Node(0, 0, 0, feature=0, last_bin=last_bin, left=len(tree) + 1), Node(0, 0, 0)]
+    bins = np.arange(203, dtype=np.uint8)[None]
+    assert leaves_of([*tree, Node(0, 0, 0)], bins).tolist() == [*range(1, 400, 2), 400, 400, 400]
