@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.signals import momentum
 from shelfcast.jobs.features import SPLIT_FEATURES, store_split_features
 from shelfcast.operators import features
 from shelfcast.operators.cleaning import clean_lines
@@ -115,6 +117,31 @@ def test_the_dense_panel_is_sorted_once(spark):
     assert plan[: plan.index("Generate")].count("Sort [") == 1
 
 
+@pytest.mark.parametrize(
+    ("since", "through"), [(None, None), (day(-9), day(1010)), (day(50), day(120))]
+)
+def test_series_features_match_the_sliding_windows_without_using_any(spark, since, through):
+    sales = {
+        "busy": intermittent(1000, seed=3, chance_of_sale=0.9),
+        "slow": intermittent(1000, seed=4, chance_of_sale=0.02),
+        "retired": intermittent(40, seed=5),
+        "new": [0] * 960 + intermittent(40, seed=6),
+        "rare": [1, 0, 1],
+    }
+    prices = dict.fromkeys(sales, [1.1 + number // 9 % 4 for number in range(1000)])
+    history = SalesHistory.from_daily(history_of(spark, sales, prices).daily, 3, since, through)
+    groups = [features.lags, features.rolling_means, features.zero_streaks]
+    groups += [features.price_features, features.calendar_features]
+    by_windows = features.with_exponential_mean(demand_panel(history), alongside=groups)
+
+    days = features.series_features(history)
+    assert set(re.findall(r"RowFrame, (.*?),", plan_of(days))) == {"unboundedpreceding$()"}
+    expected = by_windows.filter(features.after_warm_up(history))
+    assert sorted(days.columns) == sorted([*expected.columns, "recent_momentum"])
+    days = days.select(*expected.columns, "recent_momentum")
+    assert_same_rows(days, expected.withColumn("recent_momentum", momentum()))
+
+
 def test_a_stray_date_raises_a_warning_that_names_the_range_and_is_kept(spark):
     lines = frame(spark, [line(), line(invoice_date="1/1/99")], LINE_SCHEMA)
     with pytest.warns(StrayDateWarning, match="from 2020-01-06 to 2099-01-01"):
