@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from shelfcast.models import block_boosting
-from shelfcast.models.binning import bin_edges, binned_blocks
+from shelfcast.models.binning import PackedBins, bin_edges, binned_blocks
 from shelfcast.models.boosting import feature_vector, fit_boosted, with_score
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.trees import Node, leaves_of
@@ -113,3 +113,16 @@ def test_rows_reach_leaves_whose_numbers_exceed_a_byte():
         tree += [Node(0, 0, 0, feature=0, last_bin=last_bin, left=len(tree) + 1), Node(0, 0, 0)]
     bins = np.arange(203, dtype=np.uint8)[None]
     assert leaves_of([*tree, Node(0, 0, 0)], bins).tolist() == [*range(1, 400, 2), 400, 400, 400]
+
+
+@pytest.mark.parametrize(
+    ("sizes", "n_bytes"), [([32] * 6 + [2, 1, 2], 4), ([3, 256, 256], 4), ([1], 2)]
+)
+def test_bins_are_packed_into_the_bits_that_they_need_without_loss(sizes, n_bytes):
+    bins = np.random.default_rng(1).integers(sizes, size=(5000, len(sizes))).T.astype(np.uint8)
+    packed = PackedBins.of(bins)
+    assert packed.words.nbytes == 5000 * n_bytes
+    np.testing.assert_array_equal(packed.at(None), bins)
+    np.testing.assert_array_equal([packed[feature] for feature in range(len(sizes))], bins)
+    for rows in (np.arange(3, 5000, 7), np.arange(0)):
+        np.testing.assert_array_equal(packed.at(rows), bins[:, rows])
