@@ -142,6 +142,15 @@ def test_series_features_match_the_sliding_windows_without_using_any(spark, sinc
     assert_same_rows(days, expected.withColumn("recent_momentum", momentum()))
 
 
+def test_a_skus_days_meet_before_their_median_is_begun(spark):
+    history = history_of(spark, {"A": [1, 0, 9, 2], "B": [4, 6]})
+    with recorded_plans() as plans:
+        identity = sku_identity(history)
+    assert plans[0].count("Exchange") == 1
+    assert "Aggregate" not in plans[0].partition("Exchange")[2]
+    assert tuples(identity, "sku", "sku_avg_volume", "sku_median_vol") == [("A", 4, 2), ("B", 5, 5)]
+
+
 def test_a_stray_date_raises_a_warning_that_names_the_range_and_is_kept(spark):
     lines = frame(spark, [line(), line(invoice_date="1/1/99")], LINE_SCHEMA)
     with pytest.warns(StrayDateWarning, match="from 2020-01-06 to 2099-01-01"):
