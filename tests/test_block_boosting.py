@@ -12,7 +12,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
 from shelfcast.models import block_boosting
-from shelfcast.models.binning import PackedBins, bin_edges, binned_blocks
+from shelfcast.models.binning import Block, Coded, PackedBins, bin_edges, binned_blocks
 from shelfcast.models.boosting import feature_vector, fit_boosted, with_score
 from shelfcast.models.settings import TreeSettings
 from shelfcast.models.trees import Node, leaves_of
@@ -126,3 +126,29 @@ def test_bins_are_packed_into_the_bits_that_they_need_without_loss(sizes, n_byte
     np.testing.assert_array_equal([packed[feature] for feature in range(len(sizes))], bins)
     for rows in (np.arange(3, 5000, 7), np.arange(0)):
         np.testing.assert_array_equal(packed.at(rows), bins[:, rows])
+
+
+@pytest.mark.parametrize(("n_nodes", "n_bytes"), [(2, 2), (16, 2), (17, 4)])
+def test_histogram_cells_are_numbered_in_as_few_bytes_as_do(monkeypatch, n_nodes, n_bytes):
+    widths, cells = set(), block_boosting._cells
+
+    def recording_cells(*args):
+        widths.add((found := cells(*args)).itemsize)
+        return found
+
+    monkeypatch.setattr(block_boosting, "_cells", recording_cells)
+    tree = []
+    for last_bin in range(n_nodes - 1):
+        tree += [Node(0, 0, 0, feature=0, last_bin=last_bin, left=len(tree) + 1), Node(0, 0, 0)]
+    tree.append(Node(0, 0, 0))
+    leaves = [number for number, node in enumerate(tree) if not node.is_split]
+    bins = np.indices((32, 32, 2), np.uint8).reshape(3, -1)
+    ones = Coded.of(np.ones(2048))
+    block = Block((0, 0), bins, ones, ones, np.zeros(2048)).packed()
+    first_round = block_boosting._Round(0, [], [{0: 32, 1: 32, 2: 2}], TREES, False, None)
+    (sums,) = first_round.histograms(tree, leaves, [block])
+
+    expected = np.zeros((n_nodes, 3, 32))
+    np.add.at(expected, (np.minimum(bins[0], n_nodes - 1), np.arange(3)[:, None], bins), 1)
+    np.testing.assert_array_equal(sums, [expected] * 3)
+    assert widths == {n_bytes}
