@@ -219,3 +219,15 @@ def test_only_a_short_gap_in_healthy_demand_at_a_stable_price_is_flagged(spark):
         ("repriced", day(35), 1, day(37)),
         ("steady", day(31), 5, day(37)),
     ]
+
+
+def test_the_outlook_gathers_its_recent_days_without_collecting_lists(spark):
+    sales, prices = intermittent(28, seed=7), [1.0 + number for number in range(28)]
+    sales[0] = sales[-1] = 3.0
+    history = history_of(spark, {"A": sales, "B": [1] * 28}, dict.fromkeys("AB", prices))
+    outlook = next_day_outlook(history)
+    assert "collect_list" not in plan_of(outlook)
+    first, second = tuples(outlook, "sku", "recent_sales", "recent_prices")
+    assert first[1] == sales[::-1]
+    assert second[2] == [28, 28, 27, 26, 25, 24, 23]
+    assert next_day_outlook(history_of(spark, {"A": [1] * 27})).count() == 0
